@@ -73,3 +73,20 @@ def wrap_neighbours(keys: DataFrame, key: str, higher: str = "prev", lower: str
         key,
         F.coalesce("_up", "_next_lo", "_min").alias(higher),
         F.coalesce("_down", "_prev_hi", "_max").alias(lower))
+
+
+def running_max_before(df: DataFrame, order: str, value: str, name: str, buckets: int | None = None) -> DataFrame:
+    """Add the maximum of ``value`` over all rows with a smaller ``order`` key.
+
+    Computed inside ordered range buckets plus a prefix maximum over the
+    bucket tops (one row per bucket), so no task ever holds the whole input.
+    """
+    n = _bucket_count(df, buckets)
+    ranged = df.repartitionByRange(n, order).withColumn("_bucket", F.spark_partition_id())
+    earlier = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.max(value).over(earlier))
+    tops = ranged.groupBy("_bucket").agg(F.max(value).alias("_top"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = tops.select("_bucket", F.max("_top").over(before).alias("_prefix"))
+    out = local.join(F.broadcast(prefix), "_bucket")
+    return out.withColumn(name, F.greatest("_local", "_prefix")).drop("_bucket", "_local", "_prefix")

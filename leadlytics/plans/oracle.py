@@ -796,6 +796,23 @@ LEFT JOIN ends x ON x.user_code = l.user_code
 WHERE ends_with(l.site, '{CFG.community_site}') AND NOT {_blank('l.email')} AND l.created >= TIMESTAMP '2024-12-01 00:00:00'""")
 
 
+# Streaming forms end equal to their batch twins on the same logs.
+STREAM_EVENTS_SQL = BUILD_EVENTS_SQL
+STREAM_VISITORS_SQL = _with("SELECT ip, site, first_seq, url, referrer, created FROM prospects_all")
+STREAM_PAGE_VISITS_SQL = ("SELECT user_code, upload_seq, position, url, visited_at FROM (\n"
+                          + NEW_PAGE_VISITS_SQL + "\n)")
+STREAM_SUBSCRIPTIONS_SQL = _with(
+    "SELECT id, email, plan_id, current_active, upgrade_status, downgrade_status FROM subs")
+STREAM_SESSIONS_SQL = BUILD_SESSIONS_SQL
+STREAM_DAILY_COUNTS_SQL = _with(f"""
+, clean AS (
+  SELECT *, max(received_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM posts),
+on_time AS (SELECT seq FROM clean WHERE before IS NULL OR received_at >= before - INTERVAL 7 DAY)
+SELECT CAST(created + {OFF} AS DATE) AS day, site, count(*) AS leads
+FROM ext_leads WHERE lead_id IN (SELECT seq FROM on_time)
+GROUP BY 1, 2""")
+
 def oracle_statements() -> dict[str, str]:
     """Report name -> DuckDB statement, for every report with a reference statement."""
     return {name[:-4].lower(): sql for name, sql in globals().items()

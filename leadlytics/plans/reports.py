@@ -535,3 +535,52 @@ def lead_activity_export(spark, root):
 def community_export(spark, root):
     w = _w(spark, root)
     return subscriptions.community_export(w.leads, w.lead_history, w.events, COMMUNITY, "2024-12-01")
+
+
+# ---------------------------------------------------------------------------
+# Streaming forms (each runs to the end of the landed logs in a fresh folder)
+# ---------------------------------------------------------------------------
+
+
+def _stream_folder(spark: SparkSession, name: str) -> str:
+    from leadlytics.session import new_run_folder
+
+    return new_run_folder(spark, name)
+
+
+def stream_events(spark, root):
+    from leadlytics.streaming import jobs
+
+    return jobs.stream_events(spark, root, _stream_folder(spark, "stream_events"), CFG)
+
+
+def stream_visitors(spark, root):
+    from leadlytics.streaming import jobs
+
+    prospects = jobs.stream_visitors(spark, root, _stream_folder(spark, "stream_visitors"), CFG)
+    return prospects.select("ip", "site", "first_seq", "url", "referrer", "created")
+
+
+def stream_page_visits(spark, root):
+    from leadlytics.streaming import jobs
+
+    return jobs.stream_page_visits(spark, root, _stream_folder(spark, "stream_page_visits"), CFG)
+
+
+def stream_subscriptions(spark, root):
+    from leadlytics.streaming import jobs
+
+    table = jobs.stream_subscriptions(spark, root, _stream_folder(spark, "stream_subscriptions"), CFG)
+    return table.select("id", "email", "plan_id", "current_active", "upgrade_status", "downgrade_status")
+
+
+def stream_sessions(spark, root):
+    from leadlytics.streaming import jobs
+
+    return jobs.stream_sessions(spark, root, _stream_folder(spark, "stream_sessions"), CFG)
+
+
+def stream_daily_counts(spark, root):
+    from leadlytics.streaming import jobs
+
+    return jobs.stream_daily_counts(spark, root, _stream_folder(spark, "stream_daily_counts"), CFG)

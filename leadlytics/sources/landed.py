@@ -25,8 +25,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_log_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Open a landed log as a file stream with its explicit schema."""
+    """Open a landed log as a file stream with its explicit schema.
+
+    The path is given as a glob so the same call follows a log landed as one
+    file or as a folder that keeps receiving part files.
+    """
     reader = spark.readStream.schema(LOG_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(table_path(root, name) + "*")
