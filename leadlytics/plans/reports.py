@@ -584,3 +584,34 @@ def stream_daily_counts(spark, root):
     from leadlytics.streaming import jobs
 
     return jobs.stream_daily_counts(spark, root, _stream_folder(spark, "stream_daily_counts"), CFG)
+
+
+# ---------------------------------------------------------------------------
+# Jobs (each writes its outputs to a fresh folder and returns a manifest)
+# ---------------------------------------------------------------------------
+
+
+def full_refresh(spark, root):
+    from leadlytics.plans import jobs
+
+    return jobs.full_refresh(spark, root, _stream_folder(spark, "full_refresh"), CFG)
+
+
+def cohort_report(spark, root):
+    from leadlytics.plans import jobs
+
+    return jobs.cohort_report(spark, root, _stream_folder(spark, "cohort_report"), COMMUNITY, *YEAR, CFG)
+
+
+def analytics_report(spark, root):
+    from leadlytics.plans import jobs
+
+    return jobs.analytics_report(spark, root, _stream_folder(spark, "analytics_report"), "2024-05-01",
+                                 "2024-05-31", CFG)
+
+
+def funnel_report(spark, root):
+    from leadlytics.plans import jobs
+
+    return jobs.funnel_report(spark, root, _stream_folder(spark, "funnel_report"), COMMUNITY, "2024-01-01",
+                              "2024-01-31", CFG)
