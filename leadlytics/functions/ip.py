@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DOTTED = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$"
+# One octet, 0-255, leading zeros allowed up to three digits.
+_OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_DOTTED = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
 
 
 def ipv4_num(ip: Column) -> Column:
     """Numeric value a*2^24 + b*2^16 + c*2^8 + d of trimmed dotted IPv4 text.
 
-    Anything that is not four octets of 0-255 gives NULL.
+    Anything that is not four octets of 0-255 gives NULL. The text is checked
+    by one regular expression and split once; the octets are folded into the
+    number, so the expression stays small wherever it is inlined.
     """
     s = F.trim(ip)
-    octets = [F.regexp_extract(s, _DOTTED, i).cast("long") for i in range(1, 5)]
-    valid = s.rlike(_DOTTED)
-    for o in octets:
-        valid = valid & (o <= 255)
-    value = octets[0] * (1 << 24) + octets[1] * (1 << 16) + octets[2] * (1 << 8) + octets[3]
-    return F.when(valid, value)
+    value = F.aggregate(F.split(s, r"\."), F.lit(0).cast("long"), lambda acc, x: acc * 256 + x.cast("long"))
+    return F.when(s.rlike(_DOTTED), value)
 
 
 def _range_bounds(first: str, prefix: int) -> tuple[int, int]:
@@ -33,14 +33,18 @@ def _range_bounds(first: str, prefix: int) -> tuple[int, int]:
 def in_ranges(ip: Column, ranges: tuple[tuple[str, int], ...]) -> Column:
     """True when the address is valid and inside one of the CIDR ranges.
 
-    NULL when the text is not a valid address, false otherwise.
+    NULL when the text is not a valid address, false otherwise. The address
+    is converted once and bound to a lambda variable for all range tests.
     """
-    n = ipv4_num(ip)
-    cond = F.lit(False)
-    for first, prefix in ranges:
-        lo, hi = _range_bounds(first, prefix)
-        cond = cond | n.between(lo, hi)
-    return F.when(n.isNotNull(), cond)
+    bounds = [_range_bounds(first, prefix) for first, prefix in ranges]
+
+    def inside(n: Column) -> Column:
+        cond = F.lit(False)
+        for lo, hi in bounds:
+            cond = cond | n.between(lo, hi)
+        return F.when(n.isNotNull(), cond)
+
+    return F.element_at(F.transform(F.array(ipv4_num(ip)), inside), 1)
 
 
 def not_private(ip: Column, ranges: tuple[tuple[str, int], ...]) -> Column:
