@@ -813,6 +813,30 @@ SELECT CAST(created + {OFF} AS DATE) AS day, site, count(*) AS leads
 FROM ext_leads WHERE lead_id IN (SELECT seq FROM on_time)
 GROUP BY 1, 2""")
 
+LEAD_SOURCES_SQL = _with(f"""
+, ch AS (
+  SELECT date_trunc('month', created + {OFF}) AS month, site,
+         CASE WHEN referrer IN ('Twitter', 'Facebook') THEN referrer
+              WHEN {_blank('referrer')} THEN '(direct)'
+              ELSE lower(regexp_extract(referrer, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*://)?([^/?:]*)', 1)) END AS channel
+  FROM ext_leads WHERE year(created + {OFF}) = 2024)
+SELECT CAST(month AS DATE) AS month, site, channel, count(*) AS leads FROM ch GROUP BY ALL""")
+
+PLAN_TRANSITIONS_SQL = _with(f"""
+, v AS (
+  SELECT s.*, coalesce(p.plan_sequence, 0) AS rnk, p.plan_name AS name_now,
+         lag(s.plan_id) OVER (PARTITION BY s.email ORDER BY s.id) AS from_plan_id
+  FROM subs s LEFT JOIN plans p ON p.plan_id = s.plan_id),
+w AS (
+  SELECT v.*, lag(rnk) OVER (PARTITION BY email ORDER BY id) AS from_rank,
+         lag(name_now) OVER (PARTITION BY email ORDER BY id) AS from_plan
+  FROM v)
+SELECT CAST(date_trunc('month', created + {OFF}) AS DATE) AS month, from_plan_id, from_plan,
+       plan_id AS to_plan_id, name_now AS to_plan, CASE WHEN rnk > from_rank THEN 'up' ELSE 'down' END AS direction,
+       count(*) AS moves
+FROM w WHERE from_plan_id IS NOT NULL AND year(created + {OFF}) = 2024
+GROUP BY ALL""")
+
 def oracle_statements() -> dict[str, str]:
     """Report name -> DuckDB statement, for every report with a reference statement."""
     return {name[:-4].lower(): sql for name, sql in globals().items()

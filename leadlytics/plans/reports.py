@@ -615,3 +615,17 @@ def funnel_report(spark, root):
 
     return jobs.funnel_report(spark, root, _stream_folder(spark, "funnel_report"), COMMUNITY, "2024-01-01",
                               "2024-01-31", CFG)
+
+
+# ---------------------------------------------------------------------------
+# Acquisition and plan movement
+# ---------------------------------------------------------------------------
+
+
+def lead_sources(spark, root):
+    return funnels.lead_sources(_w(spark, root).external_leads, *YEAR, CFG)
+
+
+def plan_transitions(spark, root):
+    w = _w(spark, root)
+    return subscriptions.plan_transitions(w.subscriptions, w.plans, *YEAR, CFG)
