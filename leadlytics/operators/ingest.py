@@ -435,3 +435,39 @@ def stamp_activity(subscriptions: DataFrame, changes: DataFrame, logins: DataFra
     stamped = F.when(F.col("_login.seq") > F.col("_post_seq"), F.col("_login.t")).otherwise(F.col("last_login_date"))
     cols = [stamped.alias("last_login_date") if c == "last_login_date" else F.col(c) for c in SUBSCRIPTION_COLUMNS]
     return out.select(*cols, "last_logout_date")
+
+
+def append_page_visits(uploads: DataFrame, stored: DataFrame | None, catalog: DataFrame, cfg: Config) -> DataFrame:
+    """Visits to append from newly landed uploads, resuming from stored high-water marks.
+
+    ``stored`` is the page-visit table written so far (or None). Each user's
+    mark starts at the largest (time, position) already stored and then runs
+    over the new uploads exactly as in ``new_page_visits``; uploads already
+    reflected in the table are skipped, so a rerun appends nothing twice.
+    """
+    if stored is None:
+        return new_page_visits(uploads, catalog, cfg)
+    done = stored.select(F.col("user_code").alias("_s_code"), F.col("upload_seq").alias("_s_seq")).distinct()
+    marks = stored.groupBy(F.col("user_code").alias("_m_code")).agg(
+        F.max(F.struct("visited_at", "position")).alias("_stored"), F.max("upload_seq").alias("_last_seq"))
+    entries = (upload_entries(uploads, cfg)
+               .withColumn("visited_at", parse_client_time(F.col("lastmodified")))
+               .where(~blank(F.col("url")) & F.col("visited_at").isNotNull())
+               .withColumn("url", F.trim("url"))
+               .join(marks, F.col("user_code") == F.col("_m_code"), "left")
+               .where(F.col("_last_seq").isNull() | (F.col("upload_seq") > F.col("_last_seq"))))
+    per_upload = (entries.groupBy("user_code", "upload_seq")
+                  .agg(F.max(F.struct("visited_at", "position")).alias("_top"), F.first("_stored").alias("_stored")))
+    before = Window.partitionBy("user_code").orderBy("upload_seq").rowsBetween(Window.unboundedPreceding, -1)
+    running = per_upload.withColumn("_mark", F.max("_top").over(before))
+    seeded = running.select("user_code", "upload_seq",
+                            F.when(F.col("_stored").isNull(), F.col("_mark"))
+                            .when(F.col("_mark").isNull(), F.col("_stored"))
+                            .otherwise(F.greatest("_mark", "_stored")).alias("_mark"))
+    new = (entries.drop("_stored", "_last_seq", "_m_code").join(seeded, ["user_code", "upload_seq"])
+           .where(F.col("_mark").isNull() | (F.struct("visited_at", "position") > F.col("_mark"))))
+    pages = catalog.select(F.col("url").alias("_c_url"), F.col("site"))
+    out = (new.join(pages, F.col("url") == F.col("_c_url"), "left")
+           .select("user_code", "upload_seq", "position", "url", "site", "visited_at"))
+    return out.join(done, (F.col("user_code") == F.col("_s_code")) & (F.col("upload_seq") == F.col("_s_seq")),
+                    "left_anti")

@@ -182,3 +182,43 @@ def export_report(spark: SparkSession, root: str, name: str, out: str) -> str:
         write_json(df, path)
     return path
 
+
+
+def land_logs(spark: SparkSession, root: str, out: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Land every log: explicit schema, re-deliveries dropped by seq, bad rows quarantined.
+
+    Cleaned rows are written per log partitioned by stored day; rejected rows
+    go to ``<out>/quarantine`` with the log name and reason. Returns the
+    per-log counts of the raw logs.
+    """
+    from leadlytics.operators.clean import dedupe_seq
+    from leadlytics.operators.landing import land_counts, log_problem, quarantine
+    from leadlytics.sources.landed import read_table
+    from leadlytics.sources.schemas import LOG_SCHEMAS
+
+    logs = {name: read_table(spark, root, name) for name in LOG_SCHEMAS}
+    rejected = None
+    for name, log in logs.items():
+        checked = dedupe_seq(log).withColumn("_reason", log_problem(name))
+        good = checked.where(F.col("_reason").isNull()).drop("_reason")
+        good.withColumn("day", F.to_date("received_at")).write.mode("overwrite").partitionBy("day").parquet(
+            f"{out}/{name}.parquet")
+        bad = quarantine(name, dedupe_seq(log))
+        rejected = bad if rejected is None else rejected.unionByName(bad)
+    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return land_counts(logs, cfg)
+
+
+def append_visits(spark: SparkSession, root: str, table: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Append the page visits of newly landed uploads to ``table``, resuming from its marks.
+
+    The rows to append are computed against the table as stored and written
+    as a new batch folder, so the table is never rewritten in place.
+    """
+    import uuid
+
+    w = Warehouse(spark, root, cfg)
+    stored = _written(spark, table)
+    rows = ingest.append_page_visits(w.upload_log, stored, w.page_catalog, cfg)
+    rows.write.mode("overwrite").parquet(f"{table}/batch={uuid.uuid4().hex[:12]}")
+    return spark.read.parquet(table).drop("batch")

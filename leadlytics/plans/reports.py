@@ -17,9 +17,9 @@ from leadlytics.functions.time import in_local_period, local_day, visitor_to_utc
 from leadlytics.operators import funnels, lists, paths, subscriptions, timeseries
 from leadlytics.operators.clean import attach_geo, bot_list, clean_log
 from leadlytics.operators.ingest import non_bot_hits
-from leadlytics.operators.landing import land_counts, private_traffic
+from leadlytics.operators.landing import private_traffic
 from leadlytics.plans.warehouse import Warehouse
-from leadlytics.sources.schemas import GATED_LOGS, LOG_SCHEMAS
+from leadlytics.sources.schemas import GATED_LOGS
 
 YEAR = ("2024-01", "2024-12")
 COMMUNITY = CFG.community_site
@@ -119,8 +119,10 @@ def stamp_activity(spark, root):
 
 
 def land_beacons(spark, root):
-    w = _w(spark, root)
-    return land_counts({name: w.table(name) for name in LOG_SCHEMAS}, CFG)
+    """Per-log landing counts; the cleaned logs and quarantine go to a fresh folder."""
+    from leadlytics.plans import jobs
+
+    return jobs.land_logs(spark, root, _stream_folder(spark, "land_beacons"), CFG)
 
 
 def drop_private_traffic(spark, root):
