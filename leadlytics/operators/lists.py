@@ -169,11 +169,15 @@ def location_profile(prospects: DataFrame) -> DataFrame:
                             address.alias("address"))
 
 
-def prospect_list(prospects: DataFrame, visits: DataFrame, cfg: Config) -> DataFrame:
-    """Prospect list rows with depth, zone label and report-clock times (also epoch ms)."""
+def prospect_list(prospects: DataFrame, visit_rows: DataFrame, cfg: Config) -> DataFrame:
+    """Prospect list rows with depth, zone label and report-clock times (also epoch ms).
+
+    Depth and first/last arrival are partial aggregates over the visit rows.
+    """
     off = cfg.report_offset_minutes
-    v = visits.select(F.col("ip").alias("_v_ip"), F.col("site").alias("_v_site"), "n_visits",
-                      F.col("created").alias("_v_created"), F.col("updated").alias("_v_updated"))
+    v = visit_rows.groupBy(F.col("ip").alias("_v_ip"), F.col("site").alias("_v_site")).agg(
+        F.count(F.lit(1)).alias("n_visits"), F.min("received_at").alias("_v_created"),
+        F.max("received_at").alias("_v_updated"))
     out = prospects.join(v, (F.col("ip") == F.col("_v_ip")) & (F.col("site") == F.col("_v_site")), "left")
     created_local = to_local(F.col("_v_created"), off)
     updated_local = to_local(F.col("_v_updated"), off)
@@ -226,11 +230,16 @@ def lead_timeline(leads: DataFrame, history: DataFrame, cfg: Config) -> DataFram
         "user_code", "day", "labels", "n_day", "n_total")
 
 
-def explode_prospect_history(visits: DataFrame) -> DataFrame:
-    """One row per element of each prospect's visit list, position from 1."""
-    rows = visits.select("ip", "site", F.posexplode("visits").alias("_pos", "_v"))
-    return rows.select("ip", "site", (F.col("_pos") + 1).cast("int").alias("position"),
-                       F.col("_v.url").alias("url"), F.col("_v.visitdate").alias("visitdate"))
+def explode_prospect_history(visit_rows: DataFrame) -> DataFrame:
+    """One row per kept visit of each prospect, position from 1 in seq order.
+
+    Positions are assigned from the visit rows directly (never through the
+    per-prospect list), so a prospect with a very large share of all hits is
+    still numbered by many tasks.
+    """
+    from leadlytics.operators.ordering import group_positions
+
+    return group_positions(visit_rows, ["ip", "site"], "seq").select("ip", "site", "position", "url", "visitdate")
 
 
 def prospect_timeline(exploded: DataFrame, profile: DataFrame, cfg: Config) -> DataFrame:

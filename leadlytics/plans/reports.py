@@ -167,7 +167,7 @@ def explode_lead_history(spark, root):
 
 
 def explode_prospect_history(spark, root):
-    return lists.explode_prospect_history(_w(spark, root).prospect_visits)
+    return lists.explode_prospect_history(_w(spark, root).prospect_visit_rows)
 
 
 def label_pages(spark, root):
@@ -254,7 +254,7 @@ def lead_list(spark, root):
 
 def prospect_list(spark, root):
     w = _w(spark, root)
-    return lists.prospect_list(w.external_prospects, w.prospect_visits, CFG)
+    return lists.prospect_list(w.external_prospects, w.prospect_visit_rows, CFG)
 
 
 def _engaged(w: Warehouse) -> DataFrame:
@@ -277,7 +277,7 @@ def lead_timeline(spark, root):
 
 def prospect_timeline(spark, root):
     w = _w(spark, root)
-    exploded = lists.explode_prospect_history(w.prospect_visits)
+    exploded = lists.explode_prospect_history(w.prospect_visit_rows)
     return lists.prospect_timeline(exploded, lists.location_profile(w.prospects), CFG)
 
 

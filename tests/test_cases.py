@@ -265,3 +265,14 @@ def test_running_max_before(spark):
     got = {r.k: r.m for r in running_max_before(df, "k", "v", "m", buckets=4).collect()}
     want = {k: (max(v for kk, v in rows if kk < k) if k else None) for k, _ in rows}
     assert got == want
+
+
+def test_group_positions_split_a_hot_group(spark):
+    from leadlytics.operators.ordering import group_positions
+
+    rows = [("hot", i * 3) for i in range(300)] + [("cold", i) for i in range(7)]
+    df = spark.createDataFrame(rows, "k string, s int")
+    got = {(r.k, r.s): r.position for r in group_positions(df, ["k"], "s", buckets=6).collect()}
+    want = {("hot", i * 3): i + 1 for i in range(300)}
+    want.update({("cold", i): i + 1 for i in range(7)})
+    assert got == want
