@@ -25,7 +25,7 @@ def test_no_cartesian_product_or_python_rows(spark, name):
 
 
 @pytest.mark.parametrize("name,column", [("key_activity", "received_at"), ("event_breakdown", "received_at"),
-                                         ("addon_buyers", "received_at"), ("in_period", "received_at")])
+                                         ("daily_lead_calendar", "received_at"), ("in_period", "received_at")])
 def test_period_bounds_reach_the_scan(spark, name, column):
     text = explain(getattr(reports, name)(spark, f"{data_dir()}/sf0.001"))
     pushed = [line for line in text.splitlines() if line.startswith("PushedFilters")]
