@@ -188,8 +188,11 @@ def land_logs(spark: SparkSession, root: str, out: str, cfg: Config = DEFAULT_CO
     """Land every log: explicit schema, re-deliveries dropped by seq, bad rows quarantined.
 
     Cleaned rows are written per log partitioned by stored day; rejected rows
-    go to ``<out>/quarantine`` with the log name and reason. Returns the
-    per-log counts of the raw logs.
+    go to ``<out>/quarantine`` with the log name and reason. Rows are
+    rebalanced on the day first: adaptive execution packs small days into few
+    tasks and splits a large day over several, so the number of files follows
+    the data rather than the number of reading tasks. Returns the per-log
+    counts of the raw logs.
     """
     from leadlytics.operators.clean import dedupe_seq
     from leadlytics.operators.landing import land_counts, log_problem, quarantine
@@ -201,8 +204,9 @@ def land_logs(spark: SparkSession, root: str, out: str, cfg: Config = DEFAULT_CO
     for name, log in logs.items():
         checked = dedupe_seq(log).withColumn("_reason", log_problem(name))
         good = checked.where(F.col("_reason").isNull()).drop("_reason")
-        good.withColumn("day", F.to_date("received_at")).write.mode("overwrite").partitionBy("day").parquet(
-            f"{out}/{name}.parquet")
+        dated = good.withColumn("day", F.to_date("received_at"))
+        spread = dated.hint("rebalance", "day")
+        spread.write.mode("overwrite").partitionBy("day").parquet(f"{out}/{name}.parquet")
         bad = quarantine(name, dedupe_seq(log))
         rejected = bad if rejected is None else rejected.unionByName(bad)
     rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
