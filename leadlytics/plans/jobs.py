@@ -22,7 +22,9 @@ from leadlytics.sources.sinks import write_json, write_report
 
 
 def _written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path`` if a write of it was committed (its success marker exists)."""
     try:
+        spark.read.text(f"{path}/_SUCCESS").limit(0).collect()
         return spark.read.parquet(path)
     except AnalysisException:
         return None
@@ -222,7 +224,10 @@ def append_visits(spark: SparkSession, root: str, table: str, cfg: Config = DEFA
     import uuid
 
     w = Warehouse(spark, root, cfg)
-    stored = _written(spark, table)
+    try:
+        stored = spark.read.parquet(table).drop("batch")
+    except AnalysisException:
+        stored = None
     rows = ingest.append_page_visits(w.upload_log, stored, w.page_catalog, cfg)
     rows.write.mode("overwrite").parquet(f"{table}/batch={uuid.uuid4().hex[:12]}")
     return spark.read.parquet(table).drop("batch")

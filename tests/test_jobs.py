@@ -73,3 +73,11 @@ def test_landing_quarantines_bad_rows(spark, scratch):
         counts["hit_beacons"].private + counts["hit_beacons"].accepted)
     landed = spark.read.parquet(f"{scratch}/landed/hit_beacons.parquet")
     assert "day" in landed.columns
+
+
+def test_append_visits_job_is_idempotent(spark, scratch):
+    root = f"{data_dir()}/sf0.001"
+    table = f"{scratch}/visit_table"
+    first = jobs.append_visits(spark, root, table).count()
+    second = jobs.append_visits(spark, root, table).count()
+    assert first == second == Warehouse(spark, root).new_page_visits.count()
