@@ -112,6 +112,30 @@ def visit_depth(latest: DataFrame, history: DataFrame) -> DataFrame:
                                      for c in ("raw_depth", "distinct_depth", "consecutive_depth")])
 
 
+def history_summary(latest: DataFrame, history: DataFrame, n: int = 10) -> DataFrame:
+    """Depths and the ``n`` most recent URLs per user code, from one window pass.
+
+    Gives the columns of ``visit_depth`` plus ``recent`` (newest first) for
+    every user code of the latest history, without evaluating the exploded
+    history twice.
+    """
+    by_pos = Window.partitionBy("user_code").orderBy("position")
+    whole = Window.partitionBy("user_code")
+    marked = (history.withColumn("_u", F.trim("url"))
+              .withColumn("_asc", F.row_number().over(by_pos))
+              .withColumn("_changed", ~F.col("_u").eqNullSafe(F.lag("_u").over(by_pos)) | (F.col("_asc") == 1))
+              .withColumn("_desc", F.count(F.lit(1)).over(whole) - F.col("_asc") + 1))
+    g = marked.groupBy(F.col("user_code").alias("_d_code")).agg(
+        F.count(F.lit(1)).alias("raw_depth"),
+        F.count_distinct("_u").alias("distinct_depth"),
+        F.count_if("_changed").alias("consecutive_depth"),
+        F.sort_array(F.collect_list(F.when(F.col("_desc") <= n, F.struct("_desc", "url")))).alias("_l"))
+    out = latest.select("user_code").join(g, F.col("user_code") == F.col("_d_code"), "left")
+    return out.select("user_code", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                                     for c in ("raw_depth", "distinct_depth", "consecutive_depth")],
+                      F.when(F.col("_l").isNotNull(), F.transform("_l", lambda e: e["url"])).alias("recent"))
+
+
 def recent_pages(history: DataFrame, n: int = 10) -> DataFrame:
     """URLs of each user's ``n`` highest-position entries, newest first.
 

@@ -243,7 +243,8 @@ def listing_counts(spark, root):
 
 
 def _depth_and_recent(w: Warehouse):
-    return lists.visit_depth(w.latest_history, w.lead_history), lists.recent_pages(w.lead_history, 10)
+    summary = lists.history_summary(w.latest_history, w.lead_history, 10)
+    return summary, summary
 
 
 def lead_list(spark, root):
@@ -347,8 +348,7 @@ def path_steps_by_day(spark, root):
 
 
 def path_report(spark, root):
-    sliced = slice_paths(spark, root)
-    return paths.path_report(paths.path_frequency(sliced), paths.path_steps_by_day(sliced), more_than=5)
+    return paths.path_report(slice_paths(spark, root), more_than=5)
 
 
 def legacy_path_counts(spark, root):

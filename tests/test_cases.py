@@ -276,3 +276,12 @@ def test_group_positions_split_a_hot_group(spark):
     want = {("hot", i * 3): i + 1 for i in range(300)}
     want.update({("cold", i): i + 1 for i in range(7)})
     assert got == want
+
+
+def test_path_report_counts_visitors_and_visit_days(spark):
+    sliced = spark.createDataFrame(
+        [("u1", ["a", "b"], [ts(0), ts(60 * 24)]), ("u2", ["a", "b"], [ts(0), ts(1)]), ("u3", ["a", "c"], [ts(0), ts(5)])],
+        "user_code string, path array<string>, times array<timestamp_ntz>")
+    got = {r.path_text: (r.visitors, r.steps, r.visitor_days) for r in paths.path_report(sliced, 0).collect()}
+    assert got == {"a > b": (2, 2, 3), "a > c": (1, 2, 1)}
+    assert [r.path_text for r in paths.path_report(sliced, 1).collect()] == ["a > b"]
