@@ -81,7 +81,7 @@ def attach_geo(df: DataFrame, ip_col: str, ip_ranges: DataFrame,
         ranges,
         (F.col("_g_key") == F.col("_g_prefix")) & F.col("_g_num").between(F.col("_g_lo"), F.col("_g_hi")),
         "left")
-    out = joined
-    for c in extra + tuple(columns):
-        out = out.withColumnRenamed(f"_g_{c}", c)
-    return out.drop("_g_prefix", "_g_lo", "_g_hi", "_g_key", "_g_num")
+    # One projection restores the names (a rename per column re-analyses the plan each time).
+    added = extra + tuple(columns)
+    kept = [F.col(c) for c in df.columns if c not in added]
+    return joined.select(*kept, *[F.col(f"_g_{c}").alias(c) for c in added])
