@@ -796,6 +796,28 @@ LEFT JOIN ends x ON x.user_code = l.user_code
 WHERE ends_with(l.site, '{CFG.community_site}') AND NOT {_blank('l.email')} AND l.created >= TIMESTAMP '2024-12-01 00:00:00'""")
 
 
+PROSPECT_TIMELINE_SQL = _with(f"""
+, visits AS (
+  SELECT ip, site, row_number() OVER (PARTITION BY ip, site ORDER BY seq) AS position, url,
+         {_ts('lastmodified')} AS t
+  FROM kept_hits),
+parsed AS (SELECT *, {_label('trim(url)')} AS label FROM visits WHERE t IS NOT NULL),
+profile AS (
+  SELECT ip, site,
+         CASE WHEN contains(coalesce(timezone, ''), ':') THEN timezone ELSE 'N/A' END AS zone,
+         CASE WHEN coalesce(city, '-') <> '-' AND coalesce(zipcode, '-') <> '-' AND coalesce(state, '-') <> '-'
+                   AND coalesce(country, '-') <> '-' THEN city || ', ' || zipcode || ', ' || state || ', ' || country
+              WHEN coalesce(city, '-') <> '-' AND coalesce(zipcode, '-') = '-' AND coalesce(state, '-') <> '-'
+                   AND coalesce(country, '-') <> '-' THEN city || ', ' || state || ', ' || country
+              ELSE 'N/A' END AS address
+  FROM prospects_all),
+days AS (
+  SELECT ip, site, CAST(t AS DATE) AS day, list(label ORDER BY t DESC, position DESC) AS labels, count(*) AS n_day,
+         sum(count(*)) OVER (PARTITION BY ip, site) AS n_total
+  FROM parsed GROUP BY ip, site, CAST(t AS DATE))
+SELECT d.ip, d.site, d.day, d.labels, d.n_day, d.n_total, p.zone, p.address
+FROM days d LEFT JOIN profile p ON p.ip = d.ip AND p.site = d.site""")
+
 # Streaming forms end equal to their batch twins on the same logs.
 STREAM_EVENTS_SQL = BUILD_EVENTS_SQL
 STREAM_VISITORS_SQL = _with("SELECT ip, site, first_seq, url, referrer, created FROM prospects_all")
