@@ -18,30 +18,33 @@ from leadlytics.config import DEFAULT_CONFIG, Config
 from leadlytics.operators import funnels, ingest, lists, subscriptions, timeseries
 from leadlytics.plans import reports
 from leadlytics.plans.warehouse import Warehouse
-from leadlytics.sources.sinks import write_json, write_report
+from leadlytics.sources.sinks import committed, mark_committed, write_attempt, write_json, write_report
 
 
-def _written(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path`` if a write of it was committed (its success marker exists)."""
-    try:
-        spark.read.text(f"{path}/_SUCCESS").limit(0).collect()
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def _committed_path(spark: SparkSession, folder: str) -> str | None:
+    """The attempt folder holding a committed write of a refresh step, if any."""
+    marks = committed(spark, f"{folder}/_committed")
+    row = None if marks is None else marks.orderBy("path").first()
+    return None if row is None else row["path"]
 
 
 def _step(spark: SparkSession, out: str, name: str, build: Callable[[], DataFrame],
-          day_col: str | None = None) -> DataFrame:
-    path = f"{out}/{name}"
-    done = _written(spark, path)
-    if done is not None:
-        return done
-    df = build()
-    if day_col:
-        df.withColumn("day", F.to_date(day_col)).write.mode("overwrite").partitionBy("day").parquet(path)
-        return spark.read.parquet(path).drop("day")
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+          day_col: str | None = None) -> tuple[DataFrame, str]:
+    """Build one table unless a committed write of it exists; returns it and its path.
+
+    Each attempt writes to its own folder and is marked committed afterwards,
+    so a refresh stopped mid-write leaves an unmarked attempt that is ignored.
+    """
+    folder = f"{out}/{name}"
+    path = _committed_path(spark, folder)
+    if path is None:
+        df = build()
+        if day_col:
+            df = df.withColumn("day", F.to_date(day_col))
+        path = write_attempt(df, folder, "day" if day_col else None)
+        mark_committed(spark, f"{folder}/_committed", 0, path)
+    table = spark.read.parquet(path)
+    return (table.drop("day") if day_col else table), path
 
 
 REFRESH_ORDER = ("leads", "prospects", "prospect_visits", "latest_history", "page_catalog", "page_visits",
@@ -53,29 +56,27 @@ def full_refresh(spark: SparkSession, root: str, out: str, cfg: Config = DEFAULT
     """Rebuild all derived tables under ``out``; returns (table, rows, path) per table."""
     w = Warehouse(spark, root, cfg)
     t: dict[str, DataFrame] = {}
-    t["leads"] = _step(spark, out, "leads", lambda: w.leads_with_login)
+    paths: dict[str, str] = {}
+
+    def step(name: str, build: Callable[[], DataFrame], day_col: str | None = None) -> None:
+        t[name], paths[name] = _step(spark, out, name, build, day_col)
+
+    step("leads", lambda: w.leads_with_login)
     leads = t["leads"].select(*ingest.LEAD_COLUMNS)
-    t["prospects"] = _step(spark, out, "prospects",
-                           lambda: ingest.build_prospects(w.hit_log, leads, w.bots, w.ip_ranges, cfg))
-    t["prospect_visits"] = _step(spark, out, "prospect_visits",
-                                 lambda: ingest.build_prospect_visits(w.hit_log, leads, w.bots, cfg))
-    t["latest_history"] = _step(spark, out, "latest_history",
-                                lambda: ingest.latest_history(w.upload_log, t["leads"], cfg))
-    t["page_catalog"] = _step(spark, out, "page_catalog", lambda: ingest.build_page_catalog(w.upload_log, leads, cfg))
-    t["page_visits"] = _step(spark, out, "page_visits",
-                             lambda: ingest.backfill_page_visits(t["latest_history"], leads, t["page_catalog"]))
-    t["new_page_visits"] = _step(spark, out, "new_page_visits",
-                                 lambda: ingest.new_page_visits(w.upload_log, t["page_catalog"], cfg))
-    t["encoded_paths"] = _step(spark, out, "encoded_paths", lambda: ingest.encode_paths(t["page_visits"]))
-    t["events"] = _step(spark, out, "events", lambda: ingest.build_events(w.event_log, cfg), day_col="created_at")
-    t["payments"] = _step(spark, out, "payments", lambda: ingest.build_payments(w.payment_log), day_col="payment_on")
-    t["subscriptions"] = _step(spark, out, "subscriptions", lambda: ingest.subscription_history(w.plan_log, w.plans))
-    t["stamped_subscriptions"] = _step(
-        spark, out, "stamped_subscriptions",
-        lambda: ingest.stamp_activity(t["subscriptions"], w.plan_log, w.login_log, w.logout_log, cfg))
-    t["sessions"] = _step(spark, out, "sessions", lambda: ingest.build_sessions(w.login_log, w.logout_log, cfg))
+    step("prospects", lambda: ingest.build_prospects(w.hit_log, leads, w.bots, w.ip_ranges, cfg))
+    step("prospect_visits", lambda: ingest.build_prospect_visits(w.hit_log, leads, w.bots, cfg))
+    step("latest_history", lambda: ingest.latest_history(w.upload_log, t["leads"], cfg))
+    step("page_catalog", lambda: ingest.build_page_catalog(w.upload_log, leads, cfg))
+    step("page_visits", lambda: ingest.backfill_page_visits(t["latest_history"], leads, t["page_catalog"]))
+    step("new_page_visits", lambda: ingest.new_page_visits(w.upload_log, t["page_catalog"], cfg))
+    step("encoded_paths", lambda: ingest.encode_paths(t["page_visits"]))
+    step("events", lambda: ingest.build_events(w.event_log, cfg), day_col="created_at")
+    step("payments", lambda: ingest.build_payments(w.payment_log), day_col="payment_on")
+    step("subscriptions", lambda: ingest.subscription_history(w.plan_log, w.plans))
+    step("stamped_subscriptions", lambda: ingest.stamp_activity(t["subscriptions"], w.plan_log, w.login_log, w.logout_log, cfg))
+    step("sessions", lambda: ingest.build_sessions(w.login_log, w.logout_log, cfg))
     parts = [t[name].agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(name).alias("table"), "rows", F.lit(f"{out}/{name}").alias("path")) for name in REFRESH_ORDER]
+        F.lit(name).alias("table"), "rows", F.lit(paths[name]).alias("path")) for name in REFRESH_ORDER]
     manifest = parts[0]
     for p in parts[1:]:
         manifest = manifest.unionByName(p)
@@ -208,10 +209,10 @@ def land_logs(spark: SparkSession, root: str, out: str, cfg: Config = DEFAULT_CO
         good = checked.where(F.col("_reason").isNull()).drop("_reason")
         dated = good.withColumn("day", F.to_date("received_at"))
         spread = dated.hint("rebalance", "day")
-        spread.write.mode("overwrite").partitionBy("day").parquet(f"{out}/{name}.parquet")
+        spread.write.partitionBy("day").parquet(f"{out}/{name}.parquet")
         bad = quarantine(name, dedupe_seq(log))
         rejected = bad if rejected is None else rejected.unionByName(bad)
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    rejected.write.parquet(f"{out}/quarantine")
     return land_counts(logs, cfg)
 
 
@@ -229,5 +230,5 @@ def append_visits(spark: SparkSession, root: str, table: str, cfg: Config = DEFA
     except AnalysisException:
         stored = None
     rows = ingest.append_page_visits(w.upload_log, stored, w.page_catalog, cfg)
-    rows.write.mode("overwrite").parquet(f"{table}/batch={uuid.uuid4().hex[:12]}")
+    rows.write.parquet(f"{table}/batch={uuid.uuid4().hex[:12]}")
     return spark.read.parquet(table).drop("batch")

@@ -4,15 +4,46 @@ Downloads are tab-separated text with display headers (what spreadsheet users
 open); list and path reports are JSON rows; fact tables are appended as
 Parquet partitioned by stored day. Upserts never write over their input: the
 merged result goes to a new table version.
+
+No sink overwrites or removes anything: a target that already exists is an
+error, and resumable writers put each attempt in its own folder and record
+the committed one with a write-once marker.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+MARKER_SCHEMA = "key long, path string"
+
+
+def write_attempt(df: DataFrame, folder: str, partition_by: str | None = None) -> str:
+    """Write ``df`` to a new attempt folder under ``folder``; returns its path."""
+    path = f"{folder}/attempt={uuid.uuid4().hex[:16]}"
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(path)
+    return path
+
+
+def mark_committed(spark: SparkSession, markers: str, key: int, path: str) -> None:
+    """Record that ``path`` holds the committed data for ``key`` (write-once)."""
+    spark.createDataFrame([(int(key), path)], MARKER_SCHEMA).coalesce(1).write.json(
+        f"{markers}/key={int(key)}-{uuid.uuid4().hex[:8]}")
+
+
+def committed(spark: SparkSession, markers: str, before: int | None = None) -> DataFrame | None:
+    """Committed (key, path) markers, optionally only keys below ``before``."""
+    try:
+        marks = spark.read.schema(MARKER_SCHEMA).json(f"{markers}/*")
+    except AnalysisException:
+        return None
+    return marks if before is None else marks.where(F.col("key") < before)
+
 
 def write_report(df: DataFrame, path: str, headers: Mapping[str, str] | None = None, sep: str = "\t") -> None:
     """Tabular download: one delimited text file set with display headers."""
@@ -21,12 +52,12 @@ def write_report(df: DataFrame, path: str, headers: Mapping[str, str] | None = N
     for field in flat.schema.fields:
         if field.dataType.typeName() == "array":
             flat = flat.withColumn(field.name, F.array_join(F.col(f"`{field.name}`"), ", "))
-    flat.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+    flat.write.option("header", True).option("sep", sep).csv(path)
 
 
 def write_json(df: DataFrame, path: str) -> None:
     """Result rows as JSON lines."""
-    df.write.mode("overwrite").json(path)
+    df.write.json(path)
 
 
 def append_by_day(df: DataFrame, path: str, ts_col: str, day_col: str = "day") -> None:

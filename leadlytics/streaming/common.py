@@ -1,64 +1,69 @@
-"""Shared pieces of the streaming jobs: versioned tables and query runs."""
+"""Shared pieces of the streaming jobs: versioned tables and query runs.
+
+Nothing here overwrites or removes data. Every write goes to a fresh attempt
+folder, and a small write-once marker records which attempt holds a
+committed version or batch, so a retried micro-batch adds a new attempt
+instead of replacing files, and readers only ever see committed attempts.
+Each micro-batch reads state committed by earlier batch ids only, so a retry
+recomputes exactly the same output.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from leadlytics.sources.sinks import committed, mark_committed, write_attempt
+
 
 class VersionedTable:
     """A table rewritten as a new version per micro-batch, never in place.
 
-    Version ``n`` lives under ``<root>/<name>/v=<n>``; a one-row pointer
-    records the newest complete version, so a reader never sees a half-written
-    one, and rerunning a batch after a failure overwrites only its own version.
+    Version ``n`` is written under ``<root>/<name>/v=<n>/attempt=<id>``; the
+    newest committed marker names the version readers use.
     """
 
     def __init__(self, root: str, name: str):
         self.path = f"{root.rstrip('/')}/{name}"
+        self.markers = f"{self.path}/_committed"
 
-    def _pointer(self) -> str:
-        return f"{self.path}/_current"
-
-    def version(self, spark: SparkSession) -> int | None:
-        try:
-            row = spark.read.schema("version long").json(self._pointer()).first()
-        except AnalysisException:
-            return None
-        return None if row is None else int(row["version"])
-
-    def read(self, spark: SparkSession, schema=None) -> DataFrame | None:
-        v = self.version(spark)
-        if v is None:
+    def read(self, spark: SparkSession, schema=None, before: int | None = None) -> DataFrame | None:
+        """The newest committed version, or the newest below ``before``."""
+        marks = committed(spark, self.markers, before)
+        row = None if marks is None else marks.orderBy(F.col("key").desc(), F.col("path")).first()
+        if row is None:
             return None
         reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(f"{self.path}/v={v}")
+        return reader.parquet(row["path"])
 
     def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        spark = df.sparkSession
-        spark.createDataFrame([(int(version),)], "version long").coalesce(1).write.mode("overwrite").json(
-            self._pointer())
+        path = write_attempt(df, f"{self.path}/v={int(version)}")
+        mark_committed(df.sparkSession, self.markers, version, path)
 
 
 class AppendTable:
-    """An append-only table fed by micro-batches, idempotent per batch id."""
+    """An append-only table fed by micro-batches; one committed attempt per batch id is read."""
 
     def __init__(self, root: str, name: str):
         self.path = f"{root.rstrip('/')}/{name}"
+        self.markers = f"{self.path}/_committed"
 
     def append(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
-
-    def read(self, spark: SparkSession, schema) -> DataFrame:
-        try:
-            return spark.read.schema(schema).parquet(self.path).drop("batch")
-        except AnalysisException:
+        path = write_attempt(df, f"{self.path}/batch={int(batch_id)}")
+        mark_committed(df.sparkSession, self.markers, batch_id, path)
+
+    def read(self, spark: SparkSession, schema, before: int | None = None) -> DataFrame:
+        """Rows of all committed batches, or of those below ``before``."""
+        marks = committed(spark, self.markers, before)
+        # One attempt per batch id; the list has one entry per micro-batch.
+        paths = [] if marks is None else [
+            r["path"] for r in marks.groupBy("key").agg(F.min("path").alias("path")).collect()]
+        if not paths:
             return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*paths)
 
 
 def run_to_end(queries: Iterable[StreamingQuery]) -> None:

@@ -106,7 +106,7 @@ def _visitor_batch(spark: SparkSession, out: str, bots: DataFrame, ip_ranges: Da
     prospects_table = VersionedTable(out, "prospects_state")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        known = leads_table.read(spark, _lead_schema(spark, ip_ranges))
+        known = leads_table.read(spark, _lead_schema(spark, ip_ranges), before=batch_id)
         posts = batch.where(F.col("kind") == "post").select(*LOG_SCHEMAS["lead_submissions"].fieldNames())
         hits = batch.where(F.col("kind") == "hit").select(*LOG_SCHEMAS["hit_beacons"].fieldNames())
         # Admission: earlier SaaS-domain leads from the table plus this batch's own posts.
@@ -124,9 +124,9 @@ def _visitor_batch(spark: SparkSession, out: str, bots: DataFrame, ip_ranges: Da
         new_leads = ingest.build_leads(fresh.join(admitted_seqs, "seq", "left_semi"), ip_ranges, cfg,
                                        keep_login=True)
         leads_table.append(new_leads.select(*LEAD_TABLE_COLUMNS), batch_id)
-        all_leads = leads_table.read(spark, _lead_schema(spark, ip_ranges))
+        all_leads = leads_table.read(spark, _lead_schema(spark, ip_ranges), before=batch_id + 1)
         # First touch: the pair's earliest hit so far, kept while it precedes the pair's first lead.
-        seen = prospects_table.read(spark)
+        seen = prospects_table.read(spark, before=batch_id)
         rows = ingest.non_bot_hits(hits, bots, cfg, dedupe=False).select(
             "ip", "site", F.struct("seq", "url", "refer_url", "received_at").alias("_f"))
         if seen is not None:
@@ -246,10 +246,10 @@ def _subscription_batch(spark: SparkSession, out: str, plans: DataFrame):
         posts_table.append(batch.dropDuplicates(["seq"]), batch_id)
         touched = (batch.select(F.lower(F.trim("email")).alias("_t_email")).where(F.col("_t_email").isNotNull())
                    .distinct())
-        posts = posts_table.read(spark, schema).dropDuplicates(["seq"])
+        posts = posts_table.read(spark, schema, before=batch_id + 1).dropDuplicates(["seq"])
         mine = posts.join(touched, F.lower(F.trim("email")) == F.col("_t_email"), "left_semi")
         rebuilt = ingest.subscription_history(mine, plans)
-        previous = versions.read(spark)
+        previous = versions.read(spark, before=batch_id)
         if previous is not None:
             rebuilt = previous.join(touched, F.col("email") == F.col("_t_email"), "left_anti").unionByName(rebuilt)
         versions.write(rebuilt, batch_id)
@@ -292,7 +292,7 @@ def _session_batch(spark: SparkSession, out: str, cfg: Config):
     def handle(batch: DataFrame, batch_id: int) -> None:
         feed_table.append(batch.select(*feed_schema.fieldNames()), batch_id)
         touched = key(batch).distinct()
-        feed = feed_table.read(spark, feed_schema)
+        feed = feed_table.read(spark, feed_schema, before=batch_id + 1)
         on_key = ((F.col("user_id") == F.col("_k_user")) & (F.lower(F.trim("email_id")) == F.col("_k_email")))
         mine = feed.join(touched, on_key, "left_semi")
         logins = mine.where(F.col("kind") == "login").select(*LOG_SCHEMAS["login_beacons"].fieldNames())
@@ -301,7 +301,7 @@ def _session_batch(spark: SparkSession, out: str, cfg: Config):
         loose = batch.where((F.col("kind") == "login") & (F.col("user_id").isNull() | F.col("email_id").isNull()))
         logins = logins.unionByName(loose.select(*LOG_SCHEMAS["login_beacons"].fieldNames()))
         rebuilt = ingest.build_sessions(logins.dropDuplicates(["seq"]), logouts.dropDuplicates(["seq"]), cfg)
-        previous = sessions.read(spark)
+        previous = sessions.read(spark, before=batch_id)
         if previous is not None:
             kept = previous.join(touched, (F.col("osuser_id") == F.col("_k_user")) & (F.col("email") == F.col("_k_email")),
                                  "left_anti").join(rebuilt.select(F.col("id").alias("_r_id")),
@@ -340,11 +340,11 @@ def _daily_batch(spark: SparkSession, out: str, ip_ranges: DataFrame, internal_i
     seen = AppendTable(out, "seen_posts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        old_seen = seen.read(spark, StructType([StructField("seq", LongType())]))
+        old_seen = seen.read(spark, StructType([StructField("seq", LongType())]), before=batch_id)
         posts = ingest.clean_log(batch.drop("_event_ts"), cfg).join(old_seen, "seq", "left_anti")
         seen.append(posts.select("seq"), batch_id)
         # Late rows: compare with the largest arrival time of rows with a lower seq.
-        carried = high.read(spark)
+        carried = high.read(spark, before=batch_id)
         prior = carried.first()["max_received"] if carried is not None else None
         marked = running_max_before(posts, "seq", "received_at", "_before")
         if prior is not None:
@@ -355,7 +355,7 @@ def _daily_batch(spark: SparkSession, out: str, ip_ranges: DataFrame, internal_i
         batch_saas = (posts.select(F.lower(F.trim("email")).alias("email"), F.lower(F.trim("domain")).alias("site"), "seq")
                       .where(F.col("email").isNotNull() & F.col("site").contains(cfg.saas_site))
                       .groupBy("email").agg(F.min("seq").alias("first_saas")))
-        known = saas_first.read(spark)
+        known = saas_first.read(spark, before=batch_id)
         merged = batch_saas if known is None else (
             known.unionByName(batch_saas).groupBy("email").agg(F.min("first_saas").alias("first_saas")))
         saas_first.write(merged, batch_id)
@@ -368,7 +368,7 @@ def _daily_batch(spark: SparkSession, out: str, ip_ranges: DataFrame, internal_i
         external = exclude_internal(admitted, internal_ips)
         day_counts = (external.groupBy(local_day(F.col("received_at"), cfg.report_offset_minutes).alias("day"), "site")
                       .agg(F.count(F.lit(1)).alias("leads")))
-        previous = counts.read(spark)
+        previous = counts.read(spark, before=batch_id)
         total = day_counts if previous is None else (
             previous.unionByName(day_counts).groupBy("day", "site").agg(F.sum("leads").cast("long").alias("leads")))
         counts.write(total, batch_id)

@@ -14,12 +14,12 @@ from leadlytics.sources.sinks import upsert, write_json, write_report
 def test_full_refresh_matches_tables_and_resumes(spark, scratch):
     root = f"{data_dir()}/sf0.001"
     out = f"{scratch}/refresh"
-    first = {r.table: r.rows for r in jobs.full_refresh(spark, root, out).collect()}
-    again = {r.table: r.rows for r in jobs.full_refresh(spark, root, out).collect()}
-    assert first == again
+    first = {r.table: (r.rows, r.path) for r in jobs.full_refresh(spark, root, out).collect()}
+    again = {r.table: (r.rows, r.path) for r in jobs.full_refresh(spark, root, out).collect()}
+    assert first == again  # the second run reuses every committed table
     w = Warehouse(spark, root)
-    assert spark_rows(spark.read.parquet(f"{out}/sessions"))[1] == spark_rows(w.sessions)[1]
-    assert first["leads"] == w.leads.count()
+    assert spark_rows(spark.read.parquet(first["sessions"][1]))[1] == spark_rows(w.sessions)[1]
+    assert first["leads"][0] == w.leads.count()
 
 
 def test_append_visits_resumes_from_marks(spark, scratch):
