@@ -70,3 +70,18 @@ def test_live_daily_counts_equal_daily_leads(spark, scratch):
 
     want = leads.groupBy(local_day(F.col("created"), 330).alias("day"), "site").agg(F.count(F.lit(1)).alias("leads"))
     assert spark_rows(got.select("day", "site", "leads"))[1] == spark_rows(want)[1]
+
+
+def test_streamed_payments_and_leads_equal_batch(spark, scratch):
+    source = f"{data_dir()}/sf0.001"
+    landed = f"{scratch}/landed"
+    land_in_parts(spark, source, landed, range(PARTS))
+    events_out, visitors_out = f"{scratch}/events", f"{scratch}/visitors"
+    jobs.stream_events(spark, landed, events_out, max_files=2)
+    payments = spark.read.parquet(f"{events_out}/payments")
+    cols = ["payment_id", "buyer_name", "buyer_email", "addon_type", "payment_on"]
+    assert spark_rows(payments.select(*cols))[1] == spark_rows(reports.build_payments(spark, source).select(*cols))[1]
+    jobs.stream_visitors(spark, landed, visitors_out, max_files=2)
+    leads = jobs.streamed_leads(spark, visitors_out, read_table(spark, source, "ip_ranges"))
+    batch = reports.build_leads(spark, source)
+    assert spark_rows(leads.select(*batch.columns))[1] == spark_rows(batch)[1]
