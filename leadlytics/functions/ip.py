@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,3 +52,22 @@ def in_ranges(ip: Column, ranges: tuple[tuple[str, int], ...]) -> Column:
 def not_private(ip: Column, ranges: tuple[tuple[str, int], ...]) -> Column:
     """Gate predicate: keep rows not sent from a private or loopback address."""
     return ~F.coalesce(in_ranges(ip, ranges), F.lit(False))
+
+
+@lru_cache(maxsize=256)
+def _named(app_id: str, kind: str, column: str, ranges: tuple[tuple[str, int], ...]) -> Column:
+    if kind == "num":
+        return ipv4_num(F.col(column))
+    if kind == "public":
+        return not_private(F.col(column), ranges)
+    return in_ranges(F.col(column), ranges)
+
+
+def named_expr(spark, kind: str, column: str, ranges: tuple[tuple[str, int], ...] = ()) -> Column:
+    """The IPv4 expression ``kind`` ('num', 'public' or 'private') over a named column.
+
+    Building these expressions costs many calls into the JVM (they contain
+    lambda functions), and an unresolved expression can be reused by any
+    plan of the same application, so they are built once per column name.
+    """
+    return _named(spark.sparkContext.applicationId, kind, column, tuple(ranges))

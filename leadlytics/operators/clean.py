@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlytics.config import Config
-from leadlytics.functions.ip import in_ranges, ipv4_num, not_private
+from leadlytics.functions.ip import in_ranges, named_expr
 
 GEO_COLUMNS = ("country_code", "country", "state", "city", "zipcode", "latitude", "longitude", "timezone")
 
@@ -28,7 +28,7 @@ def dedupe_seq(log: DataFrame) -> DataFrame:
 
 def gate_private(log: DataFrame, cfg: Config, ip_col: str = "remote_ip") -> DataFrame:
     """Drop beacons sent from private or loopback addresses."""
-    return log.filter(not_private(F.col(ip_col), cfg.private_ranges))
+    return log.filter(named_expr(log.sparkSession, "public", ip_col, cfg.private_ranges))
 
 
 def private_flag(ip: Column, cfg: Config) -> Column:
@@ -76,7 +76,8 @@ def attach_geo(df: DataFrame, ip_col: str, ip_ranges: DataFrame,
         F.shiftright(F.col("ip_from_num"), 16).alias("_g_prefix"),
         F.col("ip_from_num").alias("_g_lo"), F.col("ip_to_num").alias("_g_hi"),
         *[F.col(c).alias(f"_g_{c}") for c in extra + tuple(columns)])
-    keyed = df.withColumn("_g_num", ipv4_num(F.col(ip_col))).withColumn("_g_key", F.shiftright(F.col("_g_num"), 16))
+    keyed = (df.withColumn("_g_num", named_expr(df.sparkSession, "num", ip_col))
+             .withColumn("_g_key", F.shiftright(F.col("_g_num"), 16)))
     joined = keyed.join(
         ranges,
         (F.col("_g_key") == F.col("_g_prefix")) & F.col("_g_num").between(F.col("_g_lo"), F.col("_g_hi")),
