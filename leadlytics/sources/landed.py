@@ -24,6 +24,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
+def read_beacons(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """Scan one of the eight landed beacon logs (not a reference table)."""
+    if kind not in LOG_SCHEMAS:
+        raise KeyError(f"{kind!r} is not a beacon log; logs are {sorted(LOG_SCHEMAS)}")
+    return read_table(spark, root, kind)
+
+
 def read_log_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Open a landed log as a file stream with its explicit schema.
 
