@@ -285,3 +285,13 @@ def test_path_report_counts_visitors_and_visit_days(spark):
     got = {r.path_text: (r.visitors, r.steps, r.visitor_days) for r in paths.path_report(sliced, 0).collect()}
     assert got == {"a > b": (2, 2, 3), "a > c": (1, 2, 1)}
     assert [r.path_text for r in paths.path_report(sliced, 1).collect()] == ["a > b"]
+
+
+def test_read_beacons_uses_the_log_schema(spark):
+    from conftest import data_dir
+    from leadlytics.sources.landed import read_beacons
+
+    hits = read_beacons(spark, f"{data_dir()}/sf0.001", "hit_beacons")
+    assert hits.schema == S.HIT_BEACONS
+    with pytest.raises(KeyError):
+        read_beacons(spark, f"{data_dir()}/sf0.001", "plans")
