@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlytics.llm import decontamination, lines, minhash, mixing, vectors
+from leadlytics.llm import chat, decontamination, lines, minhash, mixing, quality, vectors
 from leadlytics.llm.common import read
 
 
@@ -42,3 +42,22 @@ def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and components of near-equal embeddings with equal labels."""
     return vectors.linked_vectors(read(spark, root, "embeddings"))
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document. One document in five, by a hash of its id, is held out of training."""
+    docs = read(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality.fit_quality(docs, read(spark, root, "labels"), ~held_out)
+    return quality.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Pack conversations, read the packs back and describe each conversation found in them."""
+    found = chat.read_packs(chat.pack_conversations(conversations))
+    whole = F.array_join(F.transform("turns", lambda x: F.concat(x["role"], F.lit("\n"), x["text"], F.lit("\n"))), "")
+    learned = F.array_join(F.transform(F.filter("turns", lambda x: x["loss"]), lambda x: x["text"]), "")
+    return found.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(whole, 256).alias("turns_sha256"),
+                        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+                        "formatted_chars")
