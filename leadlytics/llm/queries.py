@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlytics.llm import chat, decontamination, lines, minhash, mixing, quality, vectors
+from leadlytics.llm import chat, decontamination, extraction, language_model, lines, minhash, mixing, pii, quality, vectors
 from leadlytics.llm.common import read
 
 
@@ -61,3 +61,26 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     return found.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(whole, 256).alias("turns_sha256"),
                         F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
                         "formatted_chars")
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document. One document in seven, by a hash of its id, is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(read(spark, root, "documents"), ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the pattern spans, and all spans found."""
+    found = pii.find_personal_data(read(spark, root, "documents"))
+
+    def listed(column: str) -> Column:
+        return F.array_join(F.transform(column, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    counts = [F.size(F.filter("base", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return extraction.extract_main_text(read(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
