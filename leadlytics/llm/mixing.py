@@ -64,7 +64,7 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, epochs: int = 3,
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
                                F.xxhash64(F.lit(seed), "doc_id").alias("_order")), "mix-sizes")
     count, budget = sizes.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
-    bits = min(20, max(4, (count // ROWS_PER_BUCKET).bit_length()))
+    bits = min(20, max(8, (count // ROWS_PER_BUCKET).bit_length()))
     targets = source_targets(sizes, cyclic_weight() if weight is None else weight, epochs)
 
     # Words sent by a source up to each document: sums of earlier buckets plus a running sum in the bucket.
