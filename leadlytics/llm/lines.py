@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from leadlytics.llm.common import map_batches, stored
 from leadlytics.llm.textarrays import Texts, blocks, find_words, join_hash, segment_hashes
@@ -121,6 +122,6 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50, removed: str = "
     copied = (runs.join(firsts, "run").where("doc_id > first")
               .groupBy(F.col("doc_id").alias("_copy_id")).agg(F.collect_set("run").alias("_runs")))
     joined = docs.join(copied, docs["doc_id"] == copied["_copy_id"], "left").drop("_copy_id")
-    schema = docs.schema.add("_removed", "long")
+    schema = StructType([*docs.schema.fields, StructField("_removed", LongType())])
     out = map_batches(joined, lambda batch: _delete(batch, min_words), schema)
     return out.withColumnRenamed("_removed", removed)

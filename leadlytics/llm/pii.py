@@ -60,7 +60,7 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
-# Characters as the network sees them: ASCII by itself, other letters, other characters, and the outside.
+# Characters as the network sees them: ASCII by itself with all digits alike, other letters, other characters, the outside.
 LETTER, OTHER, OUTSIDE = 128, 129, 130
 #: Label 0 is no personal data; a kind k begins with label 1 + 2k and goes on with 2 + 2k.
 LABELS = 1 + 2 * len(KINDS)
@@ -69,6 +69,7 @@ WINDOW, CONTEXT = 64, 20
 
 def encode(text: str) -> np.ndarray:
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    codes[(codes >= 0x30) & (codes <= 0x39)] = 0x30
     return np.where(codes < 128, codes, np.where((codes >= 0xC0) & (codes < 0x2000), LETTER, OTHER))
 
 
@@ -263,13 +264,12 @@ def network_spans(texts: list[str], tagger: Tagger, batch: int = 2_000) -> list[
                 cover[i][at:at + WINDOW] += 1
         for (row, start, _), score, times in zip(some, scores, cover, strict=True):
             path = tagger.best_path(score / times)
-            begins = np.flatnonzero((path > 0) & ((path % 2 == 1) | (np.append(0, path[:-1]) == 0)))
-            for a in begins:
-                inside = 2 * ((path[a] + 1) // 2)
-                b = a + 1
-                while b < len(path) and path[b] == inside:
-                    b += 1
-                out[row].append((KINDS[inside // 2 - 1], start + int(a), start + int(b)))
+            # Something always stands between two spans, so touching labels of one kind are one span.
+            kinds = (path + 1) // 2
+            edges = np.flatnonzero(np.diff(np.concatenate([[0], kinds, [0]])))
+            for a, b in zip(edges[:-1], edges[1:], strict=True):
+                if kinds[a]:
+                    out[row].append((KINDS[kinds[a] - 1], start + int(a), start + int(b)))
     return out
 
 
