@@ -143,16 +143,17 @@ def prospect_hits(hits: DataFrame, leads: DataFrame, bots: DataFrame, cfg: Confi
 def build_prospect_visits(hits: DataFrame, leads: DataFrame, bots: DataFrame, cfg: Config) -> DataFrame:
     """Ordered visit list per prospect with first and last arrival time.
 
-    Copies of one beacon carry identical (seq, url, time) structs, so
-    ``array_distinct`` over the seq-sorted list removes re-deliveries without a
-    separate shuffle of the log.
+    Copies of one beacon stand next to each other in the seq-sorted list, so
+    comparing each entry with the one before it removes re-deliveries in one
+    pass, without a separate shuffle of the log.
     """
     rows = prospect_hits(hits, leads, bots, cfg)
     grouped = rows.groupBy("ip", "site").agg(
-        F.array_distinct(F.sort_array(F.collect_list(F.struct("seq", "url", F.col("lastmodified").alias("visitdate")))))
-        .alias("_v"),
+        F.sort_array(F.collect_list(F.struct("seq", "url", F.col("lastmodified").alias("visitdate")))).alias("_all"),
         F.min("received_at").alias("created"),
         F.max("received_at").alias("updated"))
+    first_copy = F.filter("_all", lambda v, i: (i == 0) | (v["seq"] != F.get("_all", i - 1)["seq"]))
+    grouped = grouped.withColumn("_v", first_copy)
     visits = F.transform("_v", lambda v: F.struct(v["url"].alias("url"), v["visitdate"].alias("visitdate")))
     return grouped.select("ip", "site", visits.alias("visits"),
                           F.size("_v").cast("long").alias("n_visits"), "created", "updated")

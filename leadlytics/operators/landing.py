@@ -9,41 +9,23 @@ from pyspark.sql import functions as F
 
 from leadlytics.config import Config
 from leadlytics.functions.text import blank
-from leadlytics.functions.time import parse_client_time
 from leadlytics.operators.clean import private_flag
 from leadlytics.sources.schemas import GATED_LOGS, HISTORY_BLOB
 
 
 def log_problem(name: str) -> Column:
-    """Reason a landed row cannot be used, NULL for a valid row.
+    """Reason a landed row cannot be read, NULL for a readable row.
 
-    Arrival fields must be present everywhere; beyond that each log needs the
-    fields its builders key on.
+    Only rows without their arrival fields, and history uploads whose text is
+    no valid JSON, are refused. Rows with empty fields are kept: each table
+    builder decides for itself what it needs.
     """
     reason = (F.when(F.col("seq").isNull(), F.lit("missing seq"))
               .when(F.col("received_at").isNull(), F.lit("missing received_at")))
-    if name in GATED_LOGS:
-        reason = reason.when(F.col("remote_ip").isNull(), F.lit("missing remote_ip"))
-    if name == "hit_beacons":
-        reason = (reason.when(blank(F.col("clientip")), F.lit("missing clientip"))
-                  .when(blank(F.col("domain")), F.lit("missing domain")))
-    elif name == "history_uploads":
-        reason = (reason.when(F.col("usr_code").isNull(), F.lit("missing usr_code"))
-                  .when(F.from_json(F.col("usr_pages"), HISTORY_BLOB)["urls"].isNull(),
-                        F.lit("history blob does not parse")))
-    elif name in ("product_events", "login_beacons", "logout_beacons"):
-        reason = reason.when(blank(F.col("email_id")), F.lit("missing email_id"))
-    elif name == "addon_purchases":
-        reason = (reason.when(blank(F.col("addon_type")), F.lit("missing addon_type"))
-                  .when(blank(F.col("buyername")), F.lit("missing buyername"))
-                  .when(blank(F.col("buyeremail")), F.lit("missing buyeremail")))
-    elif name == "plan_changes":
-        reason = (reason.when(blank(F.col("email")), F.lit("missing email"))
-                  .when(F.col("plan_id").isNull(), F.lit("missing plan_id"))
-                  .when(F.col("signed_up_date").isNotNull() & (F.col("signed_up_date") != "0000-00-00 00:00:00")
-                        & parse_client_time(F.col("signed_up_date")).isNull(), F.lit("bad signed_up_date")))
-    elif name == "lead_submissions":
-        reason = reason.when(blank(F.col("domain")), F.lit("missing domain"))
+    if name == "history_uploads":
+        unreadable = F.from_json(F.col("usr_pages"), HISTORY_BLOB)["urls"].isNull()
+        nothing = blank(F.col("usr_pages")) | (F.lower(F.trim("usr_pages")) == "null")
+        reason = reason.when(unreadable & ~nothing, F.lit("history blob does not parse"))
     return reason
 
 

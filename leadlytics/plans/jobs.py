@@ -2,8 +2,9 @@
 
 ``full_refresh`` rebuilds every derived table from the landed logs in
 dependency order. Each table is written before the next one reads it, which
-cuts the lineage at every step, and a rerun on the same output folder skips
-the tables already written, so a stopped refresh resumes where it was.
+cuts the lineage at every step. A rerun over the same input files skips the
+tables already written, so a stopped refresh resumes where it was; once new
+or changed files have landed, every table is built again.
 """
 
 from __future__ import annotations
@@ -21,28 +22,35 @@ from leadlytics.plans.warehouse import Warehouse
 from leadlytics.sources.sinks import committed, mark_committed, write_attempt, write_json, write_report
 
 
-def _committed_path(spark: SparkSession, folder: str) -> str | None:
-    """The attempt folder holding a committed write of a refresh step, if any."""
+def input_version(spark: SparkSession, root: str) -> int:
+    """A number that changes when any file of a landed root is added, removed or changed."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+             .load(root).select(F.xxhash64("path", "length", "modificationTime").alias("file")))
+    return files.agg(F.coalesce(F.expr("bit_xor(file)"), F.lit(0))).first()[0]
+
+
+def _committed_path(spark: SparkSession, folder: str, version: int) -> str | None:
+    """The attempt folder holding a committed write of a refresh step over this input, if any."""
     marks = committed(spark, f"{folder}/_committed")
-    row = None if marks is None else marks.orderBy("path").first()
+    row = None if marks is None else marks.where(F.col("key") == version).orderBy("path").first()
     return None if row is None else row["path"]
 
 
-def _step(spark: SparkSession, out: str, name: str, build: Callable[[], DataFrame],
+def _step(spark: SparkSession, out: str, name: str, version: int, build: Callable[[], DataFrame],
           day_col: str | None = None) -> tuple[DataFrame, str]:
-    """Build one table unless a committed write of it exists; returns it and its path.
+    """Build one table unless a committed write of it over this input exists; returns it and its path.
 
     Each attempt writes to its own folder and is marked committed afterwards,
     so a refresh stopped mid-write leaves an unmarked attempt that is ignored.
     """
     folder = f"{out}/{name}"
-    path = _committed_path(spark, folder)
+    path = _committed_path(spark, folder, version)
     if path is None:
         df = build()
         if day_col:
             df = df.withColumn("day", F.to_date(day_col))
         path = write_attempt(df, folder, "day" if day_col else None)
-        mark_committed(spark, f"{folder}/_committed", 0, path)
+        mark_committed(spark, f"{folder}/_committed", version, path)
     table = spark.read.parquet(path)
     return (table.drop("day") if day_col else table), path
 
@@ -57,9 +65,10 @@ def full_refresh(spark: SparkSession, root: str, out: str, cfg: Config = DEFAULT
     w = Warehouse(spark, root, cfg)
     t: dict[str, DataFrame] = {}
     paths: dict[str, str] = {}
+    version = input_version(spark, root)
 
     def step(name: str, build: Callable[[], DataFrame], day_col: str | None = None) -> None:
-        t[name], paths[name] = _step(spark, out, name, build, day_col)
+        t[name], paths[name] = _step(spark, out, name, version, build, day_col)
 
     step("leads", lambda: w.leads_with_login)
     leads = t["leads"].select(*ingest.LEAD_COLUMNS)
@@ -188,7 +197,7 @@ def export_report(spark: SparkSession, root: str, name: str, out: str) -> str:
 
 
 def land_logs(spark: SparkSession, root: str, out: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Land every log: explicit schema, re-deliveries dropped by seq, bad rows quarantined.
+    """Land every log: explicit schema, re-deliveries and private traffic dropped, unreadable rows quarantined.
 
     Cleaned rows are written per log partitioned by stored day; rejected rows
     go to ``<out>/quarantine`` with the log name and reason. Rows are
@@ -197,14 +206,16 @@ def land_logs(spark: SparkSession, root: str, out: str, cfg: Config = DEFAULT_CO
     the data rather than the number of reading tasks. Returns the per-log
     counts of the raw logs.
     """
-    from leadlytics.operators.clean import dedupe_seq
+    from leadlytics.operators.clean import dedupe_seq, private_flag
     from leadlytics.operators.landing import land_counts, log_problem, quarantine
     from leadlytics.sources.landed import read_table
-    from leadlytics.sources.schemas import LOG_SCHEMAS
+    from leadlytics.sources.schemas import GATED_LOGS, LOG_SCHEMAS
 
     logs = {name: read_table(spark, root, name) for name in LOG_SCHEMAS}
     rejected = None
     for name, log in logs.items():
+        if name in GATED_LOGS:
+            log = log.where(~F.coalesce(private_flag(F.col("remote_ip"), cfg), F.lit(False)))
         checked = dedupe_seq(log).withColumn("_reason", log_problem(name))
         good = checked.where(F.col("_reason").isNull()).drop("_reason")
         dated = good.withColumn("day", F.to_date("received_at"))

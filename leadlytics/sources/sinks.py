@@ -37,10 +37,15 @@ def mark_committed(spark: SparkSession, markers: str, key: int, path: str) -> No
 
 
 def committed(spark: SparkSession, markers: str, before: int | None = None) -> DataFrame | None:
-    """Committed (key, path) markers, optionally only keys below ``before``."""
+    """Committed (key, path) markers, optionally only keys below ``before``; None before the first commit.
+
+    Only a missing folder means that nothing was committed; any other failure is raised.
+    """
     try:
         marks = spark.read.schema(MARKER_SCHEMA).json(f"{markers}/*")
-    except AnalysisException:
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return marks if before is None else marks.where(F.col("key") < before)
 

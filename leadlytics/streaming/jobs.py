@@ -1,8 +1,8 @@
 """The streaming jobs.
 
 * ``stream_events`` — stateless cleaning of product events and add-on
-  payments into checkpointed file sinks; re-deliveries are dropped with
-  watermark-bounded deduplication state.
+  payments into tables sorted by day; re-deliveries are found among the
+  stored rows of the same day, so rows may arrive at any age.
 * ``stream_visitors`` — first-touch prospects and lead admission; each
   micro-batch merges into versioned tables.
 * ``stream_page_visits`` — per-user high-water marks kept in
@@ -49,47 +49,52 @@ def _event_time(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+EVENT_COLUMNS = ("event_id", "email", "event_name", "event_refer", "created_at")
+_EVENT_TABLE = "event_id long, email string, event_name string, event_refer string, created_at timestamp_ntz, day date"
+_PAYMENT_TABLE = ("payment_id long, buyer_name string, buyer_email string, addon_type string, "
+                  "payment_on timestamp_ntz, day date")
+
+
 def start_event_streams(spark: SparkSession, root: str, out: str, cfg: Config = DEFAULT_CONFIG,
-                        max_files: int | None = None, dedupe_horizon: str = "7 days"):
+                        max_files: int | None = None):
     """Start the event and payment sinks (``availableNow``); returns the two queries.
 
-    A re-delivered beacon carries its original arrival time, so deduplication
-    state per seq only has to live for the lateness horizon of the log.
+    No row is too late: a re-delivered beacon carries its original arrival
+    time, so each batch is compared with the stored rows of its own days.
     """
-    events = (_event_time(gate_private(read_log_stream(spark, root, "product_events", max_files), cfg))
-              .withWatermark("_event_ts", dedupe_horizon)
-              .dropDuplicatesWithinWatermark(["seq"])
-              .select(F.col("seq").alias("event_id"), F.lower(F.trim("email_id")).alias("email"),
-                      "event_name", "event_refer", F.col("received_at").alias("created_at"),
-                      F.to_date("received_at").alias("day")))
-    payments_in = (_event_time(read_log_stream(spark, root, "addon_purchases", max_files))
-                   .withWatermark("_event_ts", dedupe_horizon)
-                   .dropDuplicatesWithinWatermark(["seq"]))
-    checked = ingest.payment_problem(payments_in)
-    payments = checked.where(F.col("reason").isNull()).select(
-        F.col("seq").alias("payment_id"), F.col("buyername").alias("buyer_name"),
-        F.lower(F.trim("buyeremail")).alias("buyer_email"), "addon_type",
-        F.col("received_at").alias("payment_on"))
-    rejected = checked.where(F.col("reason").isNotNull()).select(
-        F.lit("addon_purchases").alias("log"), "seq", "reason")
-    q1 = (events.writeStream.format("parquet").partitionBy("day")
-          .option("checkpointLocation", f"{out}/_checkpoints/events").trigger(availableNow=True)
-          .start(f"{out}/events"))
-    q2 = (payments.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/payments")
-          .trigger(availableNow=True).start(f"{out}/payments"))
-    q3 = (rejected.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/quarantine")
-          .trigger(availableNow=True).start(f"{out}/quarantine"))
-    return [q1, q2, q3]
+    day = F.to_date("received_at").alias("day")
+    events = gate_private(read_log_stream(spark, root, "product_events", max_files), cfg).select(
+        F.col("seq").alias("event_id"), F.lower(F.trim("email_id")).alias("email"),
+        "event_name", "event_refer", F.col("received_at").alias("created_at"), day)
 
+    def store_payments(batch: DataFrame, batch_id: int) -> None:
+        checked = ingest.payment_problem(batch)
+        AppendTable(out, "payments").append_unseen(checked.where(F.col("reason").isNull()).select(
+            F.col("seq").alias("payment_id"), F.col("buyername").alias("buyer_name"),
+            F.lower(F.trim("buyeremail")).alias("buyer_email"), "addon_type",
+            F.col("received_at").alias("payment_on"), day), batch_id, "payment_id")
+        AppendTable(out, "quarantine").append_unseen(checked.where(F.col("reason").isNotNull()).select(
+            F.lit("addon_purchases").alias("log"), "seq", "reason", day), batch_id, "seq")
 
-EVENT_COLUMNS = ("event_id", "email", "event_name", "event_refer", "created_at")
+    def store_events(batch: DataFrame, batch_id: int) -> None:
+        AppendTable(out, "events").append_unseen(batch, batch_id, "event_id")
+
+    return [df.writeStream.foreachBatch(batch_writer(store)).option("checkpointLocation", f"{out}/_checkpoints/{name}")
+            .trigger(availableNow=True).start()
+            for name, df, store in (("events", events, store_events),
+                                    ("payments", read_log_stream(spark, root, "addon_purchases", max_files), store_payments))]
+
+
+def streamed_payments(spark: SparkSession, out: str) -> DataFrame:
+    """The payment table kept by ``stream_events``."""
+    return AppendTable(out, "payments").read(spark, _PAYMENT_TABLE).drop("day")
 
 
 def stream_events(spark: SparkSession, root: str, out: str, cfg: Config = DEFAULT_CONFIG,
                   max_files: int | None = None) -> DataFrame:
     """Run the event and payment streams to the end of the landed logs; returns the event table."""
     run_to_end(start_event_streams(spark, root, out, cfg, max_files))
-    return spark.read.parquet(f"{out}/events").select(*EVENT_COLUMNS)
+    return AppendTable(out, "events").read(spark, _EVENT_TABLE).select(*EVENT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

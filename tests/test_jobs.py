@@ -81,3 +81,17 @@ def test_append_visits_job_is_idempotent(spark, scratch):
     first = jobs.append_visits(spark, root, table).count()
     second = jobs.append_visits(spark, root, table).count()
     assert first == second == Warehouse(spark, root).new_page_visits.count()
+
+
+def test_landing_loses_no_row(spark, scratch):
+    """Written and quarantined rows are the accepted ones, and builders give the same from the cleaned logs."""
+    root, landed = f"{data_dir()}/sf0.001", f"{scratch}/lossless"
+    counts = {r["log"]: r["accepted"] for r in jobs.land_logs(spark, root, landed).collect()}
+    refused = {r["log"]: r["count"] for r in spark.read.parquet(f"{landed}/quarantine").groupBy("log").count().collect()}
+    for name, accepted in counts.items():
+        assert spark.read.parquet(f"{landed}/{name}.parquet").count() + refused.get(name, 0) == accepted, name
+    for name in ("plans", "bot_ips", "ip_ranges", "internal_ips"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{landed}/{name}.parquet")
+    for name in ("build_events", "build_sessions", "build_payments", "build_leads", "subscription_history", "build_prospects"):
+        raw, clean = (getattr(reports, name)(spark, folder) for folder in (root, landed))
+        assert spark_rows(raw)[1] == spark_rows(clean.select(*raw.columns))[1], name

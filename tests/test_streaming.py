@@ -78,10 +78,32 @@ def test_streamed_payments_and_leads_equal_batch(spark, scratch):
     land_in_parts(spark, source, landed, range(PARTS))
     events_out, visitors_out = f"{scratch}/events", f"{scratch}/visitors"
     jobs.stream_events(spark, landed, events_out, max_files=2)
-    payments = spark.read.parquet(f"{events_out}/payments")
+    payments = jobs.streamed_payments(spark, events_out)
     cols = ["payment_id", "buyer_name", "buyer_email", "addon_type", "payment_on"]
     assert spark_rows(payments.select(*cols))[1] == spark_rows(reports.build_payments(spark, source).select(*cols))[1]
     jobs.stream_visitors(spark, landed, visitors_out, max_files=2)
     leads = jobs.streamed_leads(spark, visitors_out, read_table(spark, source, "ip_ranges"))
     batch = reports.build_leads(spark, source)
     assert spark_rows(leads.select(*batch.columns))[1] == spark_rows(batch)[1]
+
+
+def test_old_events_and_redeliveries_after_a_restart(spark, scratch):
+    """Rows far older than the newest stored one are kept, and repeated ones appear once."""
+    import datetime as dt
+
+    landed, out = f"{scratch}/late", f"{scratch}/late-out"
+    at = [dt.datetime(2024, 3, d) for d in (1, 21)] + [dt.datetime(2024, 1, 20), dt.datetime(2024, 3, 22)]
+
+    def land(part: str, seqs: list[int]) -> None:
+        events = [(i, at[i - 1], "203.0.113.9", "a@example.com", "Save", "menu") for i in seqs]
+        buys = [(i, at[i - 1], "203.0.113.9", "pack", None, "Ann", "a@example.com") for i in seqs]
+        for name, rows in (("product_events", events), ("addon_purchases", buys)):
+            schema = jobs.LOG_SCHEMAS[name]
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{landed}/{name}.parquet")
+
+    land("first", [1, 2])
+    jobs.stream_events(spark, landed, out)
+    land("second", [3, 4, 1])
+    events = jobs.stream_events(spark, landed, out)
+    assert sorted(r["event_id"] for r in events.collect()) == [1, 2, 3, 4]
+    assert sorted(r["payment_id"] for r in jobs.streamed_payments(spark, out).collect()) == [1, 2, 3, 4]
