@@ -7,16 +7,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "leadlytics", extra: dict | None = None) -> SparkSession:
     """Create (or return) a session with the settings the operators assume.
 
     Stored times are zone-less, so the session zone is pinned to UTC. Adaptive
     execution stays on so joins and skewed keys are re-planned at run time.
+    The number of shuffle partitions stays as configured unless it is given.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -25,6 +25,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -37,7 +39,8 @@ def work_root(spark: SparkSession) -> str:
 
     Uses the cluster's ``spark.checkpoint.dir``. Where that is unset, a folder
     under the session warehouse (shared storage on a cluster) is chosen and
-    registered as the checkpoint folder.
+    registered as the checkpoint folder. A warehouse on a machine's own disk
+    is refused when the session runs on a cluster: executors could not share it.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
@@ -45,6 +48,8 @@ def work_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(root)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith("file:") and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = warehouse.rstrip("/") + "/_leadlytics_checkpoints"
         sc.setCheckpointDir(root)
     return str(root).rstrip("/")
