@@ -14,7 +14,9 @@ Order-dependent rules are expressed as aggregates or windows over ``seq``:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlytics.config import Config
@@ -128,6 +130,28 @@ def build_prospects(hits: DataFrame, leads: DataFrame, bots: DataFrame, ip_range
     return attach_geo(prospects, "ip", ip_ranges, GEO_COLUMNS + ("hostname", "org")).select(*PROSPECT_COLUMNS)
 
 
+def exposed_prospects(hits: DataFrame, leads: DataFrame, bots: DataFrame, patterns: Sequence[str],
+                      cfg: Config) -> DataFrame:
+    """Prospects (ip, site, created) with flags ``_x0``, ``_x1``, ...: did a kept visit's URL contain that pattern.
+
+    A pattern was seen before the pair became a lead exactly when its first
+    matching hit precedes the first lead, so one partial aggregate over the
+    log answers all patterns.
+    """
+    seen = [F.min(F.when(F.col("url").contains(p), F.col("seq"))).alias(f"_x{i}") for i, p in enumerate(patterns)]
+    first = non_bot_hits(hits, bots, cfg, dedupe=False).groupBy("ip", "site").agg(
+        F.min(F.struct("seq", "received_at")).alias("_f"), *seen)
+    pairs = first.join(first_lead_per_pair(leads),
+                       (F.col("ip") == F.col("_l_ip")) & (F.col("site") == F.col("_l_site")), "left")
+
+    def kept(seq: Column) -> Column:
+        return seq.isNotNull() & (F.col("_first_lead_seq").isNull() | (seq < F.col("_first_lead_seq")))
+
+    return pairs.where(kept(F.col("_f.seq"))).select(
+        "ip", "site", F.col("_f.received_at").alias("created"),
+        *[kept(F.col(f"_x{i}")).alias(f"_x{i}") for i in range(len(patterns))])
+
+
 def prospect_hits(hits: DataFrame, leads: DataFrame, bots: DataFrame, cfg: Config) -> DataFrame:
     """The hits build_prospects keeps: non-bot, made before the pair's first lead.
 

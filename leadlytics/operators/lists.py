@@ -8,7 +8,7 @@ per key and joined once; nothing loops over result rows.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from leadlytics.config import Config
 from leadlytics.functions.ip import ipv4_num
 from leadlytics.functions.text import blank, contains_ci, known, page_label
 from leadlytics.functions.time import local_day, parse_client_time, to_local
-from leadlytics.operators.ordering import wrap_neighbours
+from leadlytics.operators.ordering import global_rank, wrap_neighbours
+from leadlytics.sources.schemas import HISTORY_BLOB
 
 SEARCH_COLUMNS = ("name", "email", "user_code", "site", "referrer", "city", "country", "page_name")
 
@@ -68,21 +69,48 @@ def filter_scope(leads: DataFrame, latest: DataFrame, cfg: Config, site: str | N
     return out.drop("_h_code", "_h_updated")
 
 
-def sort_page(df: DataFrame, offset: int, limit: int) -> DataFrame:
-    """One page of rows ordered by numeric IPv4 (malformed last), then lead id.
+def sort_order(df: DataFrame, by: Sequence[tuple[str, str]], ids: Sequence[str]) -> list[Column]:
+    """A total order over the rows: (column, 'asc' or 'desc') pairs, then the identifying columns.
 
-    ``limit`` -1 means all remaining rows. A bounded page is a top-k
-    (``offset + limit`` rows per task), not a full sort.
+    Addresses compare by numeric IPv4 value, lists by length and text in lower
+    case by code point. NULLs and malformed addresses come last either way.
     """
-    ip_num = ipv4_num(F.col("ip"))
-    keyed = df.withColumn("_ipn", ip_num)
-    order = [F.col("_ipn").asc_nulls_last(), F.col("lead_id").asc()]
-    page = keyed.orderBy(*order).offset(offset)
-    if limit >= 0:
-        page = page.limit(limit)
+    order = []
+    for name, direction in by:
+        if direction not in ("asc", "desc"):
+            raise ValueError(f"unknown sort direction {direction!r}")
+        kind = df.schema[name].dataType.typeName()
+        key = F.col(name)
+        if name == "ip":
+            key = ipv4_num(key)
+        elif kind == "array":
+            key = F.when(key.isNotNull(), F.size(key))
+        elif kind == "string":
+            key = F.lower(key)
+        order.append(key.asc_nulls_last() if direction == "asc" else key.desc_nulls_last())
+    return order + [F.col(c).asc() for c in ids]
+
+
+def sort_page(df: DataFrame, offset: int, limit: int, by: Sequence[tuple[str, str]] = (("ip", "asc"),),
+              ids: Sequence[str] = ("lead_id",)) -> DataFrame:
+    """One page of a list sorted by any columns, with its ``rank`` in the whole list.
+
+    ``limit`` -1 means all remaining rows, which are then ranked in many tasks.
+    A bounded page is a top-k (``offset + limit`` rows per task), not a full sort.
+    """
+    order = sort_order(df, by, ids)
+    if limit < 0:
+        return global_rank(df, order).where(F.col("rank") > offset)
     # The page is at most ``limit`` rows, so numbering it in one task is bounded.
-    ranked = page.withColumn("rank", (F.row_number().over(Window.orderBy(*order)) + offset).cast("long"))
-    return ranked.drop("_ipn")
+    page = df.orderBy(*order).offset(offset).limit(limit)
+    return page.withColumn("rank", (F.row_number().over(Window.orderBy(*order)) + offset).cast("long"))
+
+
+def list_ranks(df: DataFrame, orders: Mapping[str, Sequence[tuple[str, str]]], ids: Sequence[str]) -> DataFrame:
+    """Rank of every row of a list in each named sort order."""
+    for name, by in orders.items():
+        df = global_rank(df, sort_order(df, by, ids), name=name)
+    return df.select(*ids, *orders)
 
 
 def listing_counts(leads: DataFrame, prospects: DataFrame, internal_ips: DataFrame, site: str) -> DataFrame:
@@ -97,43 +125,30 @@ def listing_counts(leads: DataFrame, prospects: DataFrame, internal_ips: DataFra
             .unionByName(prospect_counts.select(F.lit("prospects").alias("listing"), "total", "matching")))
 
 
-def visit_depth(latest: DataFrame, history: DataFrame) -> DataFrame:
-    """Raw, distinct and consecutive-repeat-free depth per user code of the latest history."""
-    by_pos = Window.partitionBy("user_code").orderBy("position")
-    marked = (history.withColumn("_u", F.trim("url"))
-              .withColumn("_changed", ~F.col("_u").eqNullSafe(F.lag("_u").over(by_pos))
-                          | (F.row_number().over(by_pos) == 1)))
-    depth = marked.groupBy(F.col("user_code").alias("_d_code")).agg(
-        F.count(F.lit(1)).alias("raw_depth"),
-        F.count_distinct("_u").alias("distinct_depth"),
-        F.count_if("_changed").alias("consecutive_depth"))
-    out = latest.select("user_code").join(depth, F.col("user_code") == F.col("_d_code"), "left")
-    return out.select("user_code", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                                     for c in ("raw_depth", "distinct_depth", "consecutive_depth")])
-
-
-def history_summary(latest: DataFrame, history: DataFrame, n: int = 10) -> DataFrame:
-    """Depths and the ``n`` most recent URLs per user code, from one window pass.
-
-    Gives the columns of ``visit_depth`` plus ``recent`` (newest first) for
-    every user code of the latest history, without evaluating the exploded
-    history twice.
+DEPTHS = ("raw_depth", "distinct_depth", "consecutive_depth")
+
+
+def history_summary(latest: DataFrame, n: int = 10) -> DataFrame:
+    """The latest history with its depths and the ``n`` most recent URLs (newest first) per user code.
+
+    Everything is computed on the parsed snapshot of the row itself: the
+    history is neither exploded nor shuffled. ``raw_depth`` counts all entries,
+    ``distinct_depth`` different URLs and ``consecutive_depth`` entries that
+    differ from the one before. Unreadable histories have depth 0.
     """
-    by_pos = Window.partitionBy("user_code").orderBy("position")
-    whole = Window.partitionBy("user_code")
-    marked = (history.withColumn("_u", F.trim("url"))
-              .withColumn("_asc", F.row_number().over(by_pos))
-              .withColumn("_changed", ~F.col("_u").eqNullSafe(F.lag("_u").over(by_pos)) | (F.col("_asc") == 1))
-              .withColumn("_desc", F.count(F.lit(1)).over(whole) - F.col("_asc") + 1))
-    g = marked.groupBy(F.col("user_code").alias("_d_code")).agg(
-        F.count(F.lit(1)).alias("raw_depth"),
-        F.count_distinct("_u").alias("distinct_depth"),
-        F.count_if("_changed").alias("consecutive_depth"),
-        F.sort_array(F.collect_list(F.when(F.col("_desc") <= n, F.struct("_desc", "url")))).alias("_l"))
-    out = latest.select("user_code").join(g, F.col("user_code") == F.col("_d_code"), "left")
-    return out.select("user_code", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                                     for c in ("raw_depth", "distinct_depth", "consecutive_depth")],
-                      F.when(F.col("_l").isNotNull(), F.transform("_l", lambda e: e["url"])).alias("recent"))
+    parsed = latest.withColumn("_all", F.from_json("user_urls", HISTORY_BLOB)["urls"]["url"])
+    parsed = parsed.withColumn("_urls", F.transform("_all", lambda u: F.trim(u)))
+    changed = F.filter("_urls", lambda u, i: (i == 0) | ~u.eqNullSafe(F.get("_urls", i - 1)))
+    sizes = {"raw_depth": F.size("_urls"), "distinct_depth": F.size(F.array_distinct(F.array_compact("_urls"))),
+             "consecutive_depth": F.size(changed)}
+    newest = F.reverse(F.slice("_all", -F.greatest(F.least(F.size("_all"), F.lit(n)), F.lit(1)), F.lit(n)))
+    return parsed.select(*latest.columns, *[F.greatest(sizes[c], F.lit(0)).cast("long").alias(c) for c in DEPTHS],
+                         F.when(F.size("_all") > 0, newest).alias("recent"))
+
+
+def visit_depth(latest: DataFrame) -> DataFrame:
+    """Raw, distinct and consecutive-repeat-free depth per user code of the latest history."""
+    return history_summary(latest).select("user_code", *DEPTHS)
 
 
 def recent_pages(history: DataFrame, n: int = 10) -> DataFrame:
@@ -149,21 +164,18 @@ def recent_pages(history: DataFrame, n: int = 10) -> DataFrame:
                     F.size("_l").cast("int").alias("n"))
 
 
-def lead_list(leads: DataFrame, latest: DataFrame, depth: DataFrame, recent: DataFrame,
-              current_versions: DataFrame, plans: DataFrame, cfg: Config) -> DataFrame:
+def lead_list(leads: DataFrame, summary: DataFrame, current_versions: DataFrame, plans: DataFrame,
+              cfg: Config) -> DataFrame:
     """Lead list rows: current plan, depth, last ten pages and report-clock times."""
     off = cfg.report_offset_minutes
     plan_names = plans.select(F.col("plan_id").alias("_p_id"), "plan_name")
     current = (current_versions.select(F.col("email").alias("_v_email"), F.col("plan_id").alias("_v_plan"),
                                        F.col("last_login_date").alias("_v_login"))
                .join(plan_names, F.col("_v_plan") == F.col("_p_id"), "left"))
-    hist = latest.select(F.col("user_code").alias("_h_code"), F.col("updated").alias("_h_updated"))
-    dep = depth.select(F.col("user_code").alias("_d_code"), F.col("consecutive_depth").alias("_depth"))
-    rec = recent.select(F.col("user_code").alias("_r_code"), F.col("recent"))
+    hist = summary.select(F.col("user_code").alias("_h_code"), F.col("updated").alias("_h_updated"),
+                          F.col("consecutive_depth").alias("_depth"), "recent")
     out = (leads.join(current, F.col("email") == F.col("_v_email"), "left")
-           .join(hist, F.col("user_code") == F.col("_h_code"), "left")
-           .join(dep, F.col("user_code") == F.col("_d_code"), "left")
-           .join(rec, F.col("user_code") == F.col("_r_code"), "left"))
+           .join(hist, F.col("user_code") == F.col("_h_code"), "left"))
     show_login = ~blank(F.col("name")) & ~blank(F.col("email"))
     return out.select(
         "lead_id", "name", "email", "site", "plan_name",
@@ -174,6 +186,15 @@ def lead_list(leads: DataFrame, latest: DataFrame, depth: DataFrame, recent: Dat
         F.when(show_login, to_local(F.col("_v_login"), off)).alias("last_login_local"))
 
 
+def sortable_leads(leads: DataFrame, summary: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Leads with the history depth and current plan id that users sort them by."""
+    hist = summary.select(F.col("user_code").alias("_h_code"), F.col("consecutive_depth").alias("_depth"))
+    current = subscriptions.where("current_active").select(F.col("email").alias("_v_email"), "plan_id")
+    out = (leads.join(hist, F.col("user_code") == F.col("_h_code"), "left")
+           .join(current, F.col("email") == F.col("_v_email"), "left"))
+    return out.withColumn("depth", F.coalesce("_depth", F.lit(0))).drop("_h_code", "_v_email", "_depth")
+
+
 def zone_label(timezone: Column) -> Column:
     return F.when(timezone.contains(":"), timezone).otherwise(F.lit("N/A"))
 
@@ -218,18 +239,13 @@ def _epoch_ms(ts: Column) -> Column:
     return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
-def engaged_leads(leads: DataFrame, latest: DataFrame, depth: DataFrame, recent: DataFrame,
-                  threshold: int = 10) -> DataFrame:
+def engaged_leads(leads: DataFrame, summary: DataFrame, threshold: int = 10) -> DataFrame:
     """Leads whose history depth (consecutive repeats removed) is above the threshold."""
-    dep = depth.where(F.col("consecutive_depth") > threshold).select(
-        F.col("user_code").alias("_d_code"), F.col("consecutive_depth").alias("depth"))
-    hist = latest.select(F.col("user_code").alias("_h_code"), F.col("updated").alias("last_activity"),
-                         F.col("created").alias("history_created"))
-    rec = recent.select(F.col("user_code").alias("_r_code"), "recent")
-    out = (leads.join(dep, F.col("user_code") == F.col("_d_code"))
-           .join(hist, F.col("user_code") == F.col("_h_code"), "left")
-           .join(rec, F.col("user_code") == F.col("_r_code"), "left"))
-    return out.select("lead_id", "user_code", "depth", "last_activity", "history_created", "recent")
+    deep = summary.where(F.col("consecutive_depth") > threshold).select(
+        F.col("user_code").alias("_h_code"), F.col("consecutive_depth").alias("depth"),
+        F.col("updated").alias("last_activity"), F.col("created").alias("history_created"), "recent")
+    return leads.join(deep, F.col("user_code") == F.col("_h_code")).select(
+        "lead_id", "user_code", "depth", "last_activity", "history_created", "recent")
 
 
 def _labelled_days(rows: DataFrame, keys: list[str], url: Column, time_text: Column,
@@ -290,6 +306,11 @@ def neighbours(leads: DataFrame) -> DataFrame:
     return wrap_neighbours(leads.select("lead_id"), "lead_id", higher="prev", lower="next")
 
 
+def prospect_neighbours(prospects: DataFrame) -> DataFrame:
+    """The next newer (prev) and next older (next) prospect by first hit, wrapping around."""
+    return wrap_neighbours(prospects.select("first_seq"), "first_seq", higher="prev", lower="next")
+
+
 def distinct_values(leads: DataFrame, events: DataFrame) -> DataFrame:
     """Filter menus: known lead cities and countries, every event name."""
     def places(col: str) -> DataFrame:
@@ -303,8 +324,6 @@ def distinct_values(leads: DataFrame, events: DataFrame) -> DataFrame:
 
 def site_pages(catalog: DataFrame, site: str, cfg: Config) -> DataFrame:
     """A site's pages with labels, ranked by label ignoring case, then URL."""
-    from leadlytics.operators.ordering import global_rank
-
     pages = catalog.where(F.col("site") == site).select("url", page_label(F.col("url"), cfg.home_hosts).alias("label"))
     return global_rank(pages, [F.lower("label").asc(), F.col("url").asc()]).select("url", "label", "rank")
 

@@ -19,7 +19,7 @@ from leadlytics.config import DEFAULT_CONFIG, Config
 from leadlytics.operators import funnels, ingest, lists, subscriptions, timeseries
 from leadlytics.plans import reports
 from leadlytics.plans.warehouse import Warehouse
-from leadlytics.sources.sinks import committed, mark_committed, write_attempt, write_json, write_report
+from leadlytics.sources.sinks import committed, mark_committed, write_attempt, write_json
 
 
 def input_version(spark: SparkSession, root: str) -> int:
@@ -144,58 +144,27 @@ def analytics_report(spark: SparkSession, root: str, out: str, start: str = "202
 
 def funnel_report(spark: SparkSession, root: str, out: str, site: str = DEFAULT_CONFIG.community_site,
                   start: str = "2024-01-01", end: str = "2024-01-31", cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Funnel page: main funnel, service branch, plan split, A/B counts and add-on buyers."""
+    """Funnel page: main funnel, service branch, plan split, A/B counts and add-on buyers.
+
+    On a SaaS site the main funnel counts only leads who signed up as active owners.
+    """
     w = Warehouse(spark, root, cfg)
     prospects = reports._site_period(w.external_prospects, site, start, end)
     leads = reports._site_period(w.external_leads, site, start, end)
+    signed_up = funnels.signed_up_leads(w.external_leads, w.subscriptions, start, end, cfg)
     pairs = funnels.signup_pairs(w.external_leads, w.subscriptions, start, end, cfg)
-    off = cfg.report_offset_minutes
-    from leadlytics.functions.time import in_local_period
-
-    period_prospects = w.external_prospects.where(in_local_period(F.col("created"), start, end, off))
-    period_leads = w.external_leads.where(in_local_period(F.col("created"), start, end, off))
+    exposed, period_leads = reports._experiment_population(w, [url for _, url, _ in reports.AB_ARMS], start, end)
     return _write_sections(spark, out, {
-        "funnel": funnels.conversion_funnel(prospects, leads, w.latest_history,
-                                            [("addon", reports.ADDON_PAGE), ("checkout", reports.CHECKOUT_CLICK)]),
+        "funnel": funnels.conversion_funnel(prospects, signed_up if site in cfg.saas_group else leads,
+                                            w.latest_history, reports.FUNNEL_STEPS),
         "service_branch": funnels.branching_funnel(leads, w.latest_history, ("services", reports.SERVICES_PAGE),
                                                    reports.SUPPORT_OFFERS),
         "plan_split": funnels.signup_plan_split(pairs, w.plans, cfg),
-        "ab_signups": funnels.ab_signups(period_prospects, w.prospect_visit_rows, period_leads, reports.AB_ARMS),
+        "ab_signups": funnels.ab_signups(exposed, period_leads, reports.AB_ARMS),
         "addon_buyers": funnels.addon_buyers(w.payments, start, end, cfg),
     })
 
 
-# Report downloads: report name -> (format, display headers).
-DOWNLOADS: dict[str, tuple[str, dict[str, str]]] = {
-    "customer_export": ("tsv", {"id": "Id", "name": "Name", "email": "Email", "plan_name": "Plan",
-                                "previous_plan_name": "Previous Plan", "referrer": "Referrer", "ip": "IP",
-                                "country": "Country", "signup": "Signup Date", "sessions": "Sessions",
-                                "events": "Events", "last_login": "Last Login"}),
-    "lead_activity_export": ("tsv", {"lead_id": "Lead Id", "name": "Name", "email": "Email", "country": "Country",
-                                     "timezone": "Timezone", "plan": "Plan", "urls": "Visited Pages",
-                                     "events": "Events", "rank": "Row"}),
-    "community_export": ("tsv", {"lead_id": "Lead Id", "name": "Name", "email": "Email", "urls": "Visited Pages",
-                                 "events": "Events", "first_visit": "First Visit (UTC)",
-                                 "last_visit": "Last Visit (UTC)", "pages": "Pages", "n_events": "Events Count"}),
-    "daily_site_digest": ("tsv", {"site": "Site", "leads": "Leads Today"}),
-    "lead_list": ("json", {}),
-    "path_report": ("json", {}),
-}
-
-
-def export_report(spark: SparkSession, root: str, name: str, out: str) -> str:
-    """Write one report in its download format; returns the output path."""
-    fmt, headers = DOWNLOADS[name]
-    df = getattr(reports, name)(spark, root)
-    path = f"{out}/{name}"
-    if fmt == "tsv":
-        write_report(df, path, headers)
-    else:
-        write_json(df, path)
-    return path
-
-
-
 def land_logs(spark: SparkSession, root: str, out: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Land every log: explicit schema, re-deliveries and private traffic dropped, unreadable rows quarantined.
 

@@ -859,7 +859,119 @@ SELECT CAST(date_trunc('month', created + {OFF}) AS DATE) AS month, from_plan_id
 FROM w WHERE from_plan_id IS NOT NULL AND year(created + {OFF}) = 2024
 GROUP BY ALL""")
 
+
+SAAS_FUNNEL_SQL = _with(f"""
+, people AS (
+  SELECT l.lead_id, h.user_urls AS blob FROM ext_leads l LEFT JOIN latest h ON h.user_code = l.user_code
+  WHERE l.site IN ('{CFG.saas_site}', '{CFG.saas_app_site}') AND {_local_between('l.created', '2024-01-01', '2024-03-31')}
+    AND EXISTS (SELECT 1 FROM subs s WHERE s.email = l.email AND s.current_active AND s.plan_status = 'Active'
+                AND s.user_type = 'Owner' AND {_local_between('s.signed_up_date', '2024-01-01', '2024-03-31')})),
+n AS (
+  SELECT (SELECT count(*) FROM ext_prospects
+          WHERE site = '{CFG.saas_site}' AND {_local_between('created', '2024-01-01', '2024-03-31')}) AS p,
+         count(*) AS l, count(*) FILTER (contains(blob, 'https://product.example.org/add-on')) AS a,
+         count(*) FILTER (contains(blob, 'Clicked add-on checkout button')) AS c FROM people)
+SELECT 1 AS step_no, 'prospects' AS step, p AS count, NULL AS pct FROM n
+UNION ALL SELECT 2, 'leads', l, round(100.0 * l / nullif(p, 0), 2) FROM n
+UNION ALL SELECT 3, 'addon', a, round(100.0 * a / nullif(l, 0), 2) FROM n
+UNION ALL SELECT 4, 'checkout', c, round(100.0 * c / nullif(a, 0), 2) FROM n""")
+
+SORTED_LEADS_SQL = _with(f"""
+, runs AS (
+  SELECT user_code, trim(url) AS u, lag(trim(url)) OVER w AS before, row_number() OVER w AS n
+  FROM lead_hist WINDOW w AS (PARTITION BY user_code ORDER BY position)),
+depths AS (SELECT user_code, count(*) FILTER (n = 1 OR u IS DISTINCT FROM before) AS depth FROM runs GROUP BY user_code),
+rows AS (
+  SELECT l.lead_id, lower(l.country) AS country, coalesce(d.depth, 0) AS depth, s.plan_id, lower(l.name) AS name,
+         {_ipnum('l.ip')} AS num, l.created
+  FROM ext_leads l LEFT JOIN depths d ON d.user_code = l.user_code
+  LEFT JOIN subs s ON s.email = l.email AND s.current_active)
+SELECT lead_id,
+       row_number() OVER (ORDER BY country ASC NULLS LAST, depth DESC, lead_id) AS country_rank,
+       row_number() OVER (ORDER BY plan_id DESC NULLS LAST, name ASC NULLS LAST, lead_id) AS plan_rank,
+       row_number() OVER (ORDER BY num ASC NULLS LAST, created DESC NULLS LAST, lead_id) AS ip_rank
+FROM rows""")
+
+PROSPECT_NEIGHBOURS_SQL = _with("""
+SELECT first_seq, coalesce(lead(first_seq) OVER (ORDER BY first_seq), min(first_seq) OVER ()) AS prev,
+       coalesce(lag(first_seq) OVER (ORDER BY first_seq), max(first_seq) OVER ()) AS next
+FROM prospects_all""")
+
+SESSION_PATHS_SQL = _with("""
+, views AS (
+  SELECT v.*, lag(visited_at) OVER (PARTITION BY site, user_code ORDER BY visited_at, position) AS before
+  FROM page_visits v
+  WHERE visited_at IS NOT NULL
+    AND EXISTS (SELECT 1 FROM ext_leads l WHERE l.site = v.site AND l.user_code = v.user_code)),
+numbered AS (
+  SELECT *, sum(CASE WHEN before IS NULL OR visited_at - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+              OVER (PARTITION BY site, user_code ORDER BY visited_at, position) AS session_no
+  FROM views),
+visits AS (
+  SELECT site, user_code, session_no, min(visited_at) AS started_at, max(visited_at) AS ended_at,
+         list(url ORDER BY visited_at, position) AS path, count(*) AS steps
+  FROM numbered GROUP BY site, user_code, session_no)
+SELECT *, count(*) OVER (PARTITION BY site, path) AS same_path FROM visits""")
+
+STREAM_EVENT_COUNTS_SQL = _with("""
+SELECT CAST(created_at AS DATE) AS day, event_name, event_refer, count(*) AS events FROM events_all
+WHERE event_name IS NOT NULL AND event_refer IS NOT NULL GROUP BY ALL""")
+
+PEOPLE_SQL = BASE_TABLES_SQL.strip() + f"""
+, link_values AS (
+  SELECT lead_id, 'c' || user_code AS v FROM leads_all WHERE NOT {_blank('user_code')}
+  UNION ALL SELECT lead_id, 'e' || email FROM leads_all
+  WHERE NOT {_blank('email')} AND email <> '{CFG.anonymous_email}'),
+reach AS (
+  SELECT lead_id, lead_id AS other FROM leads_all
+  UNION
+  SELECT r.lead_id, b.lead_id FROM reach r JOIN link_values a ON a.lead_id = r.other JOIN link_values b ON b.v = a.v),
+person AS (SELECT lead_id, min(other) AS person_id, count(*) AS n_leads FROM reach GROUP BY lead_id)
+"""
+
+LINK_PEOPLE_SQL = "WITH RECURSIVE " + PEOPLE_SQL + "SELECT * FROM person"
+
+CUSTOMER_JOURNEY_SQL = "WITH RECURSIVE " + PEOPLE_SQL + f""",
+mail AS (
+  SELECT DISTINCT p.person_id, l.email FROM person p JOIN leads_all l USING (lead_id)
+  WHERE l.email <> '' AND l.email <> '{CFG.anonymous_email}')
+SELECT p.person_id, count(*) AS leads,
+       (SELECT min(v.created) FROM prospects_all v JOIN leads_all l ON l.ip = v.ip AND l.site = v.site
+        JOIN person q ON q.lead_id = l.lead_id WHERE q.person_id = p.person_id) AS first_visit,
+       min(a.created) AS first_lead,
+       (SELECT min(s.created) FROM subs s JOIN mail m ON m.email = s.email WHERE m.person_id = p.person_id) AS first_plan,
+       (SELECT min(s.created) FROM subs s JOIN mail m ON m.email = s.email
+        WHERE m.person_id = p.person_id AND (s.plan_id IS NULL OR s.plan_id NOT IN
+          (SELECT plan_id FROM plans WHERE plan_name IN ('Free', 'Free Trial Expired')))) AS first_paid,
+       (SELECT min(s.last_login) FROM sessions_all s JOIN mail m ON m.email = s.email
+        WHERE m.person_id = p.person_id) AS first_login,
+       (SELECT min(y.payment_on) FROM payments_all y JOIN mail m ON m.email = y.buyer_email
+        WHERE m.person_id = p.person_id) AS first_payment
+FROM person p JOIN leads_all a USING (lead_id) GROUP BY p.person_id"""
+
+RETENTION_COHORTS_SQL = _with(f"""
+, starts AS (SELECT email, CAST(date_trunc('month', min(created) + {OFF}) AS DATE) AS cohort FROM subs GROUP BY email),
+grid AS (
+  SELECT cohort, unnest(range(0, 13 - month(cohort))) AS month_no, count(*) AS users
+  FROM starts WHERE year(cohort) = 2024 GROUP BY cohort),
+seen AS (
+  SELECT s.cohort, date_diff('month', s.cohort, date_trunc('month', l.last_login + {OFF})) AS month_no,
+         count(DISTINCT s.email) AS active
+  FROM starts s JOIN sessions_all l ON l.email = s.email GROUP BY ALL)
+SELECT g.cohort, CAST(g.month_no AS INTEGER) AS month_no, g.users, coalesce(s.active, 0) AS active,
+       coalesce(s.active, 0) / g.users AS share
+FROM grid g LEFT JOIN seen s ON s.cohort = g.cohort AND s.month_no = g.month_no""")
+
+ADDON_REVENUE_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (seq) * FROM addon_charges WHERE amount_minor IS NOT NULL)
+SELECT CAST(date_trunc('month', c.received_at + {OFF}) AS DATE) AS month, nullif(trim(p.addon_type), '') AS addon_type,
+       nullif(upper(trim(c.currency)), '') AS currency, count(DISTINCT c.payment_seq) AS payments,
+       coalesce(sum(amount_minor) FILTER (amount_minor > 0), 0) AS charged_minor,
+       coalesce(-sum(amount_minor) FILTER (amount_minor < 0), 0) AS refunded_minor, sum(amount_minor) AS net_minor
+FROM c LEFT JOIN addon_purchases p ON p.seq = c.payment_seq GROUP BY ALL"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Report name -> DuckDB statement, for every report with a reference statement."""
     return {name[:-4].lower(): sql for name, sql in globals().items()
-            if name.endswith("_SQL") and name.isupper() and name not in ("BASE_TABLES_SQL", "LEAD_COLUMNS_SQL")}
+            if name.endswith("_SQL") and name.isupper() and name not in ("BASE_TABLES_SQL", "LEAD_COLUMNS_SQL", "PEOPLE_SQL")}

@@ -1,23 +1,27 @@
 """Saved report definitions.
 
 Each function takes a session and a landed root and returns the report as a
-lazy DataFrame. The parameters of each saved report (site, period, pages,
+DataFrame; a ``Warehouse`` may stand for the root, for example one over
+refreshed tables. Reports that users download also write their file. The parameters of each saved report (site, period, pages,
 thresholds) are stated beside it; the operators themselves take them as
 arguments, so other sites and periods are one call away.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlytics.config import DEFAULT_CONFIG as CFG
 from leadlytics.functions.text import page_label, referrer_label
 from leadlytics.functions.time import in_local_period, local_day, visitor_to_utc
-from leadlytics.operators import funnels, lists, paths, subscriptions, timeseries
+from leadlytics.operators import funnels, lists, paths, people, subscriptions, timeseries
 from leadlytics.operators.clean import attach_geo, bot_list, clean_log
 from leadlytics.operators.ingest import non_bot_hits
 from leadlytics.operators.landing import private_traffic
+from leadlytics.plans.downloads import publish
 from leadlytics.plans.warehouse import Warehouse
 from leadlytics.sources.schemas import GATED_LOGS
 
@@ -27,6 +31,7 @@ SAAS = CFG.saas_site
 ADDON_PAGE = "https://product.example.org/add-on"
 CHECKOUT_PAGE = "https://product.example.org/checkout.php"
 CHECKOUT_CLICK = "Clicked add-on checkout button"
+FUNNEL_STEPS = (("addon", ADDON_PAGE), ("checkout", CHECKOUT_CLICK))
 SERVICES_PAGE = "https://product.example.org/services"
 # Support offers recorded as click labels in browsing histories.
 SUPPORT_OFFERS = (
@@ -56,8 +61,8 @@ LANDING_PAGES = (
 )
 
 
-def _w(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, root, CFG)
+def _w(spark: SparkSession, root: str | Warehouse) -> Warehouse:
+    return root if isinstance(root, Warehouse) else Warehouse(spark, root, CFG)
 
 
 # ---------------------------------------------------------------------------
@@ -176,8 +181,7 @@ def label_pages(spark, root):
 
 
 def visit_depth(spark, root):
-    w = _w(spark, root)
-    return lists.visit_depth(w.latest_history, w.lead_history)
+    return lists.visit_depth(_w(spark, root).latest_history)
 
 
 def visitor_time_to_utc(spark, root):
@@ -242,15 +246,20 @@ def listing_counts(spark, root):
     return lists.listing_counts(w.leads, w.prospects, w.internal_ips, COMMUNITY)
 
 
-def _depth_and_recent(w: Warehouse):
-    summary = lists.history_summary(w.latest_history, w.lead_history, 10)
-    return summary, summary
+def lead_list(spark, root):
+    w = _w(spark, root)
+    rows = lists.lead_list(w.external_leads, w.history_summary, w.current_stamped, w.plans, CFG)
+    return publish(rows, "lead_list")
 
 
-def lead_list(spark, root):
+def sorted_leads(spark, root):
+    """Position of every lead when the list is sorted by country and depth, by plan and name, or by address."""
     w = _w(spark, root)
-    depth, recent = _depth_and_recent(w)
-    return lists.lead_list(w.external_leads, w.latest_history, depth, recent, w.current_stamped, w.plans, CFG)
+    return lists.list_ranks(
+        lists.sortable_leads(w.external_leads, w.history_summary, w.subscriptions)
+        .select("lead_id", "country", "depth", "plan_id", "name", "ip", "created"),
+        {"country_rank": [("country", "asc"), ("depth", "desc")], "plan_rank": [("plan_id", "desc"), ("name", "asc")],
+         "ip_rank": [("ip", "asc"), ("created", "desc")]}, ids=["lead_id"])
 
 
 def prospect_list(spark, root):
@@ -259,8 +268,7 @@ def prospect_list(spark, root):
 
 
 def _engaged(w: Warehouse) -> DataFrame:
-    depth, recent = _depth_and_recent(w)
-    return lists.engaged_leads(w.external_leads, w.latest_history, depth, recent, threshold=10)
+    return lists.engaged_leads(w.external_leads, w.history_summary, threshold=10)
 
 
 def engaged_leads(spark, root):
@@ -291,6 +299,10 @@ def neighbours(spark, root):
     return lists.neighbours(_w(spark, root).external_leads)
 
 
+def prospect_neighbours(spark, root):
+    return lists.prospect_neighbours(_w(spark, root).prospects)
+
+
 def site_pages(spark, root):
     return lists.site_pages(_w(spark, root).page_catalog, COMMUNITY, CFG)
 
@@ -348,7 +360,12 @@ def path_steps_by_day(spark, root):
 
 
 def path_report(spark, root):
-    return paths.path_report(slice_paths(spark, root), more_than=5)
+    return publish(paths.path_report(slice_paths(spark, root), more_than=5), "path_report")
+
+
+def session_paths(spark, root):
+    w = _w(spark, root)
+    return paths.session_paths(w.page_visits, w.external_leads, gap_minutes=30)
 
 
 def legacy_path_counts(spark, root):
@@ -373,8 +390,16 @@ def conversion_funnel(spark, root):
     w = _w(spark, root)
     prospects = _site_period(w.external_prospects, COMMUNITY, "2024-01-01", "2024-01-31")
     leads = _site_period(w.external_leads, COMMUNITY, "2024-01-01", "2024-01-31")
-    return funnels.conversion_funnel(prospects, leads, w.latest_history,
-                                     [("addon", ADDON_PAGE), ("checkout", CHECKOUT_CLICK)])
+    return funnels.conversion_funnel(prospects, leads, w.latest_history, FUNNEL_STEPS)
+
+
+def saas_funnel(spark, root):
+    """SaaS product funnel of the first quarter: leads are those who signed up as active owners."""
+    w = _w(spark, root)
+    period = ("2024-01-01", "2024-03-31")
+    return funnels.conversion_funnel(_site_period(w.external_prospects, SAAS, *period),
+                                     funnels.signed_up_leads(w.external_leads, w.subscriptions, *period, CFG),
+                                     w.latest_history, FUNNEL_STEPS)
 
 
 def branching_funnel(spark, root):
@@ -397,24 +422,20 @@ def plan_conversions(spark, root):
     return funnels.plan_conversions(_signup_pairs(w), w.plans)
 
 
-def _experiment_population(w: Warehouse):
-    start, end = AB_PERIOD
-    off = CFG.report_offset_minutes
-    prospects = w.external_prospects.where(in_local_period(F.col("created"), start, end, off))
-    leads = w.external_leads.where(in_local_period(F.col("created"), start, end, off))
-    return prospects, leads
+def _experiment_population(w: Warehouse, patterns: Sequence[str], start: str, end: str):
+    """Prospects (with a flag per URL pattern) and leads created in the period."""
+    period = in_local_period(F.col("created"), start, end, CFG.report_offset_minutes)
+    return w.exposed_prospects(patterns).where(period), w.external_leads.where(period)
 
 
 def ab_signups(spark, root):
-    w = _w(spark, root)
-    prospects, leads = _experiment_population(w)
-    return funnels.ab_signups(prospects, w.prospect_visit_rows, leads, AB_ARMS)
+    exposed, leads = _experiment_population(_w(spark, root), [url for _, url, _ in AB_ARMS], *AB_PERIOD)
+    return funnels.ab_signups(exposed, leads, AB_ARMS)
 
 
 def landing_conversions(spark, root):
-    w = _w(spark, root)
-    prospects, leads = _experiment_population(w)
-    return funnels.landing_conversions(prospects, w.prospect_visit_rows, leads, LANDING_PAGES)
+    exposed, leads = _experiment_population(_w(spark, root), [url for _, url, _ in LANDING_PAGES], *AB_PERIOD)
+    return funnels.landing_conversions(exposed, leads, LANDING_PAGES)
 
 
 def addon_buyers(spark, root):
@@ -422,7 +443,7 @@ def addon_buyers(spark, root):
 
 
 def daily_site_digest(spark, root):
-    return funnels.daily_site_digest(_w(spark, root).external_leads, CFG)
+    return publish(funnels.daily_site_digest(_w(spark, root).external_leads, CFG), "daily_site_digest")
 
 
 # ---------------------------------------------------------------------------
@@ -524,19 +545,22 @@ def previous_plan(spark, root):
 
 def customer_export(spark, root):
     w = _w(spark, root)
-    return subscriptions.customer_export(_upgraded_june(w), subscriptions.previous_plan(w.subscriptions, w.plans),
+    rows = subscriptions.customer_export(_upgraded_june(w), subscriptions.previous_plan(w.subscriptions, w.plans),
                                          w.leads, w.internal_ips, w.sessions, w.events)
+    return publish(rows, "customer_export")
 
 
 def lead_activity_export(spark, root):
     w = _w(spark, root)
-    return subscriptions.lead_activity_export(w.leads, w.lead_history, w.events, w.subscriptions, w.plans,
+    rows = subscriptions.lead_activity_export(w.leads, w.latest_history, w.events, w.subscriptions, w.plans,
                                               SAAS, "2024-12-01", CFG)
+    return publish(rows, "lead_activity_export")
 
 
 def community_export(spark, root):
     w = _w(spark, root)
-    return subscriptions.community_export(w.leads, w.lead_history, w.events, COMMUNITY, "2024-12-01")
+    rows = subscriptions.community_export(w.leads, w.latest_history, w.events, COMMUNITY, "2024-12-01")
+    return publish(rows, "community_export")
 
 
 # ---------------------------------------------------------------------------
@@ -582,6 +606,12 @@ def stream_sessions(spark, root):
     return jobs.stream_sessions(spark, root, _stream_folder(spark, "stream_sessions"), CFG)
 
 
+def stream_event_counts(spark, root):
+    from leadlytics.streaming import jobs
+
+    return jobs.stream_event_counts(spark, root, _stream_folder(spark, "stream_event_counts"), CFG)
+
+
 def stream_daily_counts(spark, root):
     from leadlytics.streaming import jobs
 
@@ -631,3 +661,27 @@ def lead_sources(spark, root):
 def plan_transitions(spark, root):
     w = _w(spark, root)
     return subscriptions.plan_transitions(w.subscriptions, w.plans, *YEAR, CFG)
+
+
+# ---------------------------------------------------------------------------
+# People
+# ---------------------------------------------------------------------------
+
+
+def link_people(spark, root):
+    return _w(spark, root).people
+
+
+def customer_journey(spark, root):
+    w = _w(spark, root)
+    return people.customer_journey(w.leads, w.people, w.prospects, w.subscriptions, w.plans, w.sessions, w.payments, CFG)
+
+
+def retention_cohorts(spark, root):
+    w = _w(spark, root)
+    return people.retention_cohorts(w.subscriptions, w.sessions, *YEAR, CFG)
+
+
+def addon_revenue(spark, root):
+    w = _w(spark, root)
+    return people.addon_revenue(w.table("addon_charges"), w.payment_log, CFG)

@@ -8,13 +8,14 @@ plan in which Catalyst can reuse shared scans and exchanges.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlytics.config import DEFAULT_CONFIG, Config
-from leadlytics.operators import ingest
+from leadlytics.operators import ingest, lists, people
 from leadlytics.operators.clean import exclude_internal
 from leadlytics.sources.landed import read_table
 
@@ -107,11 +108,24 @@ class Warehouse:
     def prospect_visit_rows(self) -> DataFrame:
         return ingest.prospect_visit_rows(self.hit_log, self.leads, self.bots, self.cfg)
 
+    def exposed_prospects(self, patterns: Sequence[str]) -> DataFrame:
+        """External prospects with one flag per URL pattern they visited."""
+        rows = ingest.exposed_prospects(self.hit_log, self.leads, self.bots, patterns, self.cfg)
+        return exclude_internal(rows, self.internal_ips)
+
+    @cached_property
+    def people(self) -> DataFrame:
+        return people.link_people(self.leads, self.cfg)
+
     # Histories and page visits ---------------------------------------------
     @cached_property
     def latest_history(self) -> DataFrame:
         return ingest.latest_history(self.upload_log, self.leads_with_login, self.cfg)
 
+    @cached_property
+    def history_summary(self) -> DataFrame:
+        return lists.history_summary(self.latest_history, 10)
+
     @cached_property
     def lead_history(self) -> DataFrame:
         return ingest.explode_lead_history(self.latest_history)
@@ -157,3 +171,19 @@ class Warehouse:
     @cached_property
     def sessions(self) -> DataFrame:
         return ingest.build_sessions(self.login_log, self.logout_log, self.cfg)
+
+
+class RefreshedWarehouse(Warehouse):
+    """The same tables, read from a finished full refresh instead of being rebuilt from the logs.
+
+    ``manifest`` is what ``full_refresh`` returned: one (table, rows, path) row
+    per stored table. Only tables that a refresh does not keep read the logs.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, manifest: DataFrame, cfg: Config = DEFAULT_CONFIG):
+        super().__init__(spark, root, cfg)
+        paths = {row["table"]: row["path"] for row in manifest.select("table", "path").collect()}
+        for table, path in paths.items():
+            name = "leads_with_login" if table == "leads" else table
+            # A value in the instance takes the place of the lazily built table; ``day`` only partitions the files.
+            self.__dict__[name] = spark.read.parquet(path).drop("day")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlytics.sources.schemas import LOG_SCHEMAS, REFERENCE_SCHEMAS
+from leadlytics.sources.schemas import LEDGER_SCHEMAS, LOG_SCHEMAS, REFERENCE_SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -17,8 +17,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one landed log or reference table with its explicit schema."""
-    schema = LOG_SCHEMAS.get(name) or REFERENCE_SCHEMAS.get(name)
+    """Scan one landed log, ledger or reference table with its explicit schema."""
+    schema = (LOG_SCHEMAS | LEDGER_SCHEMAS | REFERENCE_SCHEMAS).get(name)
     if schema is None:
         raise KeyError(f"unknown table {name!r}")
     return spark.read.schema(schema).parquet(table_path(root, name))

@@ -35,6 +35,9 @@ PRODUCT_EVENTS = _s(*_ARRIVAL, ("email_id", StringType()), ("event_name", String
 ADDON_PURCHASES = _s(*_ARRIVAL, ("addon_type", StringType()), ("payment_on", StringType()),
                      ("buyername", StringType()), ("buyeremail", StringType()))
 
+ADDON_CHARGES = _s(("seq", LongType()), ("received_at", TimestampNTZType()), ("payment_seq", LongType()),
+                   ("amount_minor", LongType()), ("currency", StringType()))
+
 PLAN_CHANGES = _s(("seq", LongType()), ("received_at", TimestampNTZType()), ("email", StringType()),
                   ("name", StringType()), ("plan_id", IntegerType()), ("plan_status", StringType()),
                   ("user_type", StringType()), ("signed_up_date", StringType()),
@@ -76,6 +79,9 @@ REFERENCE_SCHEMAS: dict[str, StructType] = {
     "internal_ips": INTERNAL_IPS,
 }
 
+# Money moved for add-on payments: a ledger of the payment provider, not a beacon log.
+LEDGER_SCHEMAS: dict[str, StructType] = {"addon_charges": ADDON_CHARGES}
+
 # Logs whose rows are gated on the sender's address; payments and plan
 # changes come from the product's servers and are not.
 GATED_LOGS = ("hit_beacons", "lead_submissions", "history_uploads", "product_events",

@@ -51,9 +51,11 @@ class AppendTable:
         self.path = f"{root.rstrip('/')}/{name}"
         self.markers = f"{self.path}/_committed"
 
-    def append(self, df: DataFrame, batch_id: int) -> None:
+    def append(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Commit the rows of one batch; returns them as stored."""
         path = write_attempt(df, f"{self.path}/batch={int(batch_id)}")
         mark_committed(df.sparkSession, self.markers, batch_id, path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
 
     def read(self, spark: SparkSession, schema, before: int | None = None) -> DataFrame:
         """Rows of all committed batches, or of those below ``before``."""
@@ -65,19 +67,20 @@ class AppendTable:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(*paths)
 
-    def append_unseen(self, rows: DataFrame, batch_id: int, key: str) -> None:
+    def append_unseen(self, rows: DataFrame, batch_id: int, key: str) -> DataFrame:
         """Append rows, one per ``key``, that no earlier batch has stored for the same ``day``.
 
         A re-delivered row has the same day as the first one, so only the
         stored days that this batch touches are compared, however old they are.
         Files are sorted by day, which lets a scan skip the row groups of other days.
+        Returns the appended rows.
         """
         days = [r["day"] for r in rows.select("day").distinct().collect()]
         touched = F.col("day").isin([d for d in days if d is not None])
         touched = (touched | F.col("day").isNull()) if None in days else touched
         stored = self.read(rows.sparkSession, rows.schema, before=batch_id).where(touched).select(key)
         unseen = rows.dropDuplicates([key]).join(stored, key, "left_anti").select(*rows.columns)
-        self.append(unseen.sortWithinPartitions("day"), batch_id)
+        return self.append(unseen.sortWithinPartitions("day"), batch_id)
 
 
 def run_to_end(queries: Iterable[StreamingQuery]) -> None:

@@ -97,6 +97,36 @@ def stream_events(spark: SparkSession, root: str, out: str, cfg: Config = DEFAUL
     return AppendTable(out, "events").read(spark, _EVENT_TABLE).select(*EVENT_COLUMNS)
 
 
+_COUNT_TABLE = "day date, event_name string, event_refer string, events long"
+
+
+def event_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Counts per day, name and trigger place so far; readable while the stream runs."""
+    parts = AppendTable(out, "event_counts").read(spark, _COUNT_TABLE)
+    return parts.groupBy("day", "event_name", "event_refer").agg(F.sum("events").alias("events"))
+
+
+def stream_event_counts(spark: SparkSession, root: str, out: str, cfg: Config = DEFAULT_CONFIG,
+                        max_files: int | None = None) -> DataFrame:
+    """Count product events live; an event of any age counts once, in its own day.
+
+    Each batch stores the ids it saw first and the counts of those events; the
+    totals are the sum of the batches' counts.
+    """
+    events = gate_private(read_log_stream(spark, root, "product_events", max_files), cfg).where(
+        F.col("event_name").isNotNull() & F.col("event_refer").isNotNull()).select(
+        F.col("seq").alias("event_id"), F.to_date("received_at").alias("day"), "event_name", "event_refer")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        fresh = AppendTable(out, "counted_events").append_unseen(batch, batch_id, "event_id")
+        AppendTable(out, "event_counts").append(
+            fresh.groupBy("day", "event_name", "event_refer").agg(F.count(F.lit(1)).alias("events")), batch_id)
+
+    run_to_end([events.writeStream.foreachBatch(batch_writer(count)).option("checkpointLocation", f"{out}/_checkpoints/counts")
+                .trigger(availableNow=True).start()])
+    return event_counts(spark, out)
+
+
 # ---------------------------------------------------------------------------
 # Prospects and leads
 # ---------------------------------------------------------------------------

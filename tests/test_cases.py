@@ -60,7 +60,7 @@ def test_visit_depth_variants(spark):
     blob = '{"urls":[' + ",".join(f'{{"url":"{u}","lastmodified":"2024/1/5 10:0:{i}"}}'
                                   for i, u in enumerate("aaba")) + "]}"
     latest = spark.createDataFrame([("u1", blob), ("u2", None)], "user_code string, user_urls string")
-    depth = lists.visit_depth(latest, ingest.explode_lead_history(latest))
+    depth = lists.visit_depth(latest)
     got = {r.user_code: (r.raw_depth, r.distinct_depth, r.consecutive_depth) for r in depth.collect()}
     assert got == {"u1": (4, 2, 3), "u2": (0, 0, 0)}
 
@@ -183,9 +183,8 @@ def test_engaged_threshold_is_strict(spark):
 
     latest = spark.createDataFrame([("c10", blob(10), T0, T0), ("c11", blob(11), T0, T0)],
                                    "user_code string, user_urls string, created timestamp_ntz, updated timestamp_ntz")
-    history = ingest.explode_lead_history(latest)
     leads = spark.createDataFrame([(1, "c10"), (2, "c11")], "lead_id long, user_code string")
-    out = lists.engaged_leads(leads, latest, lists.visit_depth(latest, history), lists.recent_pages(history))
+    out = lists.engaged_leads(leads, lists.history_summary(latest))
     assert col_list(out, "lead_id") == [2]
 
 
@@ -243,7 +242,7 @@ def test_export_without_history_has_empty_lists(spark):
                                    (1, "c1", "product.example.com", "B", "b@x.example", T0, "IN", "+05:30")],
                                   "lead_id long, user_code string, site string, name string, email string, "
                                   "created timestamp_ntz, country string, timezone string")
-    history = spark.createDataFrame([("c1", 1, "https://x.example/a")], "user_code string, position int, url string")
+    history = spark.createDataFrame([("c1", _blob([("https://x.example/a", "")]))], "user_code string, user_urls string")
     events = spark.createDataFrame([], "event_id long, email string, event_name string, event_refer string")
     subs = spark.createDataFrame([], "email string, plan_id int, plan_status string, user_type string, current_active boolean")
     plans = spark.createDataFrame([], S.PLANS)

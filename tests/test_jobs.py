@@ -6,9 +6,10 @@ from compare import spark_rows
 from conftest import data_dir
 from leadlytics.operators import ingest
 from leadlytics.plans import jobs, reports
-from leadlytics.plans.warehouse import Warehouse
+from leadlytics.plans.downloads import DOWNLOADS, publish
+from leadlytics.plans.warehouse import RefreshedWarehouse, Warehouse
 from leadlytics.sources.schemas import HISTORY_UPLOADS
-from leadlytics.sources.sinks import upsert, write_json, write_report
+from leadlytics.sources.sinks import upsert, write_json
 
 
 def test_full_refresh_matches_tables_and_resumes(spark, scratch):
@@ -46,11 +47,10 @@ def test_upsert_keeps_newest(spark):
 
 
 def test_tab_separated_download_round_trips(spark, scratch):
-    df = reports.customer_export(spark, f"{data_dir()}/sf0.01")
-    headers = jobs.DOWNLOADS["customer_export"][1]
-    write_report(df, f"{scratch}/export", headers)
-    back = spark.read.option("header", True).option("sep", "\t").schema(
-        ", ".join(f"`{headers[c]}` {df.schema[c].dataType.simpleString()}" for c in df.columns)).csv(f"{scratch}/export")
+    df = publish(reports.customer_export(spark, f"{data_dir()}/sf0.01"), "customer_export", scratch)
+    headers = DOWNLOADS["customer_export"][1]
+    back = spark.read.option("header", True).option("sep", "\t").schema(", ".join(
+        f"`{headers[c]}` {df.schema[c].dataType.simpleString()}" for c in df.columns)).csv(f"{scratch}/customer_export")
     assert back.columns == [headers[c] for c in df.columns]
     assert spark_rows(back.toDF(*df.columns))[1] == spark_rows(df)[1]
 
@@ -95,3 +95,13 @@ def test_landing_loses_no_row(spark, scratch):
     for name in ("build_events", "build_sessions", "build_payments", "build_leads", "subscription_history", "build_prospects"):
         raw, clean = (getattr(reports, name)(spark, folder) for folder in (root, landed))
         assert spark_rows(raw)[1] == spark_rows(clean.select(*raw.columns))[1], name
+
+
+def test_reports_read_refreshed_tables(spark, scratch):
+    """Reports over a finished refresh equal those over the logs, and scan no log."""
+    root = f"{data_dir()}/sf0.001"
+    kept = RefreshedWarehouse(spark, root, jobs.full_refresh(spark, root, f"{scratch}/refresh"))
+    for name in ("cohort_grid", "lead_list", "page_popularity", "retention_cohorts"):
+        assert spark_rows(getattr(reports, name)(spark, kept))[1] == spark_rows(getattr(reports, name)(spark, root))[1], name
+    for table in (reports.cohort_grid(spark, kept), kept.history_summary, kept.page_visits, kept.current_stamped):
+        assert not [f for f in table.inputFiles() if "_beacons.parquet" in f or "_uploads.parquet" in f or "_submissions" in f]

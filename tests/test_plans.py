@@ -36,3 +36,15 @@ def test_scans_read_only_needed_columns(spark):
     text = explain(reports.key_activity(spark, f"{data_dir()}/sf0.001"))
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert schemas and all("email_id" not in s for s in schemas)
+
+
+@pytest.mark.parametrize("table,log", [("history_summary", "history_uploads"), ("latest_history", "history_uploads")])
+def test_history_is_scanned_once(spark, table, log):
+    text = explain(getattr(reports._w(spark, f"{data_dir()}/sf0.001"), table))
+    assert sum(line.startswith("Location") and log in line for line in text.splitlines()) == 1
+
+
+@pytest.mark.parametrize("name", ["ab_signups", "landing_conversions"])
+def test_exposure_scans_the_hits_once(spark, name):
+    text = explain(getattr(reports, name)(spark, f"{data_dir()}/sf0.001"))
+    assert sum(line.startswith("Location") and "hit_beacons" in line for line in text.splitlines()) == 1

@@ -46,6 +46,14 @@ TWINS = {
 }
 
 
+def _event_counts(spark, source):
+    return (reports.build_events(spark, source).where("event_name IS NOT NULL AND event_refer IS NOT NULL")
+            .groupBy(F.to_date("created_at").alias("day"), "event_name", "event_refer").agg(F.count("*").alias("events")))
+
+
+TWINS["stream_event_counts"] = (jobs.stream_event_counts, _event_counts, ["day", "event_name", "event_refer", "events"])
+
+
 @pytest.mark.parametrize("name", sorted(TWINS))
 def test_stream_equals_batch_across_batches_and_restart(spark, scratch, name):
     run, batch, cols = TWINS[name]
