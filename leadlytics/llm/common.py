@@ -7,25 +7,12 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlytics.session import new_run_folder
-
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     """One table of a corpus folder."""
     return spark.read.parquet(f"{root}/{table}.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new folder of the shared work area and read it back.
-
-    Cuts the lineage at a table that every executor can read, so a lost
-    executor never forces earlier steps to run again.
-    """
-    path = new_run_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Apply ``function`` to every Arrow batch of every partition."""
 
