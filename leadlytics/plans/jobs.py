@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlytics.config import DEFAULT_CONFIG, Config
-from leadlytics.operators import funnels, ingest, lists, subscriptions, timeseries
+from leadlytics.functions.time import ntz
+from leadlytics.operators import funnels, ingest, lists, scoring, subscriptions, timeseries
 from leadlytics.plans import reports
 from leadlytics.plans.warehouse import Warehouse
 from leadlytics.sources.sinks import committed, mark_committed, write_attempt, write_json
@@ -212,3 +213,19 @@ def append_visits(spark: SparkSession, root: str, table: str, cfg: Config = DEFA
     rows = ingest.append_page_visits(w.upload_log, stored, w.page_catalog, cfg)
     rows.write.parquet(f"{table}/batch={uuid.uuid4().hex[:12]}")
     return spark.read.parquet(table).drop("batch")
+
+
+def lead_score(spark: SparkSession, root: str, out: str, cut: str = "2024-09-01 00:00:00",
+               cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Score the leads created since ``cut`` with a model learned from what was logged before it.
+
+    Writes the model, the scores and their ranking quality under ``out``; returns (lead_id, score).
+    """
+    then, now = Warehouse(spark, root, cfg, before=cut), Warehouse(spark, root, cfg)
+    scoring.train(scoring.with_outcome(then.lead_traits, then.subscriptions, then.plans, cfg)).write.parquet(f"{out}/model")
+    fresh = now.lead_traits.where(F.col("created") >= ntz(cut))
+    scored = scoring.with_outcome(scoring.score(fresh, spark.read.parquet(f"{out}/model")), now.subscriptions, now.plans, cfg)
+    scored.write.parquet(f"{out}/scores")
+    scores = spark.read.parquet(f"{out}/scores")
+    scoring.ranking_quality(scores).write.json(f"{out}/quality")
+    return scores.select("lead_id", "score")

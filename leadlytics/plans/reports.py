@@ -685,3 +685,10 @@ def retention_cohorts(spark, root):
 def addon_revenue(spark, root):
     w = _w(spark, root)
     return people.addon_revenue(w.table("addon_charges"), w.payment_log, CFG)
+
+
+def lead_score(spark, root):
+    """Scores of the leads since September, so that sales calls the likeliest customers first."""
+    from leadlytics.plans import jobs
+
+    return jobs.lead_score(spark, root, _stream_folder(spark, "lead_score"), cfg=CFG)

@@ -15,19 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlytics.config import DEFAULT_CONFIG, Config
-from leadlytics.operators import ingest, lists, people
+from leadlytics.functions.time import ntz
+from leadlytics.operators import ingest, lists, people, scoring
 from leadlytics.operators.clean import exclude_internal
 from leadlytics.sources.landed import read_table
+from leadlytics.sources.schemas import LOG_SCHEMAS
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, cfg: Config = DEFAULT_CONFIG):
+    def __init__(self, spark: SparkSession, root: str, cfg: Config = DEFAULT_CONFIG, before: str | None = None):
+        """``before`` leaves out log rows received at or after that stored time: the tables as they were then."""
         self.spark = spark
         self.root = root
         self.cfg = cfg
+        self.before = before
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        rows = read_table(self.spark, self.root, name)
+        return rows.where(F.col("received_at") < ntz(self.before)) if self.before and name in LOG_SCHEMAS else rows
 
     # Landed logs and reference tables ------------------------------------
     @cached_property
@@ -117,6 +122,10 @@ class Warehouse:
     def people(self) -> DataFrame:
         return people.link_people(self.leads, self.cfg)
 
+    @cached_property
+    def lead_traits(self) -> DataFrame:
+        return scoring.lead_traits(self.leads, self.prospects, self.upload_log, self.events, self.subscriptions, self.cfg)
+
     # Histories and page visits ---------------------------------------------
     @cached_property
     def latest_history(self) -> DataFrame:

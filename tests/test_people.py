@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from leadlytics.config import DEFAULT_CONFIG as CFG
-from leadlytics.operators import ingest, lists, paths, people
+from leadlytics.operators import ingest, lists, paths, people, scoring
 from leadlytics.sources import schemas as S
 
 T0 = dt.datetime(2024, 1, 5, 10, 0, 0)
@@ -88,3 +88,40 @@ def test_exposure_ends_where_the_pair_becomes_a_lead(spark):
     bots = spark.createDataFrame([], S.BOT_IPS)
     got = {r.ip: r._x0 for r in ingest.exposed_prospects(hits, leads, bots, ["/signup"], CFG).collect()}
     assert got == {"9.9.9.1": False, "9.9.9.2": True}
+
+
+def _known(spark, rows):
+    """Leads of (lead_id, site, has_email, converted) with no other trait."""
+    other = [t for t in scoring.TRAITS if t != "has_email"]
+    df = spark.createDataFrame(rows, "lead_id long, site string, has_email boolean, converted boolean")
+    return df.selectExpr("*", *[f"false AS {t}" for t in other])
+
+
+def test_scores_are_shares_that_lean_on_their_site(spark):
+    model = scoring.train(_known(spark, [(i, "s", i % 2 == 0, i % 4 == 0) for i in range(80)]))
+    new = _known(spark, [(100, "s", True, True), (101, "s", False, False), (102, "unseen", True, False)])
+    got = {r.lead_id: r.score for r in scoring.score(new, model).collect()}
+    assert got == pytest.approx({100: (20 + 20 * 0.25) / 60, 101: (0 + 20 * 0.25) / 60, 102: 0.25})
+    quality = scoring.ranking_quality(scoring.score(new, model)).first()
+    assert (quality.customers, quality.others, quality.quality) == (1, 2, 1.0)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "s", True, False), (2, "t", False, False)], [(1, "s", True, True), (2, "t", False, True)]])
+def test_one_outcome_gives_equal_scores(spark, rows):
+    new = _known(spark, [(5, "s", True, True), (6, "t", False, False), (7, "u", True, False)])
+    scored = scoring.score(new, scoring.train(_known(spark, rows)))
+    assert len({r.score for r in scored.collect()}) == 1
+    assert scoring.ranking_quality(scored).first().quality == 0.5
+
+
+def test_traits_look_only_at_lower_positions(spark):
+    leads = spark.createDataFrame([(10, "s", "9.9.9.1", "a@x.example", "c", T0), (20, "s", "9.9.9.1", "a@x.example", "c", T0),
+                                   (30, None, None, CFG.anonymous_email, None, T0), (40, "s", None, CFG.anonymous_email, None, T0)],
+                                  "lead_id long, site string, ip string, email string, user_code string, created timestamp_ntz")
+    prospects = spark.createDataFrame([("9.9.9.1", "s", 5)], "ip string, site string, first_seq long")
+    uploads = spark.createDataFrame([(15, T0, "8.8.8.8", "c", "{}")], S.HISTORY_UPLOADS)
+    events = spark.createDataFrame([(12, "a@x.example"), (1, CFG.anonymous_email)], "event_id long, email string")
+    plans = spark.createDataFrame([(25, "a@x.example")], "id long, email string")
+    rows = scoring.lead_traits(leads, prospects, uploads, events, plans, CFG).collect()
+    assert {r.lead_id: [t for t in scoring.TRAITS if r[t]] for r in rows} == {
+        10: ["has_email", "visited"], 20: ["has_email", "came_before", "used_product", "visited", "has_history"], 30: [], 40: []}

@@ -5,7 +5,7 @@ import pytest
 from conftest import data_dir
 from leadlytics.plans import reports
 
-RUNS_ON_BUILD = {"full_refresh", "cohort_report", "analytics_report", "funnel_report", "land_beacons"}
+RUNS_ON_BUILD = {"full_refresh", "cohort_report", "analytics_report", "funnel_report", "land_beacons", "lead_score"}
 BATCH_REPORTS = sorted(n for n in dir(reports) if not n.startswith("_") and callable(getattr(reports, n))
                        and getattr(getattr(reports, n), "__module__", "") == reports.__name__
                        and not n.startswith("stream_") and n not in RUNS_ON_BUILD)
@@ -18,7 +18,8 @@ def explain(df) -> str:
 
 
 @pytest.mark.parametrize("name", BATCH_REPORTS)
-def test_no_cartesian_product_or_python_rows(spark, name):
+def test_no_cartesian_product_or_python_rows(spark, monkeypatch, name):
+    monkeypatch.setattr(reports, "publish", lambda report, _: report)  # look at the report's own plan, not its stored rows
     text = explain(getattr(reports, name)(spark, f"{data_dir()}/sf0.001"))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in text, f"{name} plans {bad}"
