@@ -8,8 +8,11 @@ with a probability equal to their probability Jaccard similarity.
 
 Texts that agree in a band of registers meet in a bucket. Buckets are never
 expanded into all pairs: every member is compared with two pivots, the text
-with the most exact copies and the one with the smallest id. A pair counts as
-linked only after its full shingle sets have been compared.
+with the most exact copies and the one with the smallest id. In a large family
+of texts, some are similar to each other but to no pivot. Texts that met any
+other are therefore also sorted by their signatures, once from each band on,
+and compared with the next ones in that order, which agree with them longest. A
+pair counts as linked only after its full shingle sets have been compared.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ from leadlytics.sources.sinks import stored
 BANDS, REGISTERS_PER_BAND = 32, 4
 #: Bands that a member must share with a pivot; at a similarity of 0.8 a pair shares about 13.
 SHARED_BANDS = 3
+#: Texts that follow in signature order and are compared, and the bands that order looks at.
+FOLLOWERS, ORDER_BANDS = 2, 4
 #: Ids up to this many (8 bytes each) are sent to every task to pick texts; more are joined by shuffling.
 BROADCAST_IDS = 1_000_000
 
@@ -106,6 +111,34 @@ def _sets(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
             pa.ListArray.from_arrays(offsets, (items >> np.uint64(32)).astype(np.uint32).view(np.int32))], ["node", "items"])
 
 
+def _followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of rows at most ``FOLLOWERS`` apart in sorted rows that agree in the first two bands."""
+    last = None
+    for batch in batches:
+        rows = np.stack([batch.column(name).to_numpy() for name in ("band0", "band1", "node")])
+        rows = rows if last is None else np.concatenate([last, rows], axis=1)
+        fresh = rows.shape[1] - batch.num_rows
+        for k in range(1, FOLLOWERS + 1):
+            later = np.arange(max(k, fresh), rows.shape[1])
+            later = later[(rows[:2, later] == rows[:2, later - k]).all(axis=0)]
+            pair = np.sort(np.stack([rows[2, later], rows[2, later - k]]), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pair[1]), pa.array(pair[0])], ["a", "b"])
+        last = rows[:, -FOLLOWERS:]
+
+
+def signature_neighbours(signed: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of nodes that are next to each other when sorted by their ``bands`` from some band on.
+
+    The sort deals rows by range over all columns, so a crowded bucket is
+    spread over many tasks.
+    """
+    keys = [f"band{k}" for k in range(ORDER_BANDS)]
+    turned = signed.select("node", "bands", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("start")).select(
+        *[F.element_at("bands", (F.col("start") + k) % BANDS + 1).alias(key) for k, key in enumerate(keys)], "node")
+    ordered = turned.repartitionByRange(*keys, "node").sortWithinPartitions(*keys, "node")
+    return ordered.mapInArrow(_followers, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5) -> DataFrame:
     """Return ``doc_id, class_id, kept`` for every row of ``docs``.
 
@@ -122,16 +155,21 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5)
     usable = signed.where("doc_id is not null and words is not null")
     # One text per set of exact copies goes on; the copies come back at the end.
     copies = stored(usable.groupBy("words").agg(F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("copies")), "copies")
-    members = (usable.join(copies, (usable["words"] == copies["words"]) & (usable["doc_id"] == copies["node"]))
-               .select("node", "copies", F.explode("bands").alias("band")))
+    chosen = (usable.join(copies, (usable["words"] == copies["words"]) & (usable["doc_id"] == copies["node"]))
+              .select("node", "copies", "bands"))
+    members = chosen.select("node", "copies", F.explode("bands").alias("band"))
     rank = F.shiftleft(F.least("copies", F.lit(2**30)), 32) + F.shiftrightunsigned(F.xxhash64("node"), 32)
     pivots = (members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"),
                                           F.max_by("node", rank).alias("top"))
               .where("low < high").select("band", F.array_distinct(F.array("low", "top")).alias("pivots")))
-    pairs = (members.join(pivots, "band").select("node", F.explode("pivots").alias("pivot")).where("node <> pivot")
-             .groupBy(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b"))
-             .agg(F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= SHARED_BANDS).select("a", "b"))
-    pairs = stored(pairs, "candidates")
+    met = (members.join(pivots, "band").select("node", F.explode("pivots").alias("pivot")).where("node <> pivot")
+           .groupBy(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b"))
+           .agg(F.count(F.lit(1)).alias("shared")))
+    met = stored(met, "pivot-pairs")
+    company = met.select(F.col("a").alias("node")).union(met.select("b")).distinct()
+    crowd = stored(chosen.join(company, "node", "left_semi").dropDuplicates(["node"]).select("node", "bands"), "crowd")
+    pairs = stored(met.where(F.col("shared") >= SHARED_BANDS).select("a", "b").union(signature_neighbours(crowd)).distinct(),
+                   "candidates")
 
     wanted = pairs.select(F.col("a").alias("wanted")).union(pairs.select("b")).distinct()
     if wanted.count() <= BROADCAST_IDS:

@@ -44,6 +44,30 @@ def test_near_duplicates_form_one_class(docs):
     assert kept.columns == docs.columns and kept.count() == 10
 
 
+def test_classes_of_a_large_family_match_all_pairs(spark):
+    """Each text rewrites two words of an earlier one, so few are similar to a pivot."""
+    random_ = random.Random(3)
+    family = [prose(21, 120).split()]
+    for k in range(500):
+        text = list(random_.choice(family))
+        for place in random_.sample(range(len(text)), random_.choice([2, 2, 3])):
+            text[place] = f"new{k}at{place}"
+        family.append(text)
+    sets = [{tuple(text[i:i + 5]) for i in range(len(text) - 4)} for text in family]
+    lowest = list(range(len(family)))
+    links = [(i, j) for i in range(len(family)) for j in range(i)
+             if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    for _ in family:
+        before = list(lowest)
+        for i, j in links:
+            lowest[i] = lowest[j] = min(lowest[i], lowest[j])
+        if before == lowest:
+            break
+    rows = [(i, " ".join(text)) for i, text in enumerate(family)]
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert {r["doc_id"]: r["class_id"] for r in found.collect()} == dict(enumerate(lowest))
+
+
 def test_signatures_estimate_weighted_similarity():
     random_ = np.random.default_rng(0)
     items = random_.integers(1, 2**63, 300, dtype=np.uint64)
