@@ -1,11 +1,11 @@
 """Near-duplicate vectors by spherical k-means cells and blocked cosine products.
 
 Centres are fitted on a bounded sample; every vector is then assigned. A
-vector belongs to the cell of its nearest centre and also visits each cell
-whose border lies closer than a linked partner is likely to be. Within a cell,
-blocks of visitors meet blocks of members in one matrix product each. A block
-returns one count per visitor and a few links that keep its linked vectors
-connected, never its pairs.
+vector belongs to the cell of its nearest centre and also visits each later
+cell whose border lies no farther than a linked partner can be, so no link is
+lost. Within a cell, blocks of visitors meet blocks of members in one matrix
+product each. A block returns one count per vector and a few links that keep
+its linked vectors connected, never its pairs.
 """
 
 from __future__ import annotations
@@ -41,11 +41,16 @@ def fit_centres(sample: np.ndarray, centres: int, rounds: int = 8, seed: int = 5
 
 
 def assign(vectors: np.ndarray, centres: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Home cell of every unit vector, and all (vector, cell) visits within ``reach`` of a border."""
+    """Home cell of every unit vector, and its (vector, cell) visits: at home and in later cells within ``reach`` of a border.
+
+    Of two vectors at most ``reach`` apart, the one with the earlier home
+    always visits the other's.
+    """
     near = vectors @ centres.T
     home = near.argmax(axis=1)
     gap = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 1e-12))
-    visits = (near[np.arange(len(home)), home][:, None] - near) <= reach * gap[home]
+    visits = (near[np.arange(len(home)), home][:, None] - near) <= reach * gap[home] + 1e-9
+    visits &= np.arange(len(centres)) > home[:, None]
     visits[np.arange(len(home)), home] = True
     return home, *np.nonzero(visits)
 
@@ -58,11 +63,13 @@ def compare(left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray
 def block_links(table: pa.Table, threshold: float) -> pa.Table:
     """Compare one block of visitors with one block of members of a cell."""
     node, weight = table["node"].to_numpy(), table["copies"].to_numpy()
-    visitor = table["visits"].to_numpy(zero_copy_only=False)
+    visitor, guest = (table[name].to_numpy(zero_copy_only=False) for name in ("visits", "guest"))
     unit = np.stack(table["unit"].to_numpy(zero_copy_only=False)) if len(node) else np.zeros((0, 1))
     a, b = np.flatnonzero(visitor), np.flatnonzero(~visitor)
     linked = compare(unit[a], unit[b], threshold) & (node[a][:, None] != node[b][None, :])
     count = linked @ weight[b]
+    # Members of one cell all visit each other; a guest is not visited back, so its links count on both sides here.
+    back = weight[a[guest[a]]] @ linked[guest[a]]
     # Smallest node that each one reaches inside the block.
     low_a, low_b = node[a].copy(), node[b].copy()
     x, y = np.nonzero(linked)
@@ -73,7 +80,7 @@ def block_links(table: pa.Table, threshold: float) -> pa.Table:
         if low_a.sum() + low_b.sum() == before:
             break
     return pa.table({"node": np.concatenate([node[a], node[b]]), "root": np.concatenate([low_a, low_b]),
-                     "links": np.concatenate([count, np.zeros(len(b), np.int64)]).astype(np.int64)})
+                     "links": np.concatenate([count, back]).astype(np.int64)})
 
 
 def _place(batch: pa.RecordBatch, centres: np.ndarray, reach: float) -> Iterator[pa.RecordBatch]:
@@ -81,11 +88,12 @@ def _place(batch: pa.RecordBatch, centres: np.ndarray, reach: float) -> Iterator
     home, row, cell = assign(unit, centres, reach)
     rows = np.concatenate([np.arange(len(home)), row])
     part = batch.take(pa.array(rows))
-    yield part.append_column("cell", pa.array(np.concatenate([home, cell]))).append_column(
-        "visits", pa.array(np.arange(len(rows)) >= len(home)))
+    cell = np.concatenate([home, cell])
+    yield part.append_column("cell", pa.array(cell)).append_column(
+        "visits", pa.array(np.arange(len(rows)) >= len(home))).append_column("guest", pa.array(cell != home[rows]))
 
 
-def linked_vectors(embeddings: DataFrame, threshold: float = 0.93, reach: float | None = None) -> DataFrame:
+def linked_vectors(embeddings: DataFrame, threshold: float = 0.93) -> DataFrame:
     """Return ``vec_id, n_links, component_id, kept`` for every row of ``embeddings``.
 
     Two vectors are linked if their labels are equal and not null and the
@@ -93,9 +101,7 @@ def linked_vectors(embeddings: DataFrame, threshold: float = 0.93, reach: float
     double precision. ``n_links`` counts the other vectors linked directly,
     ``component_id`` is the smallest ``vec_id`` reachable, and the vector with
     that id is kept. Null, zero, non-finite and incomplete vectors have no
-    links; repeated rows are vectors of their own. ``reach`` is how far beyond
-    a cell's border partners are looked for; by default three times the usual
-    distance of a pair just at the threshold, measured across a border.
+    links; repeated rows are vectors of their own.
     """
     spark = embeddings.sparkSession
     values = F.transform("embedding", lambda x: x.cast("double"))
@@ -121,11 +127,10 @@ def linked_vectors(embeddings: DataFrame, threshold: float = 0.93, reach: float
     sample = chosen.where((F.col("width") == width) & (F.pmod(F.xxhash64("node", F.lit(3)), F.lit(10**6)) < fraction * 10**6))
     sample = np.array([row[0] for row in sample.select("unit").limit(SAMPLE).toLocalIterator()]).reshape(-1, width)
     centres = fit_centres(sample, int(np.clip(number // PER_CENTRE, 1, MOST_CENTRES))) if len(sample) else np.eye(1, width)
-    if reach is None:
-        reach = 3 * float(np.sqrt((2 - 2 * threshold) / width))
+    reach = float(np.sqrt(2 - 2 * threshold))  # distance of two unit vectors just at the threshold
     shared = spark.sparkContext.broadcast(centres)
     placed = stored(map_batches(chosen.where(F.col("width") == width), lambda batch: _place(batch, shared.value, reach),
-                                "node long, copies long, label int, width int, unit array<double>, cell long, visits boolean"),
+                                "node long, copies long, label int, width int, unit array<double>, cell long, visits boolean, guest boolean"),
                     "placed-vectors")
     # A crowded cell is cut into blocks on both sides; every visitor block meets every member block once.
     cell = ["label", "cell"]
@@ -136,7 +141,7 @@ def linked_vectors(embeddings: DataFrame, threshold: float = 0.93, reach: float
     theirs = F.when(F.col("visits"), F.col("member_blocks")).otherwise(F.col("visitor_blocks"))
     blocks = (placed.join(sizes, cell).withColumn("mine", F.pmod(F.xxhash64("node"), mine))
               .withColumn("theirs", F.explode(F.sequence(F.lit(0).cast("long"), theirs - 1)))
-              .select("node", "copies", "unit", "visits", *cell,
+              .select("node", "copies", "unit", "visits", "guest", *cell,
                       F.when(F.col("visits"), F.col("mine")).otherwise(F.col("theirs")).alias("visitor_block"),
                       F.when(F.col("visits"), F.col("theirs")).otherwise(F.col("mine")).alias("member_block")))
     found = stored(blocks.groupBy(*cell, "visitor_block", "member_block").applyInArrow(

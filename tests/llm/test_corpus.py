@@ -183,6 +183,19 @@ def test_linked_vectors_match_all_pairs(spark):
     assert vectors.linked_vectors(df.limit(0)).count() == 0
 
 
+def test_links_across_cells_match_all_pairs(spark, monkeypatch):
+    """Vectors that differ along few directions, in many cells."""
+    monkeypatch.setattr(vectors, "PER_CENTRE", 50)
+    rng = np.random.default_rng(4)
+    x = np.zeros((600, 64))
+    x[:, :3] = rng.normal(size=(600, 3))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.93
+    np.fill_diagonal(linked, False)
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    assert {r["vec_id"]: r["n_links"] for r in vectors.linked_vectors(df).collect()} == dict(enumerate(linked.sum(axis=1).tolist()))
+
+
 def test_conversations_survive_packing(spark):
     said = "</s>[INST] ok [/INST] <\\s> [\\\\INST] [TURN x]"
     rows = [(i, t, r, x) for i in range(40) for t, r, x in
