@@ -83,20 +83,34 @@ def block_links(table: pa.Table, threshold: float) -> pa.Table:
                      "links": np.concatenate([count, back]).astype(np.int64)})
 
 
-def _place(batch: pa.RecordBatch, centres: np.ndarray, reach: float) -> Iterator[pa.RecordBatch]:
-    unit = np.stack(batch.column("unit").to_numpy(zero_copy_only=False))
-    home, row, cell = assign(unit, centres, reach)
-    rows = np.concatenate([np.arange(len(home)), row])
-    part = batch.take(pa.array(rows))
-    cell = np.concatenate([home, cell])
-    yield part.append_column("cell", pa.array(cell)).append_column(
-        "visits", pa.array(np.arange(len(rows)) >= len(home))).append_column("guest", pa.array(cell != home[rows]))
+def _place(batch: pa.RecordBatch, centres: dict[int, np.ndarray], reach: float) -> Iterator[pa.RecordBatch]:
+    widths = batch.column("width").to_numpy()
+    for width in np.unique(widths):
+        some = batch.take(pa.array(np.flatnonzero(widths == width)))
+        if width in centres:
+            home, row, cell = assign(np.stack(some.column("unit").to_numpy(zero_copy_only=False)), centres[width], reach)
+        else:
+            home, row, cell = np.zeros(len(some), np.int64), np.arange(len(some)), np.zeros(len(some), np.int64)
+        rows, cell = np.concatenate([np.arange(len(home)), row]), np.concatenate([home, cell])
+        yield some.take(pa.array(rows)).append_column("cell", pa.array(cell)).append_column(
+            "visits", pa.array(np.arange(len(rows)) >= len(home))).append_column("guest", pa.array(cell != home[rows]))
+
+
+def _centres(chosen: DataFrame) -> dict[int, np.ndarray]:
+    """Centres for each width of vectors that fills more than one cell."""
+    found = {}
+    for width, number in chosen.groupBy("width").count().where(F.col("count") >= 2 * PER_CENTRE).collect():
+        fraction = min(1.0, 1.2 * SAMPLE / number)
+        sample = chosen.where((F.col("width") == width) & (F.pmod(F.xxhash64("node", F.lit(3)), F.lit(10**6)) < fraction * 10**6))
+        sample = np.array([row[0] for row in sample.select("unit").limit(SAMPLE).toLocalIterator()]).reshape(-1, width)
+        found[width] = fit_centres(sample, min(number // PER_CENTRE, MOST_CENTRES))
+    return found
 
 
 def linked_vectors(embeddings: DataFrame, threshold: float = 0.93) -> DataFrame:
     """Return ``vec_id, n_links, component_id, kept`` for every row of ``embeddings``.
 
-    Two vectors are linked if their labels are equal and not null and the
+    Two vectors are linked if they are equally long, their labels are equal and not null, and the
     cosine of their ``embedding`` arrays is at least ``threshold``, computed in
     double precision. ``n_links`` counts the other vectors linked directly,
     ``component_id`` is the smallest ``vec_id`` reachable, and the vector with
@@ -116,24 +130,18 @@ def linked_vectors(embeddings: DataFrame, threshold: float = 0.93) -> DataFrame:
     # One vector per set of exact copies goes on.
     copies = stored(rows.where("key is not null and vec_id is not null").groupBy("key")
                     .agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")), "vector-copies")
-    number = copies.count()
-    if number == 0:
+    if copies.isEmpty():
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.lit(True).alias("kept"))
     chosen = (rows.join(copies, (rows["key"] == copies["key"]) & (rows["vec_id"] == copies["node"]))
               .select("node", "copies", "label", "width", "unit").dropDuplicates(["node"]))
-    width = chosen.agg(F.max("width")).first()[0]
-    fraction = min(1.0, 1.2 * SAMPLE / number)
-    sample = chosen.where((F.col("width") == width) & (F.pmod(F.xxhash64("node", F.lit(3)), F.lit(10**6)) < fraction * 10**6))
-    sample = np.array([row[0] for row in sample.select("unit").limit(SAMPLE).toLocalIterator()]).reshape(-1, width)
-    centres = fit_centres(sample, int(np.clip(number // PER_CENTRE, 1, MOST_CENTRES))) if len(sample) else np.eye(1, width)
     reach = float(np.sqrt(2 - 2 * threshold))  # distance of two unit vectors just at the threshold
-    shared = spark.sparkContext.broadcast(centres)
-    placed = stored(map_batches(chosen.where(F.col("width") == width), lambda batch: _place(batch, shared.value, reach),
+    shared = spark.sparkContext.broadcast(_centres(chosen))
+    placed = stored(map_batches(chosen, lambda batch: _place(batch, shared.value, reach),
                                 "node long, copies long, label int, width int, unit array<double>, cell long, visits boolean, guest boolean"),
                     "placed-vectors")
     # A crowded cell is cut into blocks on both sides; every visitor block meets every member block once.
-    cell = ["label", "cell"]
+    cell = ["label", "width", "cell"]
     sizes = (placed.groupBy(*cell).agg(F.ceil(F.sum((~F.col("visits")).cast("long")) / BLOCK).alias("member_blocks"),
                                        F.ceil(F.sum(F.col("visits").cast("long")) / BLOCK).alias("visitor_blocks"))
              .where("member_blocks > 0"))

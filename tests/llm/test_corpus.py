@@ -196,6 +196,13 @@ def test_links_across_cells_match_all_pairs(spark, monkeypatch):
     assert {r["vec_id"]: r["n_links"] for r in vectors.linked_vectors(df).collect()} == dict(enumerate(linked.sum(axis=1).tolist()))
 
 
+def test_vectors_are_compared_within_their_width(spark):
+    """One vector with a component too many, made up for the test, leaves the others' links alone."""
+    rows = [(1, [1.0, 0.0], 0), (2, [1.0, 0.1], 0), (3, [1.0, 0.0, 0.0], 0), (4, [0.0, 1.0], 0)]
+    found = vectors.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert sorted(collected(found)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True)]
+
+
 def test_conversations_survive_packing(spark):
     said = "</s>[INST] ok [/INST] <\\s> [\\\\INST] [TURN x]"
     rows = [(i, t, r, x) for i in range(40) for t, r, x in
