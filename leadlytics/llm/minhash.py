@@ -1,10 +1,12 @@
 """Near-duplicate texts by ProbMinHash signatures, banding and verification.
 
-A text is a weighted set of word shingles. Every shingle is a Poisson process
-whose rate is its weight: each arrival picks one of the signature's registers,
-and a register keeps the shingle that arrived first. A text's processes stop as
-soon as no later arrival can win a register. Two texts agree in a register
-with a probability equal to their probability Jaccard similarity.
+A text is a set of word shingles. Every shingle is a Poisson process whose rate
+is its weight: each arrival picks one of the signature's registers, and a
+register keeps the shingle that arrived first. A text's processes stop as soon
+as no later arrival can win a register. Two texts agree in a register with a
+probability equal to their probability Jaccard similarity. All shingles weigh
+the same, however often they occur, so that this is the similarity of the sets
+that decides about links.
 
 Texts that agree in a band of registers meet in a bucket. Buckets are never
 expanded into all pairs: every member is compared with two pivots, the text
@@ -30,16 +32,14 @@ from leadlytics.operators.components import connected_components
 from leadlytics.sources.sinks import stored
 
 BANDS, REGISTERS_PER_BAND = 32, 4
-#: Bands that a member must share with a pivot; at a similarity of 0.8 a pair shares about 13.
-SHARED_BANDS = 3
 #: Texts that follow in signature order and are compared, and the bands that order looks at.
 FOLLOWERS, ORDER_BANDS = 2, 4
 #: Ids up to this many (8 bytes each) are sent to every task to pick texts; more are joined by shuffling.
 BROADCAST_IDS = 1_000_000
 
 
-def shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of every text (row, hash, times seen), and a hash of each text's whole word sequence.
+def shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of every text (row, hash), and a hash of each text's whole word sequence.
 
     A text with fewer words than ``size`` is one shingle; one without words has none.
     """
@@ -58,7 +58,7 @@ def shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     order = order[np.argsort(rows[order], kind="stable")]
     rows, value = rows[order], value[order]
     new = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]) | (value[1:] != value[:-1]))[:len(rows)])
-    return rows[new], value[new], np.diff(np.append(new, len(rows))), whole
+    return rows[new], value[new], whole
 
 
 def signatures(rows: np.ndarray, items: np.ndarray, weights: np.ndarray, texts: int, registers: int) -> np.ndarray:
@@ -87,8 +87,8 @@ def signatures(rows: np.ndarray, items: np.ndarray, weights: np.ndarray, texts:
 
 def _sign(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
     for texts in blocks(batch.column("text"), 1_000_000):
-        rows, items, counts, whole = shingles(texts, size)
-        signature = signatures(rows, items, 1 + np.log(counts), len(texts), BANDS * REGISTERS_PER_BAND)
+        rows, items, whole = shingles(texts, size)
+        signature = signatures(rows, items, np.ones(len(items)), len(texts), BANDS * REGISTERS_PER_BAND)
         signature = signature.reshape(len(texts), BANDS, REGISTERS_PER_BAND)
         band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(texts), BANDS))
         for k in range(REGISTERS_PER_BAND):
@@ -104,7 +104,7 @@ def _sign(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
     for texts in blocks(batch.column("text")):
-        rows, items, _, _ = shingles(texts, size)
+        rows, items, _ = shingles(texts, size)
         offsets = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id").slice(texts.first, len(texts)).cast(pa.int64()),
@@ -163,13 +163,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5)
                                           F.max_by("node", rank).alias("top"))
               .where("low < high").select("band", F.array_distinct(F.array("low", "top")).alias("pivots")))
     met = (members.join(pivots, "band").select("node", F.explode("pivots").alias("pivot")).where("node <> pivot")
-           .groupBy(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b"))
-           .agg(F.count(F.lit(1)).alias("shared")))
+           .select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct())
     met = stored(met, "pivot-pairs")
     company = met.select(F.col("a").alias("node")).union(met.select("b")).distinct()
     crowd = stored(chosen.join(company, "node", "left_semi").dropDuplicates(["node"]).select("node", "bands"), "crowd")
-    pairs = stored(met.where(F.col("shared") >= SHARED_BANDS).select("a", "b").union(signature_neighbours(crowd)).distinct(),
-                   "candidates")
+    pairs = stored(met.union(signature_neighbours(crowd)).distinct(), "candidates")
 
     wanted = pairs.select(F.col("a").alias("wanted")).union(pairs.select("b")).distinct()
     if wanted.count() <= BROADCAST_IDS:

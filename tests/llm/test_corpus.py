@@ -44,6 +44,16 @@ def test_near_duplicates_form_one_class(docs):
     assert kept.columns == docs.columns and kept.count() == 10
 
 
+def test_repeated_lines_do_not_hide_near_duplicates(spark):
+    """Pairs of texts that differ only in how often their last line occurs."""
+    rows = []
+    for i in range(60):
+        text, line = prose(1000 + i, 60), "\n" + prose(2000 + i, 12)
+        rows += [(2 * i, text + line), (2 * i + 1, text + line * 50)]
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["class_id"] for r in found.collect()} == {i: i - i % 2 for i in range(120)}
+
+
 def test_classes_of_a_large_family_match_all_pairs(spark):
     """Each text rewrites two words of an earlier one, so few are similar to a pivot."""
     random_ = random.Random(3)
