@@ -8,13 +8,13 @@ probability equal to their probability Jaccard similarity. All shingles weigh
 the same, however often they occur, so that this is the similarity of the sets
 that decides about links.
 
-Texts that agree in a band of registers meet in a bucket. Buckets are never
-expanded into all pairs: every member is compared with two pivots, the text
-with the most exact copies and the one with the smallest id. In a large family
-of texts, some are similar to each other but to no pivot. Texts that met any
-other are therefore also sorted by their signatures, once from each band on,
-and compared with the next ones in that order, which agree with them longest. A
-pair counts as linked only after its full shingle sets have been compared.
+Texts that agree in a band of registers meet in a bucket. Every member is first
+compared with two pivots, the text with the most exact copies and the one with
+the smallest id. In a large family of texts, some are similar to each other but
+to no pivot. Where that leaves a bucket in several classes, all members of
+different classes are compared, in blocks that return a few links and never
+their pairs. A pair counts as linked only after its full shingle sets have been
+compared.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ from leadlytics.operators.components import connected_components
 from leadlytics.sources.sinks import stored
 
 BANDS, REGISTERS_PER_BAND = 32, 4
-#: Texts that follow in signature order and are compared, and the bands that order looks at.
-FOLLOWERS, ORDER_BANDS = 2, 4
+#: Texts on either side of one comparison of blocks, shingles in one matrix product, and pairs that share a rare shingle.
+BLOCK, COLUMNS, RARE = 500, 4_096, 16
 #: Ids up to this many (8 bytes each) are sent to every task to pick texts; more are joined by shuffling.
 BROADCAST_IDS = 1_000_000
 
@@ -111,32 +111,72 @@ def _sets(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
             pa.ListArray.from_arrays(offsets, (items >> np.uint64(32)).astype(np.uint32).view(np.int32))], ["node", "items"])
 
 
-def _followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows at most ``FOLLOWERS`` apart in sorted rows that agree in the first two bands."""
-    last = None
-    for batch in batches:
-        rows = np.stack([batch.column(name).to_numpy() for name in ("band0", "band1", "node")])
-        rows = rows if last is None else np.concatenate([last, rows], axis=1)
-        fresh = rows.shape[1] - batch.num_rows
-        for k in range(1, FOLLOWERS + 1):
-            later = np.arange(max(k, fresh), rows.shape[1])
-            later = later[(rows[:2, later] == rows[:2, later - k]).all(axis=0)]
-            pair = np.sort(np.stack([rows[2, later], rows[2, later - k]]), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pair[1]), pa.array(pair[0])], ["a", "b"])
-        last = rows[:, -FOLLOWERS:]
-
-
-def signature_neighbours(signed: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of nodes that are next to each other when sorted by their ``bands`` from some band on.
-
-    The sort deals rows by range over all columns, so a crowded bucket is
-    spread over many tasks.
+def common_items(rows: np.ndarray, items: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """How many items each set marked in ``left`` shares with each of the other sets."""
+    place = np.where(left, np.cumsum(left), np.cumsum(~left)) - 1
+    column = np.unique(items, return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    rows, column = rows[order], column[order]
+    side = left[rows]
+    (x, i), (y, j) = (place[rows[side]], column[side]), (place[rows[~side]], column[~side])
+    width = int(column.max(initial=-1)) + 1
+    held, met = np.bincount(i, minlength=width), np.bincount(j, minlength=width)
+    # Items that few sets hold are counted pair by pair, the others by matrix products.
+    shape = int(left.sum()), int((~left).sum())
+    rare = held * met <= RARE
+    some = np.flatnonzero(rare[i])
+    times = met[i[some]]
+    other = np.repeat((np.cumsum(met) - met)[i[some]] - np.cumsum(times) + times, times) + np.arange(times.sum())
+    common = np.bincount(np.repeat(x[some], times) * shape[1] + y[other], minlength=shape[0] * shape[1]).reshape(shape).astype(np.float32)
+    wide = np.flatnonzero(~rare)
+    for first in range(0, len(wide), COLUMNS):
+        number = np.full(width, -1)
+        number[wide[first:first + COLUMNS]] = np.arange(len(wide[first:first + COLUMNS]))
+        a, b = (np.zeros((size, min(COLUMNS, len(wide) - first)), np.float32) for size in shape)
+        for matrix, row, at in ((a, x, number[i]), (b, y, number[j])):
+            matrix[row[at >= 0], at[at >= 0]] = 1
+        common += a @ b.T
+    return common
+
+
+def _join_classes(table: pa.Table, similarity: float) -> pa.Table:
+    """Compare two blocks of a bucket; ties each class to the smallest one that it reaches there."""
+    items, seeks = table["items"].combine_chunks(), table["seeks"].to_numpy(zero_copy_only=False)
+    size, name = items.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64), table["class"].to_numpy()
+    common = common_items(np.repeat(np.arange(len(size)), size), items.flatten().to_numpy(), seeks)
+    a, b = name[seeks], name[~seeks]
+    linked = common >= similarity * (size[seeks][:, None] + size[~seeks][None, :] - common.astype(float))
+    x, y = np.nonzero(linked & (a[:, None] != b[None, :]))
+    names, number = np.unique(np.concatenate([a[x], b[y]]), return_inverse=True)
+    lowest, x, y = np.arange(len(names)), number[:len(x)], number[len(x):]
+    while (lowest[x] != lowest[y]).any():
+        np.minimum.at(lowest, x, lowest[y])
+        np.minimum.at(lowest, y, lowest[x])
+    return pa.table({"a": names, "b": names[lowest]})
+
+
+def links_between_classes(members: DataFrame, pivots: DataFrame, classes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of classes that hold texts of one bucket similar to each other.
+
+    Members outside a bucket's largest class seek partners among all members,
+    so a bucket that is nearly one class costs little.
     """
-    keys = [f"band{k}" for k in range(ORDER_BANDS)]
-    turned = signed.select("node", "bands", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("start")).select(
-        *[F.element_at("bands", (F.col("start") + k) % BANDS + 1).alias(key) for k, key in enumerate(keys)], "node")
-    ordered = turned.repartitionByRange(*keys, "node").sortWithinPartitions(*keys, "node")
-    return ordered.mapInArrow(_followers, "a long, b long").distinct()
+    rest = stored(members.join(pivots, "band").where(~F.array_contains("pivots", F.col("node"))).join(classes, "node", "left")
+                  .select("band", "node", F.coalesce("component", "node").alias("class")), "bucket-members")
+    sizes = (rest.groupBy("band", "class").count().groupBy("band")
+             .agg(F.max_by("class", "count").alias("largest"), F.ceil(F.sum("count") / BLOCK).alias("member_blocks"),
+                  F.ceil((F.sum("count") - F.max("count")) / BLOCK).alias("seeker_blocks"))
+             .where("seeker_blocks > 0"))
+    seeks = F.col("seeks")
+    placed = (rest.join(sizes, "band").withColumn("seeks", F.explode(F.array(F.lit(True), F.lit(False))))
+              .where(~seeks | (F.col("class") != F.col("largest")))
+              .withColumn("mine", F.pmod(F.xxhash64("node"), F.when(seeks, F.col("seeker_blocks")).otherwise(F.col("member_blocks"))))
+              .withColumn("theirs", F.explode(F.sequence(F.lit(0).cast("long"), F.when(seeks, F.col("member_blocks"))
+                                                         .otherwise(F.col("seeker_blocks")) - 1)))
+              .select("node", "class", "seeks", "band", F.when(seeks, F.col("mine")).otherwise(F.col("theirs")).alias("seeker_block"),
+                      F.when(seeks, F.col("theirs")).otherwise(F.col("mine")).alias("member_block")))
+    return placed.join(sets, "node").groupBy("band", "seeker_block", "member_block").applyInArrow(
+        lambda table: _join_classes(table, similarity), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5) -> DataFrame:
@@ -162,13 +202,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5)
     pivots = (members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"),
                                           F.max_by("node", rank).alias("top"))
               .where("low < high").select("band", F.array_distinct(F.array("low", "top")).alias("pivots")))
-    met = (members.join(pivots, "band").select("node", F.explode("pivots").alias("pivot")).where("node <> pivot")
-           .select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct())
-    met = stored(met, "pivot-pairs")
-    company = met.select(F.col("a").alias("node")).union(met.select("b")).distinct()
-    crowd = stored(chosen.join(company, "node", "left_semi").dropDuplicates(["node"]).select("node", "bands"), "crowd")
-    pairs = stored(met.union(signature_neighbours(crowd)).distinct(), "candidates")
-
+    pairs = (members.join(pivots, "band").select("node", F.explode("pivots").alias("pivot")).where("node <> pivot")
+             .select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct())
+    pairs = stored(pairs, "candidates")
     wanted = pairs.select(F.col("a").alias("wanted")).union(pairs.select("b")).distinct()
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
@@ -180,7 +216,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5)
             .withColumn("common", F.size(F.array_intersect("left", "right"))))
     links = both.where(F.col("common") >= F.lit(similarity) * (F.size("left") + F.size("right") - F.col("common")))
     classes = connected_components(links.select("a", "b"))
-    named = copies.join(classes, "node", "left").select("words", F.coalesce("component", "node").alias("class_id"))
+    joined = connected_components(links_between_classes(members, pivots, classes, sets, similarity))
+    named = (copies.join(classes, "node", "left").select("words", F.coalesce("component", "node").alias("class"))
+             .join(joined.withColumnRenamed("node", "class"), "class", "left")
+             .select("words", F.coalesce("component", "class").alias("class_id")))
     found = signed.select("doc_id", "words").join(named, "words", "left")
     class_id = F.when(F.col("words").isNull(), F.col("doc_id")).otherwise(F.col("class_id"))
     return found.select("doc_id", class_id.alias("class_id"),

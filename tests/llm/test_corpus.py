@@ -63,10 +63,19 @@ def test_classes_of_a_large_family_match_all_pairs(spark):
         for place in random_.sample(range(len(text)), random_.choice([2, 2, 3])):
             text[place] = f"new{k}at{place}"
         family.append(text)
-    sets = [{tuple(text[i:i + 5]) for i in range(len(text) - 4)} for text in family]
+    assert_classes_match_all_pairs(spark, family)
+
+
+def assert_classes_match_all_pairs(spark, family):
+    sets = [{hash(tuple(text[i:i + 5])) for i in range(len(text) - 4)} for text in family]
+    seen = collections.Counter(item for items in sets for item in items)
+    column = {item: k for k, item in enumerate(item for item, times in seen.items() if times > 1)}
+    held = np.zeros((len(sets), len(column)), np.float32)
+    for row, items in enumerate(sets):
+        held[row, [column[item] for item in items if item in column]] = 1
+    common, size = (held @ held.T).astype(int), np.array([len(items) for items in sets])
+    links = np.argwhere(np.tril(common >= 0.8 * (size[:, None] + size[None, :] - common), -1)).tolist()
     lowest = list(range(len(family)))
-    links = [(i, j) for i in range(len(family)) for j in range(i)
-             if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
     for _ in family:
         before = list(lowest)
         for i, j in links:
@@ -78,6 +87,21 @@ def test_classes_of_a_large_family_match_all_pairs(spark):
     assert {r["doc_id"]: r["class_id"] for r in found.collect()} == dict(enumerate(lowest))
 
 
+def test_pairs_far_from_every_pivot_are_linked(spark):
+    """A large family on one template, in which most texts are similar enough to one other only."""
+    random_ = random.Random(5)
+    template, family = prose(31, 600).split(), []
+    for k in range(600):
+        text = list(template)
+        for place in random_.sample(range(0, 600, 5), 9):
+            text[place] = f"filled{k}at{place}"
+        other = list(text)
+        for place in random_.sample(range(2, 600, 5), 11):
+            other[place] = f"changed{k}at{place}"
+        family += [text, other]
+    assert_classes_match_all_pairs(spark, family)
+
+
 def test_signatures_estimate_weighted_similarity():
     random_ = np.random.default_rng(0)
     items = random_.integers(1, 2**63, 300, dtype=np.uint64)
