@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlytics.llm import chat, decontamination, extraction, language_model, lines, minhash, mixing, pii, quality, vectors
+from leadlytics.llm import (
+    chat, decontamination, extraction, language_model, lines, minhash, mixing, pii, quality, repair, vectors, warc,
+)
 from leadlytics.llm.common import read
+from leadlytics.session import new_run_folder
 
 
 def joined_sha256(values: Column) -> Column:
@@ -86,3 +93,51 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     return extraction.extract_main_text(read(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write every web page to compressed archives and return what they hold."""
+    folder = new_run_folder(spark, "archives")
+    warc.write_archives(read(spark, root, "pages"), folder)
+    return warc.read_archives(spark, folder, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def repaired_digests(turns: DataFrame) -> DataFrame:
+    """Digest of each conversation's ``role:text`` lines. Texts pass by in order, so none is held with its neighbours."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, digest = None, None
+        for batch in batches:
+            done = []
+            for conv_id, line in zip(batch.column("conv_id").to_pylist(), batch.column("line").to_pylist(), strict=True):
+                if digest is None or conv_id != last:
+                    if digest is not None:
+                        done.append((last, digest.hexdigest()))
+                    last, digest = conv_id, hashlib.sha256()
+                else:
+                    digest.update(b"\n")
+                digest.update(line.encode("utf-8", "surrogatepass"))
+            yield table(done)
+        if digest is not None:
+            yield table([(last, digest.hexdigest())])
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.string())],
+                                          ["conv_id", "repaired_sha256"])
+
+    lines_ = turns.select("conv_id", "part", "step", F.concat("role", F.lit(":"), "text").alias("line"))
+    ordered = lines_.repartition("conv_id").sortWithinPartitions("conv_id", "part", "step").select("conv_id", "line")
+    return ordered.mapInArrow(run, "conv_id long, repaired_sha256 string")
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and repaired text's digest of all ``conversations``, also those that no turn is left of."""
+    audits, repaired = repair.repair_conversations(turns)
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    ids = conversations.select(F.col("conv_id").cast("long").alias("conv_id")).distinct()
+    for part in (audits, repaired_digests(repaired)):
+        part = part.withColumnRenamed("conv_id", "_conv")
+        ids = ids.join(part, F.col("conv_id").eqNullSafe(F.col("_conv")), "left").drop("_conv")
+    return ids.select("conv_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts], F.coalesce("audit", F.lit("")).alias("audit"),
+                      F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
