@@ -201,14 +201,17 @@ def append_visits(spark: SparkSession, root: str, table: str, cfg: Config = DEFA
     """Append the page visits of newly landed uploads to ``table``, resuming from its marks.
 
     The rows to append are computed against the table as stored and written
-    as a new batch folder, so the table is never rewritten in place.
+    as a new batch folder, so the table is never rewritten in place. A table
+    that exists but cannot be read is an error, and nothing is appended.
     """
     import uuid
 
     w = Warehouse(spark, root, cfg)
     try:
         stored = spark.read.parquet(table).drop("batch")
-    except AnalysisException:
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
         stored = None
     rows = ingest.append_page_visits(w.upload_log, stored, w.page_catalog, cfg)
     rows.write.parquet(f"{table}/batch={uuid.uuid4().hex[:12]}")

@@ -829,7 +829,7 @@ STREAM_SESSIONS_SQL = BUILD_SESSIONS_SQL
 STREAM_DAILY_COUNTS_SQL = _with(f"""
 , clean AS (
   SELECT *, max(received_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
-  FROM posts),
+  FROM (SELECT DISTINCT seq, received_at FROM lead_submissions)),
 on_time AS (SELECT seq FROM clean WHERE before IS NULL OR received_at >= before - INTERVAL 7 DAY)
 SELECT CAST(created + {OFF} AS DATE) AS day, site, count(*) AS leads
 FROM ext_leads WHERE lead_id IN (SELECT seq FROM on_time)

@@ -32,7 +32,7 @@ from leadlytics.config import DEFAULT_CONFIG, Config
 from leadlytics.functions.text import blank
 from leadlytics.functions.time import local_day, parse_client_time
 from leadlytics.operators import ingest
-from leadlytics.operators.clean import attach_geo, exclude_internal, gate_private
+from leadlytics.operators.clean import attach_geo, dedupe_seq, exclude_internal, gate_private
 from leadlytics.operators.ordering import running_max_before
 from leadlytics.sources.landed import read_log_stream, read_table
 from leadlytics.sources.schemas import LOG_SCHEMAS
@@ -376,15 +376,16 @@ def _daily_batch(spark: SparkSession, out: str, ip_ranges: DataFrame, internal_i
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         old_seen = seen.read(spark, StructType([StructField("seq", LongType())]), before=batch_id)
-        posts = ingest.clean_log(batch.drop("_event_ts"), cfg).join(old_seen, "seq", "left_anti")
-        seen.append(posts.select("seq"), batch_id)
-        # Late rows: compare with the largest arrival time of rows with a lower seq.
+        rows = dedupe_seq(batch.drop("_event_ts")).join(old_seen, "seq", "left_anti")
+        seen.append(rows.select("seq"), batch_id)
+        # Late rows: compare with the largest arrival time of all rows with a lower seq, private traffic included.
         carried = high.read(spark, before=batch_id)
         prior = carried.first()["max_received"] if carried is not None else None
-        marked = running_max_before(posts, "seq", "received_at", "_before")
+        marked = running_max_before(rows, "seq", "received_at", "_before")
         if prior is not None:
             marked = marked.withColumn("_before", F.greatest("_before", F.lit(prior).cast("timestamp_ntz")))
-        on_time = marked.where(F.col("_before").isNull()
+        posts = gate_private(marked, cfg)
+        on_time = posts.where(F.col("_before").isNull()
                                | (F.col("received_at") >= F.col("_before") - F.expr(f"INTERVAL {lateness_days} DAYS")))
         # Admission against every earlier SaaS-domain post of the same email.
         batch_saas = (posts.select(F.lower(F.trim("email")).alias("email"), F.lower(F.trim("domain")).alias("site"), "seq")
@@ -408,7 +409,7 @@ def _daily_batch(spark: SparkSession, out: str, ip_ranges: DataFrame, internal_i
             previous.unionByName(day_counts).groupBy("day", "site").agg(F.sum("leads").cast("long").alias("leads")))
         counts.write(total, batch_id)
         # One value carried between batches, kept as text so no clock zone is involved.
-        top = posts.agg(F.date_format(F.max("received_at"), "yyyy-MM-dd HH:mm:ss").alias("m")).first()["m"]
+        top = rows.agg(F.date_format(F.max("received_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("m")).first()["m"]
         values = [v for v in (top, prior) if v is not None]
         if values:
             high.write(spark.createDataFrame([(max(values),)], "max_received string"), batch_id)

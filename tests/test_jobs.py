@@ -1,5 +1,7 @@
 """Jobs and sinks: resumable refresh, incremental visits, exact round trips of the downloads."""
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from compare import spark_rows
@@ -105,3 +107,10 @@ def test_reports_read_refreshed_tables(spark, scratch):
         assert spark_rows(getattr(reports, name)(spark, kept))[1] == spark_rows(getattr(reports, name)(spark, root))[1], name
     for table in (reports.cohort_grid(spark, kept), kept.history_summary, kept.page_visits, kept.current_stamped):
         assert not [f for f in table.inputFiles() if "_beacons.parquet" in f or "_uploads.parquet" in f or "_submissions" in f]
+
+
+def test_visits_are_not_appended_to_an_unreadable_table(spark, scratch):
+    table = f"{scratch}/broken-visits"
+    spark.createDataFrame([("no table",)], "value string").write.text(f"{table}/batch=1")
+    with pytest.raises(AnalysisException):
+        jobs.append_visits(spark, f"{data_dir()}/sf0.001", table)

@@ -115,3 +115,23 @@ def test_old_events_and_redeliveries_after_a_restart(spark, scratch):
     events = jobs.stream_events(spark, landed, out)
     assert sorted(r["event_id"] for r in events.collect()) == [1, 2, 3, 4]
     assert sorted(r["payment_id"] for r in jobs.streamed_payments(spark, out).collect()) == [1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("cuts", [(), (2,), (1, 3)])
+def test_late_leads_are_judged_by_all_rows_of_the_log(spark, scratch, cuts):
+    """A post from a private address is not counted, but it moves the limit for later ones."""
+    import datetime as dt
+
+    landed, out = f"{scratch}/private", f"{scratch}/private-out"
+    schema = LOG_SCHEMAS["lead_submissions"]
+    posts = [("192.168.0.4", dt.datetime(2024, 3, 20, 12, 0, 0, 500_000)), ("203.0.113.9", dt.datetime(2024, 3, 1)),
+             ("203.0.113.9", dt.datetime(2024, 3, 13, 12, 0, 0, 400_000)), ("203.0.113.9", dt.datetime(2024, 3, 13, 12, 0, 0, 600_000))]
+    for name in REFERENCE_SCHEMAS:
+        read_table(spark, f"{data_dir()}/sf0.001", name).coalesce(1).write.parquet(f"{landed}/{name}.parquet")
+    for start, end in zip((0, *cuts), (*cuts, 4)):
+        rows = [{"seq": k, "received_at": at, "remote_ip": ip, "domain": "product.example.com", "loc": "203.0.113.9"}
+                for k, (ip, at) in list(enumerate(posts))[start:end]]
+        spark.createDataFrame([tuple(r.get(f) for f in schema.fieldNames()) for r in rows], schema).coalesce(1).write.mode(
+            "append").parquet(f"{landed}/lead_submissions.parquet")
+        found = jobs.stream_daily_counts(spark, landed, out)
+    assert [tuple(r) for r in found.collect()] == [(dt.date(2024, 3, 13), "product.example.com", 1)]
