@@ -1,7 +1,6 @@
 """Jobs and sinks: resumable refresh, incremental visits, exact round trips of the downloads."""
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from compare import spark_rows
@@ -112,5 +111,5 @@ def test_reports_read_refreshed_tables(spark, scratch):
 def test_visits_are_not_appended_to_an_unreadable_table(spark, scratch):
     table = f"{scratch}/broken-visits"
     spark.createDataFrame([("no table",)], "value string").write.text(f"{table}/batch=1")
-    with pytest.raises(AnalysisException):
+    with pytest.raises(Exception, match="(?i)footer"):
         jobs.append_visits(spark, f"{data_dir()}/sf0.001", table)
