@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,9 +30,12 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 ENDS_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                "th": {"td", "th"}, "option": {"option"}}
 
+#: What stands in these tags is not shown. In the second group it is no markup either.
+HIDDEN = frozenset("iframe noscript object script select style svg template textarea".split())
+RAW_ENDS = {tag: re.compile(rf"</{tag}\s*+>", re.I) for tag in ("script", "style", "textarea")}
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|svg|iframe|object)\b[^>]*+(?:>.*?(?:</\1\s*+>|\Z)|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)"
     r"|<[!?/][^>]*+(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -71,12 +75,22 @@ def leaf_blocks(page: str) -> list[tuple[str, frozenset[int]]]:
     out: list[tuple[str, frozenset[int]]] = []
     open_: list[tuple[str, frozenset[int]]] = [("", frozenset())]  # tag, and features of all tags up to it
     parts: list[str] = []
-    links = linked = 0
+    inside: Counter[str] = Counter()
+    linked = hidden = 0
     owner = open_[0]
+    endless: set[str] = set()
+
+    def end(k: int) -> None:
+        """End the open tags from the k-th on; what the page leaves unclosed ends with its parent."""
+        nonlocal hidden
+        for tag, _ in open_[k:]:
+            inside[tag] -= 1
+            hidden -= tag in HIDDEN
+        del open_[k:]
 
     def text(piece: str) -> None:
         nonlocal linked, owner
-        if piece:
+        if piece and not hidden:
             piece = html.unescape(piece)
             if not parts:
                 piece = piece.lstrip()
@@ -84,7 +98,7 @@ def leaf_blocks(page: str) -> list[tuple[str, frozenset[int]]]:
                     return
                 owner = (next((x[0] for x in reversed(open_) if x[0] in BLOCK_TAGS), ""), open_[-1][1])
             parts.append(piece)
-            linked += len(piece) if links else 0
+            linked += len(piece) if inside["a"] else 0
 
     def close() -> None:
         nonlocal linked
@@ -100,32 +114,34 @@ def leaf_blocks(page: str) -> list[tuple[str, frozenset[int]]]:
         linked = 0
 
     at = 0
-    for match in _MARKUP.finditer(page):
+    while match := _MARKUP.search(page, at):
         text(page[at:match.start()])
         at = match.end()
-        tag = (match[3] or "").lower()
+        tag = (match[2] or "").lower()
         if not tag:
             continue
-        if tag in BLOCK_TAGS:
+        if match[1] and inside[tag]:
+            end(next(k for k in range(len(open_) - 1, 0, -1) if open_[k][0] == tag))
+        if tag in BLOCK_TAGS and not hidden:
             close()
         elif tag == "br":
             text(" ")
-        if match[2]:
-            if any(x[0] == tag for x in reversed(open_)):
-                while open_[-1][0] != tag:
-                    links -= open_.pop()[0] == "a"
-                links -= open_.pop()[0] == "a"
-        elif tag not in VOID_TAGS and not match[4].endswith("/"):
+        if not match[1] and tag not in VOID_TAGS and not (match[3].endswith("/") and tag not in RAW_ENDS):
+            if tag in RAW_ENDS and tag not in endless:
+                if over := RAW_ENDS[tag].search(page, at):
+                    at = over.end()
+                    continue
+                endless.add(tag)
             ends = ENDS_ITSELF.get(tag, {"p"} if tag in BLOCK_TAGS else set())
-            for k in range(len(open_) - 1, 0, -1):
+            for k in range(len(open_) - 1, 0, -1) if ends else ():
                 if open_[k][0] in ends:
-                    links -= sum(x[0] == "a" for x in open_[k:])
-                    del open_[k:]
+                    end(k)
                     break
-                if open_[k][0] in BLOCK_TAGS:
+                if open_[k][0] in BLOCK_TAGS or open_[k][0] in HIDDEN:
                     break
-            open_.append((tag, open_[-1][1] | _tag_features(tag, match[4])))
-            links += tag == "a"
+            open_.append((tag, open_[-1][1] | _tag_features(tag, match[3])))
+            inside[tag] += 1
+            hidden += tag in HIDDEN
     text(page[at:])
     close()
     if out:

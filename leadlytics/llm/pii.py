@@ -4,7 +4,7 @@ The patterns find well-formed e-mail addresses, IP addresses, card and phone
 numbers. The network is trained in numpy on lines with labelled spans and
 adds what the patterns miss, such as card numbers that fail their check digit
 or phone numbers without a country code. All these kinds hold a digit or an at sign, so the
-network reads the surroundings of each of those. Surroundings are cut into
+network reads the surroundings of each of those, never parts of words. They are cut into
 overlapping windows; the windows' character scores are averaged, and one
 Viterbi pass over the whole stretch decides.
 """
@@ -31,6 +31,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _HINT = re.compile(r"[0-9@]")
+_ADDRESS = re.compile(r"[^\s@]*+\s?@\s?\S*[^\s.,;:!?)]")
+_BLANK = re.compile(r"\s|\Z")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -82,6 +84,8 @@ def labelled_lines(count: int, seed: int = 21) -> tuple[np.ndarray, np.ndarray]:
     latin = lambda low, high: "".join(random.choice(list("abcdefghijklmnopqrstuvwxyz"), random.integers(low, high)))
 
     def personal(kind: str) -> str:
+        if kind == "email" and random.random() < 0.3:  # long names
+            return f"{latin(8, 20)}{pick(['.', '_', '-'])}{latin(3, 14)}{pick(['@', ' @ '])}{latin(4, 18)}.{pick(['com', 'org', 'net', 'de'])}"
         if kind == "email":
             domain = f"{latin(2, 9)}{pick(['', digits(1)])}.{pick(['com', 'org', 'net', 'de', 'co.uk', 'example.com'])}"
             return f"{latin(1, 9)}{pick(['', '.', '_'])}{pick(['', digits(2), latin(2, 6)])}{pick(['@', '@', '@', ' @ '])}{domain}"
@@ -232,10 +236,15 @@ class Tagger:
 
 
 def stretches(text: str) -> list[tuple[int, int]]:
-    """Surroundings of all digits and at signs, joined where they touch."""
+    """Surroundings of all digits and at signs, up to the ends of the words they touch, joined where they meet."""
     found: list[tuple[int, int]] = []
     for match in _HINT.finditer(text):
-        start, end = max(0, match.start() - CONTEXT), min(len(text), match.end() + CONTEXT)
+        if found and match.end() + CONTEXT <= found[-1][1]:
+            continue
+        start, end = max(0, match.start() - CONTEXT), _BLANK.search(text, min(len(text), match.end() + CONTEXT)).start()
+        if not found or start > found[-1][1]:
+            while start and not text[start - 1].isspace():
+                start -= 1
         if found and start <= found[-1][1]:
             found[-1] = (found[-1][0], end)
         else:
@@ -243,6 +252,26 @@ def stretches(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def whole_words(text: str, spans: list[Span]) -> list[Span]:
+    """Spans moved out to the ends of the words they cut; those that then meet become one, of the first one's kind.
+
+    An e-mail address holds a single word on either side of its at sign.
+    """
+    out: list[Span] = []
+    for kind, start, end in spans:
+        while start and text[start - 1:start + 1].isalnum():
+            start -= 1
+        while end < len(text) and text[end - 1:end + 1].isalnum():
+            end += 1
+        if kind == "email" and (address := _ADDRESS.search(text, start, end)):
+            start, end = address.span()
+        if out and start < out[-1][2]:
+            out[-1] = (*out[-1][:2], max(end, out[-1][2]))
+        else:
+            out.append((kind, start, end))
+    return out
+
+
 def network_spans(texts: list[str], tagger: Tagger, batch: int = 2_000) -> list[list[Span]]:
     """Spans that the network finds in each text."""
     out: list[list[Span]] = [[] for _ in texts]
@@ -270,7 +299,7 @@ def network_spans(texts: list[str], tagger: Tagger, batch: int = 2_000) -> list[
             for a, b in zip(edges[:-1], edges[1:], strict=True):
                 if kinds[a]:
                     out[row].append((KINDS[kinds[a] - 1], start + int(a), start + int(b)))
-    return out
+    return [whole_words(text, spans) for text, spans in zip(texts, out, strict=True)]
 
 
 def find_spans(texts: list[str], tagger: Tagger) -> list[tuple[list[Span], list[Span]]]:

@@ -268,6 +268,18 @@ def test_network_finds_held_out_spans(spark, docs):
     text = "they wrote 4111111111111112 on the card"
     base, spans = pii.find_spans([text], tagger)[0]
     assert base == [] and spans == [("card", 11, 27)]
+    # Long parts of an address are found whole, and the words next to it are left out.
+    address = "longpersonalname.surname @ example.com"
+    text = f"please write to the office of {address} please and thank you"
+    assert [text[a:b] for _, a, b in pii.find_spans([text], tagger)[0][1]] == [address]
+
+
+def test_stretches_never_cut_words():
+    text = f"some words {'a' * 90}@{'b' * 90} and more words 12 {'c' * 50}"
+    assert [text[a:b] for a, b in pii.stretches(text)] == [text[11:]]
+    assert pii.stretches("no hint") == [] and pii.stretches("7") == [(0, 1)]
+    assert pii.whole_words("call 5551234567 now", [("phone", 7, 12)]) == [("phone", 5, 15)]
+    assert len(pii.stretches("1" * 300_000 + " @" * 100_000)) == 1
 
 
 def test_tagger_gradients():
@@ -303,6 +315,16 @@ def test_main_text_of_pages(spark):
     assert got == {1: "A & b\n\nOne two three.\n\nCut off &", 2: "", 3: "", 4: "open"}
 
 
+@pytest.mark.parametrize("inner", [
+    '<svg viewBox="0 0 1 1"/>', '<object data="a"/>', '<iframe src="a"/>', "<style/>", "<svg><g><svg/></g>hidden</svg>", "<select><option>hidden",
+    '<object data="a">hidden', "<template><p>hidden</p>", '<script>var hidden = "<p>";</script>', "<textarea><b>hidden</textarea>", "<noscript>hidden</noscript>"])
+def test_hidden_tags_hide_only_their_own_text(inner):
+    field = extraction.train_field()
+    first, second, third = (f"{word} sentence of the story, with some more words in it." for word in ("First", "Second", "Third"))
+    page = f"<body><nav><a>Menu</a></nav><article><p>{first}</p><div>{inner}</div><p>{second}</p></article><article><p>{third}</p></article></body>"
+    assert extraction.main_text(page, field) == "\n\n".join((first, second, third))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
