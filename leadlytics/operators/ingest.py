@@ -25,6 +25,7 @@ from leadlytics.functions.time import parse_client_time
 from leadlytics.operators.clean import (
     GEO_COLUMNS, attach_geo, bot_list, clean_log, gate_private,
 )
+from leadlytics.operators.ordering import numeric_buckets
 from leadlytics.sources.schemas import HISTORY_BLOB
 
 # ---------------------------------------------------------------------------
@@ -164,23 +165,39 @@ def prospect_hits(hits: DataFrame, leads: DataFrame, bots: DataFrame, cfg: Confi
             .drop("_l_ip", "_l_site", "_first_lead_seq"))
 
 
-def build_prospect_visits(hits: DataFrame, leads: DataFrame, bots: DataFrame, cfg: Config) -> DataFrame:
-    """Ordered visit list per prospect with first and last arrival time.
+#: The log is cut into this many stretches, in each of which a prospect's visits are listed before its lists are joined.
+VISIT_STRETCHES = 32
+
+
+def visit_stretches(hits: DataFrame, leads: DataFrame, bots: DataFrame, cfg: Config) -> DataFrame:
+    """Ordered visit lists per prospect and stretch of the log.
 
-    Copies of one beacon stand next to each other in the seq-sorted list, so
-    comparing each entry with the one before it removes re-deliveries in one
-    pass, without a separate shuffle of the log.
+    No task sorts all visits of a busy gateway. Copies of one beacon stand next
+    to each other in the seq-sorted list, so comparing each entry with the one
+    before it removes re-deliveries without a separate shuffle of the log.
     """
-    rows = prospect_hits(hits, leads, bots, cfg)
-    grouped = rows.groupBy("ip", "site").agg(
+    rows = prospect_hits(hits, leads, bots, cfg).withColumn("stretch", numeric_buckets(hits, "seq", VISIT_STRETCHES))
+    grouped = rows.groupBy("ip", "site", "stretch").agg(
         F.sort_array(F.collect_list(F.struct("seq", "url", F.col("lastmodified").alias("visitdate")))).alias("_all"),
         F.min("received_at").alias("created"),
         F.max("received_at").alias("updated"))
     first_copy = F.filter("_all", lambda v, i: (i == 0) | (v["seq"] != F.get("_all", i - 1)["seq"]))
-    grouped = grouped.withColumn("_v", first_copy)
-    visits = F.transform("_v", lambda v: F.struct(v["url"].alias("url"), v["visitdate"].alias("visitdate")))
-    return grouped.select("ip", "site", visits.alias("visits"),
-                          F.size("_v").cast("long").alias("n_visits"), "created", "updated")
+    visits = F.transform(first_copy, lambda v: F.struct(v["url"].alias("url"), v["visitdate"].alias("visitdate")))
+    return grouped.select("ip", "site", "stretch", visits.alias("visits"), "created", "updated")
+
+
+def join_stretches(stretches: DataFrame) -> DataFrame:
+    """One visit list per prospect, its stretches joined in order."""
+    grouped = stretches.groupBy("ip", "site").agg(
+        F.array_sort(F.collect_list(F.struct("stretch", "visits"))).alias("_s"),
+        F.min("created").alias("created"), F.max("updated").alias("updated"))
+    joined = grouped.withColumn("visits", F.flatten(F.transform("_s", lambda s: s["visits"])))
+    return joined.select("ip", "site", "visits", F.size("visits").cast("long").alias("n_visits"), "created", "updated")
+
+
+def build_prospect_visits(hits: DataFrame, leads: DataFrame, bots: DataFrame, cfg: Config) -> DataFrame:
+    """Ordered visit list per prospect with first and last arrival time."""
+    return join_stretches(visit_stretches(hits, leads, bots, cfg))
 
 
 def prospect_visit_rows(hits: DataFrame, leads: DataFrame, bots: DataFrame, cfg: Config) -> DataFrame:
@@ -294,11 +311,10 @@ def new_page_visits(uploads: DataFrame, catalog: DataFrame, cfg: Config) -> Data
             .select("user_code", "upload_seq", "position", "url", "site", "visited_at"))
 
 
-def backfill_page_visits(latest: DataFrame, leads: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Full rebuild of page visits from each user's latest snapshot.
+def history_visits(latest: DataFrame, leads: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Complete entries of each user's latest snapshot; ``kept`` tells which of them are page visits.
 
-    An entry is skipped when its user has no lead and its URL has no catalogue
-    site. The result is a replacement, so a rerun never duplicates visits.
+    An entry is none when its user has no lead and its URL has no catalogue site.
     """
     entries = (explode_lead_history(latest)
                .where(~F.col("incomplete"))
@@ -308,8 +324,16 @@ def backfill_page_visits(latest: DataFrame, leads: DataFrame, catalog: DataFrame
     lead_codes = leads.where(F.col("user_code").isNotNull()).select(F.col("user_code").alias("_lc")).distinct()
     out = (entries.join(pages, F.col("url") == F.col("_c_url"), "left")
            .join(lead_codes.withColumn("_has_lead", F.lit(True)), F.col("user_code") == F.col("_lc"), "left"))
-    return (out.where(F.col("_has_lead").isNotNull() | F.col("site").isNotNull())
-            .select("user_code", "position", "url", "site", "visited_at"))
+    kept = F.col("_has_lead").isNotNull() | F.col("site").isNotNull()
+    return out.select("user_code", "position", "url", "site", "visited_at", kept.alias("kept"))
+
+
+def backfill_page_visits(latest: DataFrame, leads: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Full rebuild of page visits from each user's latest snapshot.
+
+    The result is a replacement, so a rerun never duplicates visits.
+    """
+    return history_visits(latest, leads, catalog).where("kept").drop("kept")
 
 
 def encode_paths(visits: DataFrame) -> DataFrame:
@@ -371,8 +395,13 @@ def subscription_history(changes: DataFrame, plans: DataFrame) -> DataFrame:
     version come from the email's last post. Both windows share one
     partitioning by email, so the feed is shuffled once.
     """
+    return plan_versions(plan_posts(changes), plans)
+
+
+def plan_versions(posts: DataFrame, plans: DataFrame) -> DataFrame:
+    """Plan history of cleaned posts. Versions found earlier may stand in for the posts they came from."""
     ranks = plans.select(F.col("plan_id").alias("_r_plan"), F.col("plan_sequence").alias("_rank"))
-    posts = plan_posts(changes).join(ranks, F.col("plan_id") == F.col("_r_plan"), "left")
+    posts = posts.join(ranks, F.col("plan_id") == F.col("_r_plan"), "left")
     by_seq = Window.partitionBy("email").orderBy("seq")
     whole = Window.partitionBy("email")
     last_post = F.max_by(F.struct("name", "signed_up_ts", "last_login_ts"), "seq").over(whole)
@@ -416,8 +445,12 @@ def build_sessions(logins: DataFrame, logouts: DataFrame, cfg: Config) -> DataFr
     of several logouts for one login the last wins. The as-of match is a union
     of both feeds and a running ``last(login, ignorenulls)`` per key.
     """
-    li = login_rows(logins, cfg)
-    lo = logout_rows(logouts, cfg).where(F.col("user_id").isNotNull() & F.col("email").isNotNull())
+    return pair_sessions(login_rows(logins, cfg), logout_rows(logouts, cfg)).drop("closed")
+
+
+def pair_sessions(li: DataFrame, lo: DataFrame) -> DataFrame:
+    """Sessions of cleaned logins and logouts; ``closed`` tells whether any logout applies."""
+    lo = lo.where(F.col("user_id").isNotNull() & F.col("email").isNotNull())
     feed = (li.where(F.col("user_id").isNotNull() & F.col("email").isNotNull())
             .select("user_id", "email", "seq", F.col("seq").alias("_login"), F.lit(None).cast("timestamp_ntz").alias("_out"))
             .unionByName(lo.select("user_id", "email", "seq", F.lit(None).cast("long").alias("_login"),
@@ -430,7 +463,8 @@ def build_sessions(logins: DataFrame, logouts: DataFrame, cfg: Config) -> DataFr
     return sessions.select(
         F.col("seq").alias("id"), "email", F.col("user_id").alias("osuser_id"),
         F.col("t").alias("last_login"), "last_logout",
-        F.expr("timestampdiff(SECOND, t, last_logout)").cast("long").alias("session_duration"))
+        F.expr("timestampdiff(SECOND, t, last_logout)").cast("long").alias("session_duration"),
+        F.col("_target").isNotNull().alias("closed"))
 
 
 def stamp_activity(subscriptions: DataFrame, changes: DataFrame, logins: DataFrame, logouts: DataFrame,

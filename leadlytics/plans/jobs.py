@@ -37,7 +37,7 @@ def _committed_path(spark: SparkSession, folder: str, version: int) -> str | Non
     return None if row is None else row["path"]
 
 
-def _step(spark: SparkSession, out: str, name: str, version: int, build: Callable[[], DataFrame],
+def table_step(spark: SparkSession, out: str, name: str, version: int, build: Callable[[], DataFrame],
           day_col: str | None = None) -> tuple[DataFrame, str]:
     """Build one table unless a committed write of it over this input exists; returns it and its path.
 
@@ -69,7 +69,7 @@ def full_refresh(spark: SparkSession, root: str, out: str, cfg: Config = DEFAULT
     version = input_version(spark, root)
 
     def step(name: str, build: Callable[[], DataFrame], day_col: str | None = None) -> None:
-        t[name], paths[name] = _step(spark, out, name, version, build, day_col)
+        t[name], paths[name] = table_step(spark, out, name, version, build, day_col)
 
     step("leads", lambda: w.leads_with_login)
     leads = t["leads"].select(*ingest.LEAD_COLUMNS)

@@ -629,6 +629,17 @@ def full_refresh(spark, root):
     return jobs.full_refresh(spark, root, _stream_folder(spark, "full_refresh"), CFG)
 
 
+def incremental_refresh(spark, root):
+    """The tables after the logs have landed in three deliveries, each taken up when it arrives."""
+    from leadlytics.plans import refresh
+
+    out = _stream_folder(spark, "incremental_refresh")
+    first, last = refresh.seq_range(spark, root)
+    for upto in (first + (last - first) // 3, first + 2 * (last - first) // 3, last):
+        refresh.refresh(spark, root, out, upto, CFG)
+    return refresh.table_sizes(refresh.refreshed_tables(spark, out))
+
+
 def cohort_report(spark, root):
     from leadlytics.plans import jobs
 
