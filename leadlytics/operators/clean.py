@@ -63,26 +63,39 @@ def exclude_internal(df: DataFrame, internal_ips: DataFrame, ip_col: str = "ip")
             .join(own, F.col(ip_col) == F.col("_own_ip"), "left_anti"))
 
 
-def attach_geo(df: DataFrame, ip_col: str, ip_ranges: DataFrame,
-               columns: tuple[str, ...] = GEO_COLUMNS, keep_range: bool = False) -> DataFrame:
-    """Left range join of an address column onto the geolocation ranges.
+def ranges_by_prefix(ip_ranges: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
+    """The ranges that reach into each /16 network, narrowest first, then by lowest start and id.
+
+    Ranges may have any width, overlap and lie within each other.
+    """
+    lo, hi = F.col("ip_from_num"), F.col("ip_to_num")
+    one = F.struct((hi - lo).alias("width"), lo.alias("lo"), "range_id", hi.alias("hi"), *[c for c in columns if c != "range_id"])
+    cut = ip_ranges.where(lo <= hi).select(F.explode(F.sequence(F.shiftright(lo, 16), F.shiftright(hi, 16))).alias("_g_prefix"), one.alias("_g_range"))
+    return cut.groupBy("_g_prefix").agg(F.sort_array(F.collect_list("_g_range")).alias("_g_ranges"))
+
+
+def matching_ranges(df: DataFrame, ip_col: str, ip_ranges: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Add the list ``_g_found`` of all ranges that hold an address, narrowest first; NULL if its network has none.
 
-    Ranges never cross a /16 boundary, so the join is an equality on the /16
-    prefix plus a ``between`` residual: a hash or sort-merge equi-join rather
-    than a nested loop, whatever the size of the range table.
+    Ranges are cut at the borders of /16 networks, so the join is an equality on
+    the prefix, whatever the size of the range table, and never repeats a row.
     """
-    extra = ("range_id",) if keep_range else ()
-    ranges = ip_ranges.select(
-        F.shiftright(F.col("ip_from_num"), 16).alias("_g_prefix"),
-        F.col("ip_from_num").alias("_g_lo"), F.col("ip_to_num").alias("_g_hi"),
-        *[F.col(c).alias(f"_g_{c}") for c in extra + tuple(columns)])
-    keyed = (df.withColumn("_g_num", named_expr(df.sparkSession, "num", ip_col))
-             .withColumn("_g_key", F.shiftright(F.col("_g_num"), 16)))
-    joined = keyed.join(
-        ranges,
-        (F.col("_g_key") == F.col("_g_prefix")) & F.col("_g_num").between(F.col("_g_lo"), F.col("_g_hi")),
-        "left")
-    # One projection restores the names (a rename per column re-analyses the plan each time).
-    added = extra + tuple(columns)
-    kept = [F.col(c) for c in df.columns if c not in added]
-    return joined.select(*kept, *[F.col(f"_g_{c}").alias(c) for c in added])
+    keyed = df.withColumn("_g_num", named_expr(df.sparkSession, "num", ip_col))
+    joined = keyed.join(ranges_by_prefix(ip_ranges, columns), F.shiftright(F.col("_g_num"), 16) == F.col("_g_prefix"), "left")
+    return joined.withColumn("_g_found", F.filter("_g_ranges", lambda r: F.col("_g_num").between(r["lo"], r["hi"])))
+
+
+def locate(addresses: DataFrame, ip_col: str, ip_ranges: DataFrame) -> DataFrame:
+    """The narrowest range that holds each address, and how many do."""
+    found = matching_ranges(addresses, ip_col, ip_ranges)
+    return found.select(*addresses.columns, F.get("_g_found", F.lit(0))["range_id"].alias("range_id"),
+                        F.coalesce(F.array_size("_g_found"), F.lit(0)).cast("long").alias("n_ranges"))
+
+
+def attach_geo(df: DataFrame, ip_col: str, ip_ranges: DataFrame,
+               columns: tuple[str, ...] = GEO_COLUMNS, keep_range: bool = False) -> DataFrame:
+    """Add the columns of the narrowest geolocation range that holds an address; NULLs if none does."""
+    added = (("range_id",) if keep_range else ()) + tuple(columns)
+    found = matching_ranges(df, ip_col, ip_ranges, added)
+    return found.select(*[F.col(c) for c in df.columns if c not in added],
+                        *[F.get("_g_found", F.lit(0))[c].alias(c) for c in added])

@@ -294,3 +294,21 @@ def test_read_beacons_uses_the_log_schema(spark):
     assert hits.schema == S.HIT_BEACONS
     with pytest.raises(KeyError):
         read_beacons(spark, f"{data_dir()}/sf0.001", "plans")
+
+
+def test_ranges_of_any_width_and_within_each_other(spark):
+    """The narrowest range counts; of equally wide ones the lowest."""
+    def number(ip: str) -> int:
+        a, b, c, d = map(int, ip.split("."))
+        return a * 2**24 + b * 2**16 + c * 2**8 + d
+
+    ranges = [(1, "9.0.0.0", "9.255.255.255", "US"), (2, "9.7.0.0", "9.7.0.255", "DE"), (3, "9.7.0.128", "9.8.0.10", "FR"),
+              (4, "9.7.0.4", "9.7.0.5", "NL"), (5, "9.7.0.5", "9.7.0.6", "BE")]
+    table = spark.createDataFrame([(i, number(lo), number(hi), land) for i, lo, hi, land in ranges],
+                                  "range_id long, ip_from_num long, ip_to_num long, country string")
+    expected = {"9.7.0.5": ("NL", 4), "9.7.0.6": ("BE", 3), "9.7.0.200": ("DE", 3), "9.8.0.10": ("FR", 2), "9.8.0.11": ("US", 1),
+                "9.255.255.255": ("US", 1), "10.0.0.0": (None, 0), "9.7.0": (None, 0), None: (None, 0)}
+    visitors = spark.createDataFrame([(ip, "old") for ip in [*expected, "9.7.0.5"]], "ip string, country string")
+    found = clean.attach_geo(visitors, "ip", table, ("country",)).collect()
+    assert len(found) == len(expected) + 1 and {r["ip"]: r["country"] for r in found} == {ip: land for ip, (land, _) in expected.items()}
+    assert {r["ip"]: r["n_ranges"] for r in clean.locate(visitors, "ip", table).collect()} == {ip: n for ip, (_, n) in expected.items()}
