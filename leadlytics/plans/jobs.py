@@ -20,7 +20,8 @@ from leadlytics.functions.time import ntz
 from leadlytics.operators import funnels, ingest, lists, scoring, subscriptions, timeseries
 from leadlytics.plans import reports
 from leadlytics.plans.warehouse import Warehouse
-from leadlytics.sources.sinks import committed, mark_committed, write_attempt, write_json
+from leadlytics.sources.landed import BROKEN, read_table, read_text_log, table_path
+from leadlytics.sources.sinks import committed, mark_committed, stored, write_attempt, write_json
 
 
 def input_version(spark: SparkSession, root: str) -> int:
@@ -178,7 +179,6 @@ def land_logs(spark: SparkSession, root: str, out: str, cfg: Config = DEFAULT_CO
     """
     from leadlytics.operators.clean import dedupe_seq, private_flag
     from leadlytics.operators.landing import land_counts, log_problem, quarantine
-    from leadlytics.sources.landed import read_table
     from leadlytics.sources.schemas import GATED_LOGS, LOG_SCHEMAS
 
     logs = {name: read_table(spark, root, name) for name in LOG_SCHEMAS}
@@ -197,6 +197,18 @@ def land_logs(spark: SparkSession, root: str, out: str, cfg: Config = DEFAULT_CO
     return land_counts(logs, cfg)
 
 
+def land_text_log(spark: SparkSession, path: str, name: str, form: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Land a log that was delivered as text: its rows go to ``<out>/<name>.parquet``, bad records to ``<out>/quarantine``.
+
+    Returns the landed rows, and the bad records with their text and the log's name.
+    """
+    rows = stored(read_text_log(spark, path, name, form), f"text-{name}")
+    rows.where(F.col(BROKEN).isNull()).drop(BROKEN).write.parquet(table_path(out, name))
+    bad = f"{out}/quarantine/{name}"
+    rows.where(F.col(BROKEN).isNotNull()).select(F.lit(name).alias("log"), F.col(BROKEN).alias("record")).write.parquet(bad)
+    return read_table(spark, out, name), spark.read.parquet(bad)
+
+
 def append_visits(spark: SparkSession, root: str, table: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Append the page visits of newly landed uploads to ``table``, resuming from its marks.
 

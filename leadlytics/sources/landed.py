@@ -8,6 +8,8 @@ file or a folder of part files, possibly partitioned by stored day.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadlytics.sources.schemas import LEDGER_SCHEMAS, LOG_SCHEMAS, REFERENCE_SCHEMAS
 
@@ -31,6 +33,33 @@ def read_beacons(spark: SparkSession, root: str, kind: str) -> DataFrame:
     return read_table(spark, root, kind)
 
 
+#: How senders write text: times in this form; CSV with a header, quotes doubled inside quotes, an empty text as ``""`` and NULL as nothing.
+TEXT_TIMES = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+CSV_FORM = {"quote": '"', "escape": '"', "lineSep": "\n", "nullValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+            "timestampNTZFormat": TEXT_TIMES}
+#: Stands for a quoted empty text while a CSV is read, which would else be taken for NULL.
+_EMPTY = "\x00empty\x00"
+BROKEN = "_broken_record"
+
+
+def read_text_log(spark: SparkSession, path: str, name: str, form: str) -> DataFrame:
+    """Scan a log that landed as JSON lines (``json``) or CSV with a header (``csv``), in the log's own columns and types.
+
+    A record that does not parse, or holds a value of another type, has its
+    text in the column ``_broken_record``, which is NULL for all others. Store the
+    rows before counting or filtering them: a value that a query does not need
+    is not parsed. Texts in CSV may hold line breaks, so each CSV file is read by one task.
+    """
+    schema = (LOG_SCHEMAS | LEDGER_SCHEMAS)[name]
+    reader = spark.read.schema(StructType(list(schema.fields)).add(BROKEN, "string")).options(
+        mode="PERMISSIVE", columnNameOfCorruptRecord=BROKEN)
+    if form == "json":
+        return reader.option("timestampNTZFormat", TEXT_TIMES).json(path)
+    rows = reader.options(**CSV_FORM, header="true", multiLine="true", emptyValue=_EMPTY, columnPruning="false").csv(path)
+    return rows.select(*[F.when(F.col(f.name) == _EMPTY, "").otherwise(F.col(f.name)).alias(f.name)
+                         if f.dataType.typeName() == "string" else f.name for f in rows.schema])
+
+
 def read_log_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Open a landed log as a file stream with its explicit schema.
 
