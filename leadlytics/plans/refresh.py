@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlytics.config import DEFAULT_CONFIG, Config
@@ -28,7 +28,7 @@ from leadlytics.plans.jobs import table_step
 from leadlytics.plans.warehouse import Warehouse
 from leadlytics.sources.landed import read_table
 from leadlytics.sources.schemas import LOG_SCHEMAS
-from leadlytics.sources.sinks import committed, mark_committed
+from leadlytics.sources.sinks import committed, current_rows, mark_committed
 
 #: Columns that name what a stored row replaces; rows of the other tables are only ever added.
 REPLACED_BY = {"latest_history": "user_code", "build_page_catalog": "url", "backfill_page_visits": "user_code",
@@ -57,8 +57,7 @@ def stored_rows(spark: SparkSession, out: str, name: str, before: int | None = N
 
 def current(rows: DataFrame, key: str) -> DataFrame:
     """Rows of the newest delivery that holds their key."""
-    newest = F.max("delivery").over(Window.partitionBy(key))
-    return rows.withColumn("_newest", newest).where(F.col("delivery") == F.col("_newest")).drop("_newest")
+    return current_rows(rows, key, "delivery")
 
 
 def having(rows: DataFrame, key: str, keys: DataFrame, how: str = "left_semi") -> DataFrame:

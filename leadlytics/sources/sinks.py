@@ -91,3 +91,9 @@ def upsert(current: DataFrame | None, changes: DataFrame, keys: Sequence[str], o
     merged = changes if current is None else current.unionByName(changes)
     newest = Window.partitionBy(*keys).orderBy(F.col(order).desc())
     return merged.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).drop("_n")
+
+
+def current_rows(rows: DataFrame, key: str | Sequence[str], version: str) -> DataFrame:
+    """Of a table that only grows, the rows of the newest version that holds their key."""
+    newest = F.max(version).over(Window.partitionBy(*([key] if isinstance(key, str) else key)))
+    return rows.withColumn("_newest", newest).where(F.col(version) == F.col("_newest")).drop("_newest")

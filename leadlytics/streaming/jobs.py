@@ -7,10 +7,8 @@
   micro-batch merges into versioned tables.
 * ``stream_page_visits`` — per-user high-water marks kept in
   ``applyInPandasWithState``; only unseen history entries are emitted.
-* ``stream_subscriptions`` — plan history recomputed for the emails touched
-  by each micro-batch.
-* ``stream_sessions`` — login/logout pairing recomputed for the touched
-  (user id, email) keys.
+* ``stream_subscriptions`` and ``stream_sessions`` — plan history per email and
+  login sessions per user, from what the state store holds about each key.
 * ``stream_daily_counts`` — live leads per local day and site with a 7-day
   lateness bound.
 
@@ -20,7 +18,7 @@ same output folder resumes from its checkpoints.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +34,9 @@ from leadlytics.operators.clean import attach_geo, dedupe_seq, exclude_internal,
 from leadlytics.operators.ordering import running_max_before
 from leadlytics.sources.landed import read_log_stream, read_table
 from leadlytics.sources.schemas import LOG_SCHEMAS
+from leadlytics.sources.sinks import current_rows
 from leadlytics.streaming.common import AppendTable, VersionedTable, batch_writer, envelope, run_to_end
+from leadlytics.streaming.keyed import login_sessions, plan_versions, use_state_store, with_duration, with_plan_flags
 
 
 def _event_time(df: DataFrame) -> DataFrame:
@@ -136,9 +136,13 @@ _VISITOR_COLUMNS = {**{f.name: f.dataType.simpleString() for f in LOG_SCHEMAS["h
 LEAD_TABLE_COLUMNS = ingest.LEAD_COLUMNS + ("loginuser",)
 
 
+_FIRST_VISITS = ("ip string, site string, _f struct<seq:bigint,url:string,refer_url:string,received_at:timestamp_ntz>, "
+                 "kept boolean, batch long")
+
+
 def _visitor_batch(spark: SparkSession, out: str, bots: DataFrame, ip_ranges: DataFrame, cfg: Config):
     leads_table = AppendTable(out, "leads")
-    prospects_table = VersionedTable(out, "prospects_state")
+    firsts_table = AppendTable(out, "first_visits")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         known = leads_table.read(spark, _lead_schema(spark, ip_ranges), before=batch_id)
@@ -160,18 +164,16 @@ def _visitor_batch(spark: SparkSession, out: str, bots: DataFrame, ip_ranges: Da
                                        keep_login=True)
         leads_table.append(new_leads.select(*LEAD_TABLE_COLUMNS), batch_id)
         all_leads = leads_table.read(spark, _lead_schema(spark, ip_ranges), before=batch_id + 1)
-        # First touch: the pair's earliest hit so far, kept while it precedes the pair's first lead.
-        seen = prospects_table.read(spark, before=batch_id)
+        # First touch: the earliest hit so far of each pair that this batch has hits or leads of.
         rows = ingest.non_bot_hits(hits, bots, cfg, dedupe=False).select(
             "ip", "site", F.struct("seq", "url", "refer_url", "received_at").alias("_f"))
-        if seen is not None:
-            rows = rows.unionByName(seen.select("ip", "site", "_f"))
-        firsts = rows.groupBy("ip", "site").agg(F.min("_f").alias("_f"))
+        touched = rows.select("ip", "site").union(new_leads.select("ip", "site").where("ip IS NOT NULL AND site IS NOT NULL")).distinct()
+        seen = firsts_table.read(spark, _FIRST_VISITS, before=batch_id).join(touched, ["ip", "site"], "left_semi")
+        firsts = rows.unionByName(seen.select("ip", "site", "_f")).groupBy("ip", "site").agg(F.min("_f").alias("_f"))
         pairs = ingest.first_lead_per_pair(all_leads)
-        kept = (firsts.join(pairs, (F.col("ip") == F.col("_l_ip")) & (F.col("site") == F.col("_l_site")), "left")
-                .where(F.col("_first_lead_seq").isNull() | (F.col("_f.seq") < F.col("_first_lead_seq")))
-                .select("ip", "site", "_f"))
-        prospects_table.write(kept, batch_id)
+        kept = F.col("_first_lead_seq").isNull() | (F.col("_f.seq") < F.col("_first_lead_seq"))
+        firsts = firsts.join(pairs, (F.col("ip") == F.col("_l_ip")) & (F.col("site") == F.col("_l_site")), "left")
+        firsts_table.append(firsts.select("ip", "site", "_f", kept.alias("kept"), F.lit(batch_id).cast("long").alias("batch")), batch_id)
 
     return handle
 
@@ -202,12 +204,8 @@ def stream_visitors(spark: SparkSession, root: str, out: str, cfg: Config = DEFA
     q = (feed.writeStream.foreachBatch(batch_writer(_visitor_batch(spark, out, bots, ip_ranges, cfg)))
          .option("checkpointLocation", f"{out}/_checkpoints/visitors").trigger(availableNow=True).start())
     run_to_end([q])
-    state = VersionedTable(out, "prospects_state").read(spark)
-    if state is None:
-        return prospects_from_state(spark.createDataFrame(
-            [], "ip string, site string, _f struct<seq:bigint,url:string,refer_url:string,"
-                "received_at:timestamp_ntz>"), ip_ranges)
-    return prospects_from_state(state, ip_ranges)
+    state = current_rows(AppendTable(out, "first_visits").read(spark, _FIRST_VISITS), ["ip", "site"], "batch")
+    return prospects_from_state(state.where("kept"), ip_ranges)
 
 
 def streamed_leads(spark: SparkSession, out: str, ip_ranges: DataFrame) -> DataFrame:
@@ -272,94 +270,41 @@ def stream_page_visits(spark: SparkSession, root: str, out: str, cfg: Config = D
 # ---------------------------------------------------------------------------
 
 
-def _subscription_batch(spark: SparkSession, out: str, plans: DataFrame):
-    posts_table = AppendTable(out, "plan_posts")
-    versions = VersionedTable(out, "subscriptions")
-    schema = LOG_SCHEMAS["plan_changes"]
+def _changed_rows(spark: SparkSession, out: str, name: str, changes: DataFrame, finish: Callable[[DataFrame], DataFrame],
+                  key: str) -> DataFrame:
+    """Run a stream of changed rows to its end, adding each batch to a table; returns the newest rows of every key."""
+    table = AppendTable(out, name)
+    schema = finish(spark.createDataFrame([], changes.schema)).withColumn("batch", F.lit(0).cast("long")).schema
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        posts_table.append(batch.dropDuplicates(["seq"]), batch_id)
-        touched = (batch.select(F.lower(F.trim("email")).alias("_t_email")).where(F.col("_t_email").isNotNull())
-                   .distinct())
-        posts = posts_table.read(spark, schema, before=batch_id + 1).dropDuplicates(["seq"])
-        mine = posts.join(touched, F.lower(F.trim("email")) == F.col("_t_email"), "left_semi")
-        rebuilt = ingest.subscription_history(mine, plans)
-        previous = versions.read(spark, before=batch_id)
-        if previous is not None:
-            rebuilt = previous.join(touched, F.col("email") == F.col("_t_email"), "left_anti").unionByName(rebuilt)
-        versions.write(rebuilt, batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.append(finish(batch).withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
 
-    return handle
+    run_to_end([changes.writeStream.foreachBatch(store).outputMode("update").option("checkpointLocation", f"{out}/_checkpoints/{name}")
+                .trigger(availableNow=True).start()])
+    return current_rows(table.read(spark, schema), key, "batch").drop("batch")
 
 
 def stream_subscriptions(spark: SparkSession, root: str, out: str, cfg: Config = DEFAULT_CONFIG,
                          max_files: int | None = None) -> DataFrame:
-    """Maintain the plan history, rewriting the versions of each touched email per batch."""
+    """Maintain the plan history; a batch reads and writes only the emails that post in it."""
+    use_state_store(spark)
     plans = read_table(spark, root, "plans")
-    q = (read_log_stream(spark, root, "plan_changes", max_files).writeStream
-         .foreachBatch(batch_writer(_subscription_batch(spark, out, plans)))
-         .option("checkpointLocation", f"{out}/_checkpoints/subscriptions").trigger(availableNow=True).start())
-    run_to_end([q])
-    table = VersionedTable(out, "subscriptions").read(spark)
-    if table is None:
-        return ingest.subscription_history(spark.createDataFrame([], LOG_SCHEMAS["plan_changes"]), plans)
-    return table
+    versions = plan_versions(read_log_stream(spark, root, "plan_changes", max_files))
+    return _changed_rows(spark, out, "subscriptions", versions, lambda rows: with_plan_flags(rows, plans), "email")
 
 
 # ---------------------------------------------------------------------------
 # Sessions
 # ---------------------------------------------------------------------------
 
-_SESSION_COLUMNS = {**{f.name: f.dataType.simpleString() for f in LOG_SCHEMAS["login_beacons"].fields},
-                    **{f.name: f.dataType.simpleString() for f in LOG_SCHEMAS["logout_beacons"].fields}}
-
-
-def _session_batch(spark: SparkSession, out: str, cfg: Config):
-    feed_table = AppendTable(out, "session_feed")
-    sessions = VersionedTable(out, "sessions")
-    fields = {f.name: f for f in LOG_SCHEMAS["login_beacons"].fields}
-    fields.update({f.name: f for f in LOG_SCHEMAS["logout_beacons"].fields})
-    feed_schema = StructType([StructField("kind", StringType())] + list(fields.values()))
-
-    def key(df: DataFrame) -> DataFrame:
-        return df.select(F.col("user_id").alias("_k_user"), F.lower(F.trim("email_id")).alias("_k_email"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        feed_table.append(batch.select(*feed_schema.fieldNames()), batch_id)
-        touched = key(batch).distinct()
-        feed = feed_table.read(spark, feed_schema, before=batch_id + 1)
-        on_key = ((F.col("user_id") == F.col("_k_user")) & (F.lower(F.trim("email_id")) == F.col("_k_email")))
-        mine = feed.join(touched, on_key, "left_semi")
-        logins = mine.where(F.col("kind") == "login").select(*LOG_SCHEMAS["login_beacons"].fieldNames())
-        logouts = mine.where(F.col("kind") == "logout").select(*LOG_SCHEMAS["logout_beacons"].fieldNames())
-        # Logins without a full key can never be closed: take them from this batch as they are.
-        loose = batch.where((F.col("kind") == "login") & (F.col("user_id").isNull() | F.col("email_id").isNull()))
-        logins = logins.unionByName(loose.select(*LOG_SCHEMAS["login_beacons"].fieldNames()))
-        rebuilt = ingest.build_sessions(logins.dropDuplicates(["seq"]), logouts.dropDuplicates(["seq"]), cfg)
-        previous = sessions.read(spark, before=batch_id)
-        if previous is not None:
-            kept = previous.join(touched, (F.col("osuser_id") == F.col("_k_user")) & (F.col("email") == F.col("_k_email")),
-                                 "left_anti").join(rebuilt.select(F.col("id").alias("_r_id")),
-                                                   F.col("id") == F.col("_r_id"), "left_anti")
-            rebuilt = kept.unionByName(rebuilt)
-        sessions.write(rebuilt, batch_id)
-
-    return handle
-
 
 def stream_sessions(spark: SparkSession, root: str, out: str, cfg: Config = DEFAULT_CONFIG,
                     max_files: int | None = None) -> DataFrame:
-    """Pair logins and logouts into sessions, updating the rows of touched keys per batch."""
-    feed = envelope({"login": read_log_stream(spark, root, "login_beacons", max_files),
-                     "logout": read_log_stream(spark, root, "logout_beacons", max_files)}, _SESSION_COLUMNS)
-    q = (feed.writeStream.foreachBatch(batch_writer(_session_batch(spark, out, cfg)))
-         .option("checkpointLocation", f"{out}/_checkpoints/sessions").trigger(availableNow=True).start())
-    run_to_end([q])
-    table = VersionedTable(out, "sessions").read(spark)
-    if table is None:
-        empty = spark.createDataFrame([], LOG_SCHEMAS["login_beacons"])
-        return ingest.build_sessions(empty, spark.createDataFrame([], LOG_SCHEMAS["logout_beacons"]), cfg)
-    return table
+    """Pair logins and logouts into sessions; a batch reads and writes only the users it has beacons of."""
+    use_state_store(spark)
+    sessions = login_sessions(ingest.login_rows(read_log_stream(spark, root, "login_beacons", max_files), cfg),
+                              ingest.logout_rows(read_log_stream(spark, root, "logout_beacons", max_files), cfg))
+    return _changed_rows(spark, out, "sessions", sessions, with_duration, "id")
 
 
 # ---------------------------------------------------------------------------

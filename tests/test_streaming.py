@@ -135,3 +135,25 @@ def test_late_leads_are_judged_by_all_rows_of_the_log(spark, scratch, cuts):
             "append").parquet(f"{landed}/lead_submissions.parquet")
         found = jobs.stream_daily_counts(spark, landed, out)
     assert [tuple(r) for r in found.collect()] == [(dt.date(2024, 3, 13), "product.example.com", 1)]
+
+
+def test_a_batch_writes_only_the_keys_it_touches(spark, scratch):
+    """A later post of one email, out of order and delivered twice, changes the history of that email alone."""
+    import datetime as dt
+
+    landed, out = f"{scratch}/plans", f"{scratch}/plans-out"
+    schema = LOG_SCHEMAS["plan_changes"]
+    read_table(spark, f"{data_dir()}/sf0.001", "plans").coalesce(1).write.parquet(f"{landed}/plans.parquet")
+
+    def land(posts):
+        rows = [(seq, dt.datetime(2024, 1, 1, 0, 0, seq), email, f"name {seq}", plan, "Active", "Owner", None, None) for seq, email, plan in posts]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{landed}/plan_changes.parquet")
+        return jobs.stream_subscriptions(spark, landed, out)
+
+    land([(1, "a@example.com", 1), (4, "a@example.com", 5), (2, "b@example.com", 5), (5, None, 5)])
+    found = land([(3, "A@example.com ", 12), (4, "a@example.com", 5)])
+    columns = ["id", "email", "name", "plan_id", "current_active", "upgrade_status", "downgrade_status"]
+    whole = jobs.ingest.subscription_history(read_table(spark, landed, "plan_changes").dropDuplicates(["seq"]), read_table(spark, landed, "plans"))
+    assert spark_rows(found.select(*columns))[1] == spark_rows(whole.select(*columns))[1] and found.count() == 4
+    batches = spark.read.parquet(f"{out}/subscriptions/batch=1/*")
+    assert {r["email"] for r in batches.collect()} == {"a@example.com"}
