@@ -9,7 +9,8 @@ Order-dependent rules are expressed as aggregates or windows over ``seq``:
   aggregate and no join of the raw hits;
 * per-user high-water marks become a running maximum over uploads;
 * as-of matches (logout to login, beacon to plan version) become a union of
-  both feeds and a ``last(..., ignorenulls)`` window.
+  both feeds and the last known value before each row, found in stretches of
+  the log so that no task holds all rows of a busy user.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from leadlytics.functions.time import parse_client_time
 from leadlytics.operators.clean import (
     GEO_COLUMNS, attach_geo, bot_list, clean_log, gate_private,
 )
-from leadlytics.operators.ordering import numeric_buckets
+from leadlytics.operators.ordering import last_known, numeric_buckets
 from leadlytics.sources.schemas import HISTORY_BLOB
 
 # ---------------------------------------------------------------------------
@@ -167,6 +168,8 @@ def prospect_hits(hits: DataFrame, leads: DataFrame, bots: DataFrame, cfg: Confi
 
 #: The log is cut into this many stretches, in each of which a prospect's visits are listed before its lists are joined.
 VISIT_STRETCHES = 32
+#: A user's posts and beacons are matched in this many stretches of the log.
+SCAN_STRETCHES = 16
 
 
 def visit_stretches(hits: DataFrame, leads: DataFrame, bots: DataFrame, cfg: Config) -> DataFrame:
@@ -392,35 +395,36 @@ def subscription_history(changes: DataFrame, plans: DataFrame) -> DataFrame:
     A post opens a version when it is the email's first or changes the plan.
     Only the email's last version is current and only it carries an upgrade or
     downgrade flag (equal rank counts as a downgrade). Name and dates on every
-    version come from the email's last post. Both windows share one
-    partitioning by email, so the feed is shuffled once.
+    version come from the email's last post.
     """
-    return plan_versions(plan_posts(changes), plans)
+    return plan_versions(plan_posts(changes), plans, scan_stretch(changes))
 
 
-def plan_versions(posts: DataFrame, plans: DataFrame) -> DataFrame:
+def scan_stretch(log: DataFrame) -> Column:
+    """Stretch of the log that a ``seq`` lies in; earlier and later ones count to the first and last stretch."""
+    return numeric_buckets(log, "seq", SCAN_STRETCHES)
+
+
+def plan_versions(posts: DataFrame, plans: DataFrame, stretch: Column) -> DataFrame:
     """Plan history of cleaned posts. Versions found earlier may stand in for the posts they came from."""
-    ranks = plans.select(F.col("plan_id").alias("_r_plan"), F.col("plan_sequence").alias("_rank"))
-    posts = posts.join(ranks, F.col("plan_id") == F.col("_r_plan"), "left")
-    by_seq = Window.partitionBy("email").orderBy("seq")
-    whole = Window.partitionBy("email")
-    last_post = F.max_by(F.struct("name", "signed_up_ts", "last_login_ts"), "seq").over(whole)
-    marked = (posts
-              .withColumn("_prev_plan", F.lag("plan_id").over(by_seq))
-              .withColumn("_n", F.row_number().over(by_seq))
-              .withColumn("_last", last_post))
-    versions = marked.where((F.col("_n") == 1) | ~F.col("plan_id").eqNullSafe(F.col("_prev_plan")))
-    versions = (versions
-                .withColumn("_rank", F.coalesce("_rank", F.lit(0)))
-                .withColumn("_prev_rank", F.lag("_rank").over(by_seq))
-                .withColumn("current_active", F.lead("seq").over(by_seq).isNull()))
-    has_prev = F.col("current_active") & F.col("_prev_rank").isNotNull()
+    posts = posts.withColumn("_plan", F.struct("plan_id"))
+    posts = last_known(posts, ["email"], "seq", "_plan", "_before", stretch, inclusive=False)
+    # The post before a version has the plan of the version before.
+    opens = F.col("_before").isNull() | ~F.col("plan_id").eqNullSafe(F.col("_before.plan_id"))
+    latest = posts.groupBy(F.col("email").alias("_email")).agg(
+        F.max_by(F.struct("name", "signed_up_ts", "last_login_ts"), "seq").alias("_last"), F.max(F.when(opens, F.col("seq"))).alias("_current"))
+    rank = lambda name: plans.select(F.col("plan_id").alias(f"_{name}_plan"), F.coalesce("plan_sequence", F.lit(0)).alias(f"_{name}"))
+    versions = (posts.where(opens).join(latest, F.col("email") == F.col("_email"))
+                .join(rank("rank"), F.col("plan_id") == F.col("_rank_plan"), "left")
+                .join(rank("prev_rank"), F.col("_before.plan_id") == F.col("_prev_rank_plan"), "left")
+                .withColumn("current_active", F.col("seq") == F.col("_current")))
+    has_prev = F.col("current_active") & F.col("_before").isNotNull()
+    higher = F.coalesce("_rank", F.lit(0)) > F.coalesce("_prev_rank", F.lit(0))
     return versions.select(
         F.col("seq").alias("id"), "email",
         F.col("_last.name").alias("name"),
         "plan_id", "plan_status", "user_type", "current_active",
-        (has_prev & (F.col("_rank") > F.col("_prev_rank"))).alias("upgrade_status"),
-        (has_prev & (F.col("_rank") <= F.col("_prev_rank"))).alias("downgrade_status"),
+        (has_prev & higher).alias("upgrade_status"), (has_prev & ~higher).alias("downgrade_status"),
         F.col("_last.signed_up_ts").alias("signed_up_date"),
         F.col("_last.last_login_ts").alias("last_login_date"),
         F.col("received_at").alias("created"))
@@ -443,20 +447,19 @@ def build_sessions(logins: DataFrame, logouts: DataFrame, cfg: Config) -> DataFr
 
     A logout applies to the newest earlier login of the same (user id, email);
     of several logouts for one login the last wins. The as-of match is a union
-    of both feeds and a running ``last(login, ignorenulls)`` per key.
+    of both feeds and the last login known at each logout.
     """
-    return pair_sessions(login_rows(logins, cfg), logout_rows(logouts, cfg)).drop("closed")
+    return pair_sessions(login_rows(logins, cfg), logout_rows(logouts, cfg), scan_stretch(logins)).drop("closed")
 
 
-def pair_sessions(li: DataFrame, lo: DataFrame) -> DataFrame:
+def pair_sessions(li: DataFrame, lo: DataFrame, stretch: Column) -> DataFrame:
     """Sessions of cleaned logins and logouts; ``closed`` tells whether any logout applies."""
     lo = lo.where(F.col("user_id").isNotNull() & F.col("email").isNotNull())
     feed = (li.where(F.col("user_id").isNotNull() & F.col("email").isNotNull())
             .select("user_id", "email", "seq", F.col("seq").alias("_login"), F.lit(None).cast("timestamp_ntz").alias("_out"))
             .unionByName(lo.select("user_id", "email", "seq", F.lit(None).cast("long").alias("_login"),
                                    F.col("t").alias("_out"))))
-    upto = Window.partitionBy("user_id", "email").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    matched = feed.withColumn("_target", F.last("_login", ignorenulls=True).over(upto))
+    matched = last_known(feed, ["user_id", "email"], "seq", "_login", "_target", stretch)
     closes = (matched.where(F.col("_login").isNull() & F.col("_target").isNotNull())
               .groupBy("_target").agg(F.max_by("_out", "seq").alias("last_logout")))
     sessions = li.join(closes, F.col("seq") == F.col("_target"), "left")
@@ -482,8 +485,7 @@ def stamp_activity(subscriptions: DataFrame, changes: DataFrame, logins: DataFra
     feed = (versions.select("email", F.col("id").alias("seq"), F.col("id").alias("_version"),
                             F.lit(None).cast("string").alias("_kind"), F.lit(None).cast("timestamp_ntz").alias("t"))
             .unionByName(beacons.select("email", "seq", F.lit(None).cast("long").alias("_version"), "_kind", "t")))
-    upto = Window.partitionBy("email").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    matched = (feed.withColumn("_target", F.last("_version", ignorenulls=True).over(upto))
+    matched = (last_known(feed, ["email"], "seq", "_version", "_target", scan_stretch(logins))
                .where(F.col("_kind").isNotNull() & F.col("_target").isNotNull()))
     writes = matched.groupBy("_target").agg(
         F.max_by(F.struct("seq", "t"), F.when(F.col("_kind") == "login", F.col("seq"))).alias("_login"),

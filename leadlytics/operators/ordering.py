@@ -138,3 +138,19 @@ def group_positions(df: DataFrame, keys: list[str], order: str, name: str = "pos
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0))).drop("_size")
     out = numbered.join(offsets, ["_bucket", *keys])
     return out.withColumn(name, (F.col("_offset") + F.col("_pos")).cast("int")).drop("_bucket", "_pos", "_offset")
+
+
+def last_known(df: DataFrame, keys: Sequence[str], order: str, value: str, name: str, bucket: Column, inclusive: bool = True) -> DataFrame:
+    """Add the last non-NULL ``value`` of each row's group up to it (or, if not ``inclusive``, before it).
+
+    ``bucket`` cuts the order into stretches, so a group that holds a large
+    share of all rows is scanned by many tasks. Each stretch starts with what
+    the earlier ones ended with, from a table of at most one row per group and stretch.
+    """
+    ranged = df.withColumn("_bucket", bucket)
+    within = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    ends = ranged.groupBy(*keys, "_bucket").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias("_end"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.withColumn("_carried", F.last("_end", ignorenulls=True).over(earlier)).drop("_end")
+    found = ranged.withColumn(name, F.last(value, ignorenulls=True).over(within)).join(carried, [*keys, "_bucket"])
+    return found.withColumn(name, F.coalesce(name, "_carried")).drop("_bucket", "_carried")

@@ -153,7 +153,7 @@ def take_delivery(spark: SparkSession, root: str, out: str, after: int, upto: in
             posts = posts.unionByName(versions.select(
                 F.col("id").alias("seq"), "email", "name", "plan_id", "plan_status", "user_type", F.col("signed_up_date").alias("signed_up_ts"),
                 F.col("last_login_date").alias("last_login_ts"), F.col("created").alias("received_at")))
-        return ingest.plan_versions(posts, new.plans)
+        return ingest.plan_versions(posts, new.plans, ingest.scan_stretch(new.plan_log))
 
     def changed_sessions() -> DataFrame:
         logins, logouts = ingest.login_rows(new.login_log, cfg), ingest.logout_rows(new.logout_log, cfg)
@@ -163,7 +163,7 @@ def take_delivery(spark: SparkSession, root: str, out: str, after: int, upto: in
             last = known.join(keys, (F.col("email") == F.col("_email")) & (F.col("osuser_id") == F.col("_user")), "left_semi").groupBy(
                 "email", F.col("osuser_id").alias("user_id")).agg(F.max(F.struct(F.col("id").alias("seq"), F.col("last_login").alias("t"))).alias("_last"))
             logins = logins.unionByName(last.select("_last.seq", "email", "user_id", "_last.t"))
-        return ingest.pair_sessions(logins, logouts).where((F.col("id") > after) | F.col("closed")).drop("closed")
+        return ingest.pair_sessions(logins, logouts, ingest.scan_stretch(new.login_log)).where((F.col("id") > after) | F.col("closed")).drop("closed")
 
     # These need nothing from one another, so the cluster can work on them at the same time.
     steps = (visitors, browsing, facts, lambda: add("subscription_history", changed_plans), lambda: add("build_sessions", changed_sessions))

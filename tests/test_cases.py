@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from leadlytics.config import DEFAULT_CONFIG as CFG
 from leadlytics.functions.text import page_label, referrer_label
 from leadlytics.functions.time import in_local_period, parse_client_time, visitor_to_utc, week_of_month
-from leadlytics.operators import clean, funnels, ingest, lists, paths, timeseries
+from leadlytics.operators import clean, funnels, ingest, lists, ordering, paths, timeseries
 from leadlytics.operators.ordering import global_rank, running_max_before, wrap_neighbours
 from leadlytics.sources import schemas as S
 
@@ -312,3 +312,16 @@ def test_ranges_of_any_width_and_within_each_other(spark):
     found = clean.attach_geo(visitors, "ip", table, ("country",)).collect()
     assert len(found) == len(expected) + 1 and {r["ip"]: r["country"] for r in found} == {ip: land for ip, (land, _) in expected.items()}
     assert {r["ip"]: r["n_ranges"] for r in clean.locate(visitors, "ip", table).collect()} == {ip: n for ip, (_, n) in expected.items()}
+
+
+def test_last_known_values_cross_stretches(spark):
+    """One busy key and one with a single row, over stretches without any value."""
+    rows = [("busy", k, k if k % 17 == 3 else None) for k in range(200)] + [("rare", 150, None)]
+    df = spark.createDataFrame(rows, "key string, seq long, value long")
+    for inclusive in (True, False):
+        found = ordering.last_known(df, ["key"], "seq", "value", "known", F.expr("seq DIV 7"), inclusive)
+        expected, last = {}, None
+        for key, seq, value in rows[:200]:
+            before, last = last, value if value is not None else last
+            expected[key, seq] = last if inclusive else before
+        assert {(r["key"], r["seq"]): r["known"] for r in found.collect()} == expected | {("rare", 150): None}
