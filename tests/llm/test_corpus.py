@@ -135,6 +135,35 @@ def test_contamination_matches_a_plain_search(spark, docs):
     assert kept.columns == docs.columns and kept.where("doc_id = 8").count() == 0 and kept.count() == docs.count() - 2
 
 
+@pytest.mark.parametrize("part_bytes", [8_000_000, 300])
+def test_contamination_equals_a_search_for_every_window(spark, monkeypatch, part_bytes):
+    """Few different words, so that items overlap, repeat and touch in the texts; the set is searched whole and in parts."""
+    monkeypatch.setattr(decontamination, "PART_BYTES", part_bytes)
+    draw = random.Random(12)
+    source = [draw.choice("abcd") + draw.choice("xyz") for _ in range(400)]
+    items = [(k, " ".join(source[a:a + draw.choice([3, 13, 16, 30])])) for k, a in enumerate(draw.sample(range(380), 30))]
+    texts = [" ".join(sum((source[a:a + draw.randint(2, 40)] for a in draw.sample(range(380), 3)), [])) for _ in range(60)]
+    rows = [(None if k % 20 == 3 else k // 2, text, k) for k, text in enumerate([*texts, None, "", texts[0]])]
+    found = decontamination.find_contamination(spark.createDataFrame(rows, "doc_id long, text string, row int"),
+                                               spark.createDataFrame(items, "item_id long, text string"))
+    expected = []
+    for doc_id, text, _ in rows:
+        words, hit, matched, longest = (text or "").split(), set(), set(), 0
+        for item, passage in items:
+            item_words = passage.split()
+            for size in range(min(13, len(item_words)), len(item_words) + 1):
+                for a in range(len(item_words) - size + 1):
+                    places = [p for p in range(len(words) - size + 1) if words[p:p + size] == item_words[a:a + size]]
+                    if places:
+                        longest = max(longest, size)
+                        matched.add(item)
+                        hit |= {p + k for p in places for k in range(size)}
+        expected.append((doc_id, len(words), len(hit), longest, sorted(matched),
+                         [p for p in sorted(hit) if p - 1 not in hit], [p + 1 for p in sorted(hit) if p + 1 not in hit]))
+    got = [tuple(r) for r in found.collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str) and any(row[3] > 13 for row in got)
+
+
 def test_mix_reaches_targets_and_repeats(spark):
     rows = [(i, prose(i, 40), s) for i, s in enumerate(["a"] * 300 + ["b"] * 100 + ["c"] * 10 + [None] * 60)]
     df = spark.createDataFrame([*rows, (900, "", "a"), (901, None, "b")], "doc_id long, text string, source string")
