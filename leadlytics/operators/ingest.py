@@ -76,6 +76,15 @@ def admitted_posts(submissions: DataFrame, cfg: Config) -> DataFrame:
     return joined.where(~F.coalesce(rejected, F.lit(False))).drop("_saas_email", "_first_saas_seq")
 
 
+def without_known_customers(posts: DataFrame, leads: DataFrame | None, cfg: Config) -> DataFrame:
+    """New form posts without the self-hosted ones whose email an earlier lead of a SaaS domain has."""
+    if leads is None:
+        return posts
+    known = leads.where(F.col("site").contains(cfg.saas_site)).select(F.col("email").alias("_known")).distinct()
+    return posts.join(known, (F.lower(F.trim("email")) == F.col("_known"))
+                      & (F.lower(F.trim("ostype")) == cfg.self_hosted_ostype), "left_anti")
+
+
 LEAD_COLUMNS = ("lead_id", "user_code", "site", "referrer", "name", "email", "phone", "want_to_start",
                 "typeapps", "description", "ip", "page_name", "created") + GEO_COLUMNS
 

@@ -39,7 +39,7 @@ def _committed_path(spark: SparkSession, folder: str, version: int) -> str | Non
 
 
 def table_step(spark: SparkSession, out: str, name: str, version: int, build: Callable[[], DataFrame],
-          day_col: str | None = None) -> tuple[DataFrame, str]:
+               day_col: str | None = None) -> tuple[DataFrame, str]:
     """Build one table unless a committed write of it over this input exists; returns it and its path.
 
     Each attempt writes to its own folder and is marked committed afterwards,
@@ -53,8 +53,9 @@ def table_step(spark: SparkSession, out: str, name: str, version: int, build: Ca
             df = df.withColumn("day", F.to_date(day_col))
         path = write_attempt(df, folder, "day" if day_col else None)
         mark_committed(spark, f"{folder}/_committed", version, path)
-    table = spark.read.parquet(path)
-    return (table.drop("day") if day_col else table), path
+    if day_col:  # an empty table has no day's folder to take the columns from
+        return spark.read.schema(build().schema).parquet(path).drop("day"), path
+    return spark.read.parquet(path), path
 
 
 REFRESH_ORDER = ("leads", "prospects", "prospect_visits", "latest_history", "page_catalog", "page_visits",

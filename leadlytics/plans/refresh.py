@@ -21,6 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadlytics.config import DEFAULT_CONFIG, Config
 from leadlytics.operators import ingest
@@ -48,11 +49,18 @@ class Delivery(Warehouse):
         return rows.where((F.col("seq") > self.after) & (F.col("seq") <= self.upto)) if name in LOG_SCHEMAS else rows
 
 
-def stored_rows(spark: SparkSession, out: str, name: str, before: int | None = None) -> DataFrame | None:
-    """What all deliveries, or those before one, added to a table; None if there was none."""
+def stored_rows(spark: SparkSession, out: str, name: str, before: int | None = None, schema: StructType | None = None) -> DataFrame | None:
+    """What all deliveries, or those before one, added to a table; None if there was none.
+
+    Tables in folders by day need their ``schema``, as empty ones have no file.
+    """
     marks = committed(spark, f"{out}/{name}/_committed", before)
     paths = [] if marks is None else [r["path"] for r in marks.groupBy("key").agg(F.min("path").alias("path")).collect()]
-    return spark.read.parquet(*paths) if paths else None
+    if not paths:
+        return None
+    if schema is None:
+        return spark.read.parquet(*paths)
+    return spark.read.schema(schema).option("basePath", f"{out}/{name}").parquet(*paths).drop("attempt")
 
 
 def current(rows: DataFrame, key: str) -> DataFrame:
@@ -79,12 +87,7 @@ def take_delivery(spark: SparkSession, root: str, out: str, after: int, upto: in
         return spark.createDataFrame([], like.schema) if rows is None else rows
 
     def new_leads() -> DataFrame:
-        known = stored_rows(spark, out, "build_leads", before=upto)
-        posts = new.lead_log
-        if known is not None:
-            saas = known.where(F.col("site").contains(cfg.saas_site)).select(F.col("email").alias("_email")).distinct()
-            posts = posts.join(saas, (F.lower(F.trim("email")) == F.col("_email"))
-                               & (F.lower(F.trim("ostype")) == cfg.self_hosted_ostype), "left_anti")
+        posts = ingest.without_known_customers(new.lead_log, stored_rows(spark, out, "build_leads", before=upto), cfg)
         return ingest.build_leads(posts, new.ip_ranges, cfg, keep_login=True)
 
     leads, older_leads = add("build_leads", new_leads)
@@ -181,7 +184,8 @@ def seq_range(spark: SparkSession, root: str) -> tuple[int, int]:
     return tuple(every.agg(F.coalesce(F.min("low"), F.lit(0)), F.coalesce(F.max("high"), F.lit(0))).first())
 
 
-def refresh(spark: SparkSession, root: str, out: str, upto: int | None = None, cfg: Config = DEFAULT_CONFIG) -> None:
+def refresh(spark: SparkSession, root: str, out: str, upto: int | None = None, cfg: Config = DEFAULT_CONFIG,
+            take: Callable[[SparkSession, str, str, int, int, Config], None] = take_delivery) -> None:
     """Bring the tables under ``out`` up to date with the logs under ``root``, up to some ``seq`` (by default all rows).
 
     All logs must have landed up to there. Rows that an earlier call took are
@@ -198,7 +202,7 @@ def refresh(spark: SparkSession, root: str, out: str, upto: int | None = None, c
     for bound in [*sorted(k for k in marks("started") if k > done), upto]:
         if bound > done:
             mark_committed(spark, f"{out}/_started", bound, out)
-            take_delivery(spark, root, out, done, bound, cfg)
+            take(spark, root, out, done, bound, cfg)
             mark_committed(spark, f"{out}/_finished", bound, out)
             done = bound
 

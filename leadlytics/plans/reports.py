@@ -640,6 +640,17 @@ def incremental_refresh(spark, root):
     return refresh.table_sizes(refresh.refreshed_tables(spark, out))
 
 
+def append_daily_facts(spark, root):
+    """Days of the fact tables after the logs have landed in three deliveries, each appended when it arrives."""
+    from leadlytics.plans import daily, refresh
+
+    out = _stream_folder(spark, "append_daily_facts")
+    first, last = refresh.seq_range(spark, root)
+    for upto in (first + (last - first) // 3, first + 2 * (last - first) // 3, last):
+        daily.append_daily_facts(spark, root, out, upto, CFG)
+    return daily.day_sizes(daily.stored_facts(spark, root, out, CFG))
+
+
 def cohort_report(spark, root):
     from leadlytics.plans import jobs
 
