@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlytics.llm.common import map_batches
+from leadlytics.llm.common import map_batches, numbered
 from leadlytics.llm.textarrays import ALPHANUMERIC, blocks, rows_of, word_hashes
 from leadlytics.sources.sinks import stored
 
@@ -214,6 +214,7 @@ def contaminated() -> Column:
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
-    """Rows of ``docs`` whose text is not contaminated; rows without an id are kept."""
-    affected = find_contamination(docs, benchmark, window).where(contaminated()).select(F.col("doc_id").alias("_affected"))
-    return docs.join(affected.distinct(), docs["doc_id"] == F.col("_affected"), "left_anti")
+    """Rows of ``docs`` whose own text is not contaminated, whether or not they have an id."""
+    rows, row = numbered(docs)
+    affected = find_contamination(rows.select(F.col(row).alias("doc_id"), "text"), benchmark, window).where(contaminated())
+    return rows.join(affected.select(F.col("doc_id").alias(row)), row, "left_anti").drop(row)

@@ -114,8 +114,10 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50, removed: str = "
     document with the smallest ``doc_id``, and there the first one. Rows with
     equal ``doc_id`` are versions of one document and are not compared with
     each other; rows without an id only lose what they repeat themselves. Null texts stay null and
-    all other columns pass through.
+    all other columns pass through, except that one named like ``removed`` is
+    replaced. An empty table gives an empty result.
     """
+    docs = docs.drop(removed)
     runs = stored(map_batches(docs.select("doc_id", "text"), lambda batch: _names(batch, min_words),
                               "doc_id long, run long").where("doc_id is not null"), "line-runs")
     firsts = (runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))

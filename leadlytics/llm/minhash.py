@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlytics.llm.common import map_batches
+from leadlytics.llm.common import map_batches, numbered
 from leadlytics.llm.textarrays import ALPHANUMERIC, Texts, blocks, join_hash, mix, rows_of, word_hashes
 from leadlytics.operators.components import connected_components
 from leadlytics.sources.sinks import stored
@@ -227,6 +227,14 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5)
 
 
 def keep_one_of_each(docs: DataFrame, similarity: float = 0.8, shingle: int = 5) -> DataFrame:
-    """``docs`` without the near-duplicates of other documents; columns stay as they are."""
-    dropped = near_duplicates(docs, similarity, shingle).where("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped.distinct(), docs["doc_id"] == F.col("_dropped"), "left_anti")
+    """``docs`` with one row of every class of near-duplicates; columns stay as they are.
+
+    The row with the smallest ``doc_id`` stays. Repeated rows are copies like
+    any other, and rows without an id are compared too but stay only where no
+    row of their class has one. Texts without words are no copies of each other.
+    """
+    rows, row = numbered(docs)
+    classes = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), similarity, shingle)
+    best = (classes.select(F.col("doc_id").alias(row), "class_id").join(rows.select(row, "doc_id"), row)
+            .groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)).alias("best")))
+    return rows.join(best.select(F.col(f"best.{row}").alias(row)), row, "left_semi").drop(row)

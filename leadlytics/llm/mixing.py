@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadlytics.llm.common import numbered
 from leadlytics.sources.sinks import stored
 
 #: Rows summed by one window group, about. The number of groups grows with the table.
@@ -51,7 +52,15 @@ def source_targets(sizes: DataFrame, weight: Column, epochs: int = 3) -> DataFra
         F.col("most"), F.max("level").over(everything) * F.col("weight")).alias("target"))
 
 
-def mix_sources(docs: DataFrame, weight: Column | None = None, epochs: int = 3, seed: int = 17) -> DataFrame:
+def take_mix(docs: DataFrame, copies: str = "copies", weight: Column | None = None, epochs: int = 3, seed: int = 17) -> DataFrame:
+    """Rows of ``docs`` that the mix takes, with how often it uses each as ``copies`` (a column of that name is replaced)."""
+    rows, row = numbered(docs.drop(copies))
+    taken = (mix_sources(rows, weight, epochs, seed, row).where("taken > 0")
+             .select(row, (F.col("taken") / F.col("size")).cast("int").alias(copies)))
+    return rows.join(taken, row).drop(row)
+
+
+def mix_sources(docs: DataFrame, weight: Column | None = None, epochs: int = 3, seed: int = 17, row: str | None = None) -> DataFrame:
     """Return ``doc_id, source, size, source_size, target, taken`` for every row of ``docs``.
 
     ``taken`` is the document's words times the number of its copies in the
@@ -59,9 +68,11 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, epochs: int = 3,
     one document. Null and empty texts have size 0 and are never taken, null
     sources form one source, repeated rows are rows of their own, and an empty
     table gives an empty result. Only ``doc_id``, ``text`` and ``source`` are
-    read. The order is a hash of ``doc_id`` and ``seed``, so reruns agree.
+    read, and a column named by ``row``, which is returned first. The order
+    is a hash of ``doc_id`` and ``seed``, so reruns agree.
     """
-    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
+    keys = ["doc_id"] if row is None else [row, "doc_id"]
+    sizes = stored(docs.select(*keys, "source", word_count(F.col("text")).alias("size"),
                                F.xxhash64(F.lit(seed), "doc_id").alias("_order")), "mix-sizes")
     count, budget = sizes.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     bits = min(20, max(8, (count // ROWS_PER_BUCKET).bit_length()))
@@ -77,7 +88,7 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, epochs: int = 3,
               .rowsBetween(Window.unboundedPreceding, 0))
     queued = (rows.withColumn("_sent", F.sum("size").over(within)).join(sums, ["_key", "_bucket"])
               .join(targets.select(key, "source_size", "target"), "_key")
-              .select("doc_id", "source", "size", "source_size", "target", "_order",
+              .select(*keys, "source", "size", "source_size", "target", "_order",
                       (F.col("_sent") + F.col("_before")).alias("_sent")))
     queued = stored(queued, "mix-queue")
 
@@ -104,4 +115,4 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, epochs: int = 3,
         taken = sum(F.when((finish(e) < time) | ((finish(e) == time) & (F.col("_order") <= place)), 1).otherwise(0)
                     for e in range(epochs))
         taken = F.when(F.col("size") > 0, taken).otherwise(0)
-    return queued.select("doc_id", "source", "size", "source_size", "target", (taken * F.col("size")).alias("taken"))
+    return queued.select(*keys, "source", "size", "source_size", "target", (taken * F.col("size")).alias("taken"))

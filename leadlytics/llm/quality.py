@@ -174,7 +174,13 @@ def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
     return map_batches(docs.select("doc_id", "text"), lambda batch: _score(batch, shared.value), "doc_id long, score double")
 
 
+def _keep(batch: pa.RecordBatch, model: AttentionModel, least: float) -> Iterator[pa.RecordBatch]:
+    for texts in blocks(batch.column("text")):
+        good = model.forward(*passage_features(texts))[0] >= least
+        yield batch.slice(texts.first, len(texts)).filter(pa.array(good))
+
+
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
-    """Rows of ``docs`` that score at least ``least``; rows without an id are kept."""
-    bad = score_quality(docs, fit_quality(docs, labels)).where(F.col("score") < least)
-    return docs.join(bad.select(F.col("doc_id").alias("_bad")).distinct(), docs["doc_id"] == F.col("_bad"), "left_anti")
+    """Rows of ``docs`` whose own text scores at least ``least``, whether or not they have an id."""
+    shared = docs.sparkSession.sparkContext.broadcast(fit_quality(docs, labels))
+    return map_batches(docs, lambda batch: _keep(batch, shared.value, least), docs.schema)

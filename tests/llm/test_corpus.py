@@ -41,7 +41,7 @@ def test_near_duplicates_form_one_class(docs):
     assert all(found[i] == [(i, True)] for i in (4, 5, 6, 7, 9, 11))
     assert found[8] == [(8, True)] * 2 and found[None] == [(None, True)]
     kept = minhash.keep_one_of_each(docs)
-    assert kept.columns == docs.columns and kept.count() == 10
+    assert kept.columns == docs.columns and kept.count() == 9  # the repeated row stays once
 
 
 def test_repeated_lines_do_not_hide_near_duplicates(spark):
