@@ -35,9 +35,7 @@ def remove_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix: every document taken, with the number of times it is used as ``copies``."""
-    taken = (mixing.mix_sources(docs).where("taken > 0").groupBy(F.col("doc_id").alias("_taken_id"))
-             .agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("copies")))
-    return docs.join(taken, docs["doc_id"].eqNullSafe(F.col("_taken_id"))).drop("_taken_id")
+    return mixing.take_mix(docs)
 
 
 STAGES = [
