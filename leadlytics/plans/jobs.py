@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from leadlytics.config import DEFAULT_CONFIG, Config
 from leadlytics.functions.time import ntz
-from leadlytics.operators import funnels, ingest, lists, scoring, subscriptions, timeseries
+from leadlytics.operators import funnels, ingest, lists, reach, scoring, subscriptions, timeseries
 from leadlytics.plans import reports
 from leadlytics.plans.warehouse import Warehouse
 from leadlytics.sources.landed import BROKEN, read_table, read_text_log, table_path
@@ -58,6 +58,12 @@ def table_step(spark: SparkSession, out: str, name: str, version: int, build: Ca
     return spark.read.parquet(path), path
 
 
+def page_days(spark: SparkSession, root: str | Warehouse, out: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Stored daily summaries of all page visits, built once for each state of the logs."""
+    w = root if isinstance(root, Warehouse) else Warehouse(spark, root, cfg)
+    return table_step(spark, out, "page_days", input_version(spark, w.root), lambda: reach.page_days(w.page_visits))[0]
+
+
 REFRESH_ORDER = ("leads", "prospects", "prospect_visits", "latest_history", "page_catalog", "page_visits",
                  "new_page_visits", "encoded_paths", "events", "payments", "subscriptions",
                  "stamped_subscriptions", "sessions")

@@ -971,6 +971,18 @@ SELECT CAST(date_trunc('month', c.received_at + {OFF}) AS DATE) AS month, nullif
 FROM c LEFT JOIN addon_purchases p ON p.seq = c.payment_seq GROUP BY ALL"""
 
 
+FEATURE_USAGE_BY_PLAN_SQL = _with("""
+, used AS (
+  SELECT e.event_name, e.email, s.plan_id FROM events_all e ASOF LEFT JOIN subs s ON e.email = s.email AND e.event_id > s.id
+  WHERE e.event_name IS NOT NULL),
+on_plan AS (SELECT plan_id, count(DISTINCT email) AS plan_users FROM used GROUP BY plan_id),
+names AS (SELECT plan_id, arg_min(plan_name, id) AS plan_name FROM plans GROUP BY plan_id)
+SELECT u.event_name, u.plan_id, any_value(n.plan_name) AS plan_name, count(*) AS events, count(DISTINCT u.email) AS users,
+       any_value(p.plan_users) AS plan_users, count(DISTINCT u.email) / nullif(any_value(p.plan_users), 0) AS share
+FROM used u JOIN on_plan p ON p.plan_id IS NOT DISTINCT FROM u.plan_id LEFT JOIN names n ON n.plan_id = u.plan_id
+GROUP BY u.event_name, u.plan_id""")
+
+
 def oracle_statements() -> dict[str, str]:
     """Report name -> DuckDB statement, for every report with a reference statement."""
     return {name[:-4].lower(): sql for name, sql in globals().items()

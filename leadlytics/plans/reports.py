@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from leadlytics.config import DEFAULT_CONFIG as CFG
 from leadlytics.functions.text import page_label, referrer_label
 from leadlytics.functions.time import in_local_period, local_day, visitor_to_utc
-from leadlytics.operators import funnels, lists, paths, people, subscriptions, timeseries
+from leadlytics.operators import funnels, lists, paths, people, reach, subscriptions, timeseries
 from leadlytics.operators.clean import attach_geo, bot_list, clean_log
-from leadlytics.operators.ingest import non_bot_hits
+from leadlytics.operators.ingest import non_bot_hits, scan_stretch
 from leadlytics.operators.landing import private_traffic
 from leadlytics.plans.downloads import publish
 from leadlytics.plans.warehouse import Warehouse
@@ -685,6 +685,19 @@ def plan_transitions(spark, root):
     return subscriptions.plan_transitions(w.subscriptions, w.plans, *YEAR, CFG)
 
 
+def feature_usage_by_plan(spark, root):
+    w = _w(spark, root)
+    return subscriptions.feature_usage(w.events, w.subscriptions, w.plans, scan_stretch(w.event_log))
+
+
+def rolling_page_reach(spark, root):
+    """Users per page in the last 7 and 30 days, for every day of the year."""
+    from leadlytics.plans import jobs
+
+    days = jobs.page_days(spark, root, _stream_folder(spark, "page_days"), CFG)
+    return reach.rolling_reach(days, "2024-01-01", "2024-12-31", {"users_7": 7, "users_30": 30})
+
+
 # ---------------------------------------------------------------------------
 # People
 # ---------------------------------------------------------------------------
