@@ -983,6 +983,26 @@ FROM used u JOIN on_plan p ON p.plan_id IS NOT DISTINCT FROM u.plan_id LEFT JOIN
 GROUP BY u.event_name, u.plan_id""")
 
 
+ENTRY_PAGES_SQL = _with("""
+, once AS (SELECT DISTINCT ON (seq) * FROM hits_ok),
+timed AS (SELECT *, lag(received_at) OVER (PARTITION BY ip, site ORDER BY received_at, seq) AS before FROM once),
+numbered AS (
+  SELECT *, count(*) FILTER (before IS NULL OR received_at > before + INTERVAL 30 MINUTE)
+            OVER (PARTITION BY ip, site ORDER BY received_at, seq ROWS UNBOUNDED PRECEDING) AS visit
+  FROM timed),
+visits AS (
+  SELECT ip, site, visit, min(received_at) AS opened, max(received_at) AS closed, count(*) AS hits,
+         arg_min({'page': regexp_replace(regexp_replace(url, '^https?://', ''), '[?#].*$', '', 's')}, (received_at, seq)).page AS entry_page
+  FROM numbered GROUP BY ip, site, visit),
+won AS (
+  SELECT v.ip, v.site, v.visit, count(*) AS leads
+  FROM visits v JOIN leads_all l ON l.ip = v.ip AND l.site = v.site AND l.created BETWEEN v.opened AND v.closed + INTERVAL 30 MINUTE
+  GROUP BY ALL)
+SELECT v.site, v.entry_page, count(*) AS visits, count(*) FILTER (v.hits = 1) AS bounces, sum(v.hits) AS hits,
+       coalesce(sum(w.leads), 0) AS leads
+FROM visits v LEFT JOIN won w USING (ip, site, visit) GROUP BY v.site, v.entry_page""")
+
+
 def oracle_statements() -> dict[str, str]:
     """Report name -> DuckDB statement, for every report with a reference statement."""
     return {name[:-4].lower(): sql for name, sql in globals().items()

@@ -690,6 +690,11 @@ def feature_usage_by_plan(spark, root):
     return subscriptions.feature_usage(w.events, w.subscriptions, w.plans, scan_stretch(w.event_log))
 
 
+def entry_pages(spark, root):
+    w = _w(spark, root)
+    return paths.entry_pages(non_bot_hits(w.hit_log, w.bots, CFG), w.leads)
+
+
 def rolling_page_reach(spark, root):
     """Users per page in the last 7 and 30 days, for every day of the year."""
     from leadlytics.plans import jobs
