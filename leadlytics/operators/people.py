@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlytics.config import Config
-from leadlytics.functions.text import blank
+from leadlytics.functions.text import blank, url_host
 from leadlytics.functions.time import local_month
 from leadlytics.operators.components import connected_components
 from leadlytics.operators.subscriptions import free_ids
@@ -108,3 +108,28 @@ def addon_revenue(charges: DataFrame, purchases: DataFrame, cfg: Config) -> Data
                  F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0)).alias("charged_minor"),
                  F.coalesce(F.sum(F.when(amount < 0, -amount)), F.lit(0)).alias("refunded_minor"),
                  F.sum("amount_minor").alias("net_minor")))
+
+
+def revenue_by_source(charges: DataFrame, purchases: DataFrame, leads: DataFrame, people: DataFrame, prospects: DataFrame,
+                      cfg: Config) -> DataFrame:
+    """Add-on money per currency and source, where a source is what brought the buyer's person to any site first.
+
+    Who was never seen visiting counts under the referrer of its first lead,
+    and charges that belong to no known person under NULL.
+    """
+    known = leads.select("lead_id", "ip", "site", "email", "referrer").join(people.select("lead_id", "person_id"), "lead_id")
+    visited = (known.select("person_id", "ip", "site").distinct()
+               .join(prospects.select("ip", "site", "first_seq", "referrer"), ["ip", "site"])
+               .groupBy("person_id").agg(F.min(F.struct("first_seq", "referrer")).alias("_visit")))
+    came = known.groupBy("person_id").agg(F.min(F.struct("lead_id", "referrer")).alias("_lead")).join(visited, "person_id", "left")
+    referrer = F.when(F.col("_visit").isNotNull(), F.col("_visit.referrer")).otherwise(F.col("_lead.referrer"))
+    source = (F.when(blank(referrer), F.lit("direct")).when(referrer.isin("Twitter", "Facebook"), referrer).otherwise(url_host(referrer)))
+    buyers = (known.where(_personal_email(cfg)).select("person_id", "email").distinct()
+              .join(came.select("person_id", source.alias("source")), "person_id"))
+    sales = purchases.select(F.col("seq").alias("_payment"), F.lower(F.trim("buyeremail")).alias("email"))
+    currency = F.when(~blank(F.col("currency")), F.upper(F.trim("currency")))
+    return (charges.where(F.col("amount_minor").isNotNull()).dropDuplicates(["seq"])
+            .join(sales, F.col("payment_seq") == F.col("_payment"), "left").join(buyers, "email", "left")
+            .groupBy("source", currency.alias("currency"))
+            .agg(F.count_distinct("person_id").alias("buyers"), F.count_distinct("payment_seq").alias("payments"),
+                 F.sum("amount_minor").alias("net_minor")))

@@ -1003,6 +1003,25 @@ SELECT v.site, v.entry_page, count(*) AS visits, count(*) FILTER (v.hits = 1) AS
 FROM visits v LEFT JOIN won w USING (ip, site, visit) GROUP BY v.site, v.entry_page""")
 
 
+REVENUE_BY_SOURCE_SQL = "WITH RECURSIVE " + PEOPLE_SQL + f""",
+known AS (SELECT p.person_id, l.* FROM person p JOIN leads_all l USING (lead_id)),
+visited AS (
+  SELECT k.person_id, arg_min({{'r': v.referrer}}, v.first_seq).r AS referrer
+  FROM known k JOIN prospects_all v ON v.ip = k.ip AND v.site = k.site GROUP BY ALL),
+came AS (
+  SELECT k.person_id, CASE WHEN any_value(v.person_id) IS NULL THEN arg_min({{'r': k.referrer}}, k.lead_id).r ELSE any_value(v.referrer) END AS r
+  FROM known k LEFT JOIN visited v USING (person_id) GROUP BY k.person_id),
+buyers AS (
+  SELECT DISTINCT k.email, k.person_id,
+         CASE WHEN {_blank('r')} THEN 'direct' WHEN r IN ('Twitter', 'Facebook') THEN r
+              ELSE lower(split_part(split_part(split_part(regexp_replace(r, '^[A-Za-z][A-Za-z0-9+.-]*://', ''), '/', 1), '?', 1), ':', 1)) END AS source
+  FROM known k JOIN came USING (person_id) WHERE NOT {_blank('k.email')} AND k.email <> '{CFG.anonymous_email}'),
+c AS (SELECT DISTINCT ON (seq) * FROM addon_charges WHERE amount_minor IS NOT NULL)
+SELECT b.source, nullif(upper(trim(c.currency)), '') AS currency, count(DISTINCT b.person_id) AS buyers,
+       count(DISTINCT c.payment_seq) AS payments, sum(c.amount_minor) AS net_minor
+FROM c LEFT JOIN addon_purchases p ON p.seq = c.payment_seq LEFT JOIN buyers b ON b.email = lower(trim(p.buyeremail)) GROUP BY ALL"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Report name -> DuckDB statement, for every report with a reference statement."""
     return {name[:-4].lower(): sql for name, sql in globals().items()

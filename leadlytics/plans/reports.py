@@ -727,6 +727,11 @@ def addon_revenue(spark, root):
     return people.addon_revenue(w.table("addon_charges"), w.payment_log, CFG)
 
 
+def revenue_by_source(spark, root):
+    w = _w(spark, root)
+    return people.revenue_by_source(w.table("addon_charges"), w.payment_log, w.leads, w.people, w.prospects, CFG)
+
+
 def lead_score(spark, root):
     """Scores of the leads since September, so that sales calls the likeliest customers first."""
     from leadlytics.plans import jobs
